@@ -1,0 +1,51 @@
+"""The steps that many jobs start with."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forkcast.operators.encoding import fit_encoders
+from forkcast.operators.trimming import Bounds
+from forkcast.plans.cleaning import clean_records
+from forkcast.plans.design import build_design
+from forkcast.plans.features import build_features
+from forkcast.presets import Preset
+from forkcast.schemas import RECORD_FIELDS
+from forkcast.scratch import materialize
+from forkcast.sources.published import Outputs
+from forkcast.sources.tables import read_inspections
+
+
+def cleaned_records(spark: SparkSession, data_dir: str, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """The cleaned inspections, with their date and only the ``fields`` that the caller needs."""
+    return clean_records(read_inspections(spark, data_dir), fields).records
+
+
+def features_of(raw: DataFrame, preset: Preset) -> DataFrame:
+    return build_features(clean_records(raw, preset.source_fields, preset).records, preset).rows
+
+
+def feature_rows(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
+    return features_of(read_inspections(spark, data_dir), preset)
+
+
+def report_bounds(outputs: Outputs, bounds: Mapping[str, Bounds]) -> None:
+    outputs.report("trim_bounds", {column: ends._asdict() for column, ends in bounds.items()})
+
+
+def audited_features(raw: DataFrame, preset: Preset, outputs: Outputs) -> DataFrame:
+    """``features_of`` that also quarantines the records without a valid date and reports the trim bounds."""
+    cleaned = clean_records(raw, preset=preset)
+    outputs.publish("quarantined_dates", cleaned.rejected)
+    features = build_features(cleaned.records, preset)
+    report_bounds(outputs, features.bounds)
+    return features.rows
+
+
+def design_of(features: DataFrame, preset: Preset) -> DataFrame:
+    """The design matrix, with encoders fitted on all of ``features``."""
+    return build_design(features, materialize(fit_encoders(features, preset.text_features), "encoders"), preset)
+
+
+def stored_design(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
+    return materialize(design_of(feature_rows(spark, data_dir, preset), preset), "design")

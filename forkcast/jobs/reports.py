@@ -1,0 +1,17 @@
+"""The figures that every training job reports."""
+
+from pyspark.sql import DataFrame
+
+from forkcast.operators.metrics import label_report
+from forkcast.operators.splits import split_proportions
+from forkcast.sources.published import Outputs
+
+
+def report_split(outputs: Outputs, design: DataFrame) -> None:
+    """The train and test shares and their class counts, before oversampling."""
+    outputs.report_rows("split", split_proportions(design))
+
+
+def report_scores(outputs: Outputs, scored: DataFrame) -> None:
+    """Per split: plain and balanced accuracy, and per label the confusion counts, precision, recall and F1."""
+    outputs.report_rows("scores", label_report(scored, "split"))
