@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.jobs.inputs import cleaned_records, feature_rows
+from forkcast.jobs._inputs import cleaned_records, feature_rows
 from forkcast.operators.metrics import classification_report, confusion_matrix, threshold_sweep
 from forkcast.operators.splits import TEST, TRAIN
 from forkcast.plans.cleaning import GRADE_BANDS

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkcast.jobs.inputs import cleaned_records
+from forkcast.jobs._inputs import cleaned_records
+from forkcast.operators.cleaning import band_medians, coerce_numeric
 from forkcast.operators.profiling import field_profile, frequent_values
 from forkcast.operators.running import number_rows
-from forkcast.plans.cleaning import clean_records, fill_scores
-from forkcast.plans.validation import broken_rules
+from forkcast.plans.cleaning import GRADE_BANDS, clean_records, fill_scores
+from forkcast.plans.validation import broken_rules, grades_against_scores
 from forkcast.schemas import RECORD_FIELDS, RESTAURANT_ORDER, TIME_ORDER
 from forkcast.sources.published import Outputs
 from forkcast.sources.tables import read_inspections
@@ -27,6 +28,17 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_rules(read_inspections(spark, data_dir))
 
 
+def grade_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts the records by the letter grade they were given and the one that their score earns."""
+    return grades_against_scores(read_inspections(spark, data_dir))
+
+
+def score_band_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports the medians that missing scores are filled with: one per grade's score range, and the overall one."""
+    found = band_medians(coerce_numeric(read_inspections(spark, data_dir), "score"), "score", GRADE_BANDS)
+    return spark.createDataFrame(list(found.items()), "band string, median double")
+
+
 def impute_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses every record's score, fills a missing one with the median that fits its grade, and says which."""
     return fill_scores(read_inspections(spark, data_dir)).select("row_id", "score", "origin")

@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.jobs.inputs import cleaned_records, design_of, feature_rows, stored_design
+from forkcast.jobs._inputs import cleaned_records, design_of, feature_rows, stored_design
 from forkcast.operators import encoding
 from forkcast.operators.neighbours import nearest_neighbours
 from forkcast.operators.oversampling import minority_rows, smote_to_targets
 from forkcast.operators.scaling import standardize
-from forkcast.operators.splits import class_sizes, holdout_random, split_proportions, train_rows
+from forkcast.operators.splits import balanced_weights, class_sizes, holdout_random, split_proportions, train_rows
 from forkcast.plans.design import balanced_train_rows, label_and_split
 from forkcast.plans.features import build_features, is_critical
 from forkcast.presets import DEPLOYED, EXPLORATORY, PRESETS, Preset
@@ -71,6 +71,12 @@ def preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_row_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighs the production train rows so that both labels count equally, as an alternative to oversampling."""
+    train = train_rows(label_and_split(feature_rows(spark, data_dir, DEPLOYED), DEPLOYED))
+    return balanced_weights(materialize(train.select("row_id", "label"), "train-labels"))
+
+
 def random_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits the exploratory feature rows 80 to 20 at random, the same way on every run."""
     return holdout_random(feature_rows(spark, data_dir, EXPLORATORY).select("row_id", is_critical().alias("label")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.jobs.inputs import audited_features, cleaned_records, feature_rows, report_bounds
+from forkcast.jobs._inputs import audited_features, cleaned_records, feature_rows, report_bounds
 from forkcast.operators.distributions import histogram
 from forkcast.operators.profiles import latest_record
 from forkcast.operators.quantiles import quantile_sketches

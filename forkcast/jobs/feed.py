@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.plans import feed
 from forkcast.scratch import materialize
-from forkcast.sources.download import PagedDownload
+from forkcast.sources.download import PagedFeed, read_paged_json
 from forkcast.sources.published import Outputs
 from forkcast.sources.tables import read_responses
 
@@ -19,10 +19,10 @@ def ingest(responses: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.publish("raw_records", feed.number_records(decoded, feed.usable_pages(taken, audit)))
 
 
-def download_feed(spark: SparkSession, download: PagedDownload, out_dir: str | None = None) -> DataFrame:
+def download_feed(spark: SparkSession, source: PagedFeed, out_dir: str | None = None) -> DataFrame:
     """Downloads the whole feed and ingests it. If a page keeps failing, nothing is published."""
     outputs = Outputs(spark, out_dir)
-    return ingest(outputs.publish("feed_pages", download.run(spark)), outputs)
+    return ingest(outputs.publish("feed_pages", read_paged_json(spark, source)), outputs)
 
 
 def ingest_feed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,4 +41,5 @@ def feed_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_responses(spark, data_dir)
     summaries = materialize(feed.summarize_responses(responses), "responses")
     taken = materialize(feed.taken_pages(summaries), "taken-pages")
-    return feed.key_census(responses, feed.usable_pages(taken, materialize(feed.audit_pulls(summaries, taken), "audit")))
+    audit = materialize(feed.audit_pulls(summaries, taken), "audit")
+    return feed.key_census(responses, feed.usable_pages(taken, audit))

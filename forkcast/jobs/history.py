@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.functions.numbers import log_frequency
-from forkcast.jobs.inputs import cleaned_records
+from forkcast.jobs._inputs import cleaned_records
 from forkcast.operators.scaling import max_normalize
 from forkcast.plans.features import (
     CODE_FREQUENCY,

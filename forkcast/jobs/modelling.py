@@ -4,12 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from forkcast.jobs._inputs import design_of, feature_rows, stored_design
+from forkcast.jobs._reports import report_scores, report_split
 from forkcast.jobs.history import visit_history
-from forkcast.jobs.inputs import design_of, feature_rows, stored_design
-from forkcast.jobs.reports import report_scores, report_split
 from forkcast.models import catalog
 from forkcast.models.examples import Examples, Learner
 from forkcast.models.linear import Logistic, coefficients
@@ -103,15 +102,15 @@ def tune_decision_tree(
     features = feature_rows(spark, data_dir, EXPLORATORY)
     design = materialize(validation_design(design_of(features, EXPLORATORY), features, EXPLORATORY), "design")
     experiment = Experiment.of(design, EXPLORATORY)
-    trees = [replace(catalog.DECISION_TREE, max_depth=depth, min_leaf_rows=leaf) for depth, leaf in product(depths, leaf_sizes)]
-    preferred = Window.orderBy(F.desc("balanced_accuracy"), "max_depth", F.desc("min_leaf_rows"))
-    return experiment.search(trees, ["max_depth", "min_leaf_rows"]).select(
-        "max_depth",
-        "min_leaf_rows",
-        F.lit(experiment.train.count()).cast("bigint").alias("fit_rows"),
-        F.col("num_rows").alias("validation_rows"),
-        "balanced_accuracy",
-        (F.row_number().over(preferred) == 1).alias("best"),
+    grid = list(product(sorted(depths), sorted(leaf_sizes, reverse=True)))
+    results = experiment.balanced_accuracies(
+        [replace(catalog.DECISION_TREE, max_depth=depth, min_leaf_rows=leaf) for depth, leaf in grid]
+    )
+    sizes, best = (experiment.train.count(), experiment.test.count()), results.index(max(results))
+    return spark.createDataFrame(
+        [(*grid[trial], *sizes, result, trial == best) for trial, result in enumerate(results)],
+        "max_depth int, min_leaf_rows int, fit_rows bigint, validation_rows bigint, "
+        "balanced_accuracy double, best boolean",
     )
 
 

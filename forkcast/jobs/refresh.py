@@ -8,9 +8,9 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.jobs._inputs import audited_features
+from forkcast.jobs._reports import report_scores, report_split
 from forkcast.jobs.feed import ingest
-from forkcast.jobs.inputs import audited_features
-from forkcast.jobs.reports import report_scores, report_split
 from forkcast.models.catalog import DEEP_BOOSTING
 from forkcast.models.examples import Learner
 from forkcast.operators.encoding import fit_encoders
@@ -54,8 +54,8 @@ def train_deployed_model(
 ) -> DataFrame:
     """Publishes a release trained on the ``inspections`` snapshot, and returns its scored test rows."""
     outputs = Outputs(spark, out_dir)
-    stored_features = Releases(outputs).store_features(audited_features(read_inspections(spark, data_dir), DEPLOYED, outputs))
-    return held_out_rows(train_release(outputs, stored_features, learner).scored)
+    features = audited_features(read_inspections(spark, data_dir), DEPLOYED, outputs)
+    return held_out_rows(train_release(outputs, Releases(outputs).store_features(features), learner).scored)
 
 
 def current_release(spark: SparkSession, data_dir: str, outputs: Outputs) -> Release:

@@ -6,8 +6,7 @@ The predicting jobs serve from the release in ``out_dir``, and train one first i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.functions.text import normalize_name
-from forkcast.jobs.inputs import cleaned_records, feature_rows
+from forkcast.jobs._inputs import cleaned_records, feature_rows
 from forkcast.jobs.refresh import current_release
 from forkcast.operators.encoding import fit_encoders
 from forkcast.operators.metrics import label_report
@@ -17,6 +16,7 @@ from forkcast.plans.changes import added_records, next_records
 from forkcast.plans.features import build_features
 from forkcast.presets import DEPLOYED
 from forkcast.schemas import TIME_ORDER
+from forkcast.scratch import materialize
 from forkcast.sources.published import Outputs
 from forkcast.sources.tables import read_inspections, read_requests, read_updates
 
@@ -26,7 +26,7 @@ def _served_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.distinct_requests(read_requests(spark, data_dir))
+    return materialize(serving.distinct_requests(read_requests(spark, data_dir)), "requests")
 
 
 def name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +53,7 @@ def partial_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreachable_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the names that no request can find: all their records were 'trimmed', or their 'case' is mixed."""
     records = cleaned_records(spark, data_dir, DEPLOYED.source_fields)
-    served = build_features(records, DEPLOYED).rows.select("dba", F.lit(True).alias("served")).distinct()
-    names = records.groupBy("dba").agg(F.count("*").alias("num_records"), F.count_distinct("camis").alias("num_restaurants"))
-    reason = F.when(F.col("served").isNull(), "trimmed").when(normalize_name(F.col("dba")) != F.col("dba"), "case")
-    explained = names.join(served, "dba", "left").select("dba", reason.alias("reason"), "num_records", "num_restaurants")
-    return explained.where(F.col("reason").isNotNull())
+    return serving.unreachable(records, build_features(records, DEPLOYED).rows)
 
 
 def latest_record_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +103,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Checks each name's served prediction against the first record that came for it after the snapshot."""
     outputs = Outputs(spark, out_dir)
     release = current_release(spark, data_dir, outputs)
-    followed = next_records(release.features, added_records(read_inspections(spark, data_dir), read_updates(spark, data_dir)))
+    added = added_records(read_inspections(spark, data_dir), read_updates(spark, data_dir))
+    followed = next_records(release.features, added)
     predicted = serving.predict_next(release.features, release.encoders, release.model)
     correct = (F.col("prediction") == F.col("label")).alias("correct")
     checked = followed.join(predicted, "dba").select(*followed.columns, "probability", "prediction", correct)

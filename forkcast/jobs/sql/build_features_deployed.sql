@@ -20,7 +20,8 @@ SELECT
     violation_code_freq_by_camis,
     CASE WHEN critical_flag IN ('nan', 'NaN') THEN 'N/A' ELSE critical_flag END AS critical_flag
 FROM untrimmed_features
-QUALIFY num_inspections BETWEEN quantile_cont(num_inspections, 0.01) OVER () AND quantile_cont(num_inspections, 0.99) OVER ()
+QUALIFY num_inspections BETWEEN quantile_cont(num_inspections, 0.01) OVER ()
+    AND quantile_cont(num_inspections, 0.99) OVER ()
     AND score BETWEEN quantile_cont(score, 0.01) OVER () AND quantile_cont(score, 0.99) OVER ()
     AND critical_to_non_critical_ratio BETWEEN quantile_cont(critical_to_non_critical_ratio, 0.01) OVER ()
         AND quantile_cont(critical_to_non_critical_ratio, 0.99) OVER ()

@@ -5,7 +5,8 @@ WITH shapes AS (
     GROUP BY outcome
     HAVING count(DISTINCT violation_code_freq) > 1
 ), grid AS (
-    SELECT *, first_x + point * (last_x - first_x) / 99 AS x FROM (SELECT *, unnest(range(100))::INT AS point FROM shapes)
+    SELECT *, first_x + point * (last_x - first_x) / 99 AS x
+    FROM (SELECT *, unnest(range(100))::INT AS point FROM shapes)
 ), curves AS (
     SELECT outcome, point, x, bandwidth,
         avg(exp(-0.5 * pow((x - violation_code_freq) / bandwidth, 2))) / (bandwidth * sqrt(2 * pi())) AS height

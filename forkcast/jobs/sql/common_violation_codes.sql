@@ -5,7 +5,8 @@ WITH records AS (
     WHERE camis IS NOT NULL AND boro IS NOT NULL AND inspection_date IS NOT NULL
 )
 SELECT boro, inspection_year,
-    (row_number() OVER (PARTITION BY boro, inspection_year ORDER BY count(DISTINCT camis) DESC, violation_code))::INT AS rank,
+    (row_number() OVER (PARTITION BY boro, inspection_year
+        ORDER BY count(DISTINCT camis) DESC, violation_code))::INT AS rank,
     violation_code, count(DISTINCT camis) AS num_restaurants, count(*) AS num_records,
     count(DISTINCT camis) / all_restaurants AS reach
 FROM records

@@ -3,7 +3,8 @@ WITH counted AS (
         count(*) FILTER (critical_flag = 'Critical') OVER past AS num_critical,
         count(*) FILTER (critical_flag = 'Not Critical') OVER past AS num_not_critical
     FROM clean_inspections
-    WINDOW past AS (PARTITION BY camis ORDER BY inspection_date, row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW past AS (PARTITION BY camis ORDER BY inspection_date, row_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT *,
     coalesce(num_critical / nullif(num_critical + num_not_critical, 0), 0) AS percentage_critical,

@@ -14,7 +14,8 @@ SELECT p.dba AS name,
     (SELECT code::DOUBLE FROM fit_encoders WHERE column_name = 'dba' AND value = p.dba) AS dba,
     (SELECT code::DOUBLE FROM fit_encoders WHERE column_name = 'prev_violation_code' AND value = p.prev_violation_code)
         AS prev_violation_code,
-    (SELECT code::DOUBLE FROM fit_encoders WHERE column_name = 'prev_critical' AND value = p.prev_critical) AS prev_critical,
+    (SELECT code::DOUBLE FROM fit_encoders WHERE column_name = 'prev_critical'
+        AND value = p.prev_critical) AS prev_critical,
     violation_code_freq,
     violation_code_freq_by_camis
 FROM name_profiles AS p

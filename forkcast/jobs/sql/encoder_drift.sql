@@ -1,5 +1,6 @@
 WITH refitted AS (
-    SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS new_code, count(*) AS uses
+    SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS new_code,
+        count(*) AS uses
     FROM rebuild_with_updates
     UNPIVOT (value FOR column_name IN (action, boro, cuisine_description, dba, prev_violation_code, prev_critical))
     GROUP BY column_name, value

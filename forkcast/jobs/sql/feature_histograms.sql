@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT column_name, value::DOUBLE AS value
-    FROM frequency_survivors UNPIVOT (value FOR column_name IN (score, violation_percentage, num_inspections, num_critical))
+    FROM frequency_survivors
+    UNPIVOT (value FOR column_name IN (score, violation_percentage, num_inspections, num_critical))
 ), ranges AS (
     SELECT column_name,
         min(value) - 0.5 * (min(value) = max(value))::INT AS lo,

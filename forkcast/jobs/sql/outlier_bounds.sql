@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT column_name, value::DOUBLE AS value
     FROM untrimmed_features
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (num_inspections, score, critical_to_non_critical_ratio, num_critical))
+    UNPIVOT INCLUDE NULLS
+        (value FOR column_name IN (num_inspections, score, critical_to_non_critical_ratio, num_critical))
 ), bounds AS (
     SELECT column_name, quantile_cont(value, 0.01) AS low, quantile_cont(value, 0.99) AS high
     FROM cells

@@ -11,7 +11,8 @@ WITH classes AS (
     UNION ALL
     SELECT split, 'macro avg', avg(p), avg(r), avg(f), sum(size) FROM classes GROUP BY split
     UNION ALL
-    SELECT split, 'weighted avg', sum(p * size) / sum(size), sum(r * size) / sum(size), sum(f * size) / sum(size), sum(size)
+    SELECT split, 'weighted avg', sum(p * size) / sum(size), sum(r * size) / sum(size), sum(f * size) / sum(size),
+        sum(size)
     FROM classes
     GROUP BY split
 ), overall AS (

@@ -3,7 +3,8 @@ WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY dba ORDER BY inspection_date, row_id) AS num_records
     FROM build_features_deployed
 ), blends AS (
-    SELECT dba, num_records, feature, 0.6 * value + 0.4 * avg(value) OVER (PARTITION BY dba, feature ORDER BY num_records) AS blend
+    SELECT dba, num_records, feature,
+        0.6 * value + 0.4 * avg(value) OVER (PARTITION BY dba, feature ORDER BY num_records) AS blend
     FROM numbered UNPIVOT (value FOR feature IN (
         score, num_inspections, violation_percentage, inspection_year, inspection_month, percentage_critical,
         percentage_not_critical, critical_to_non_critical_ratio, violation_code_freq, violation_code_freq_by_camis
@@ -11,7 +12,10 @@ WITH numbered AS (
 ), recent AS (
     SELECT dba, num_records, feature,
         list(value) OVER (PARTITION BY dba, feature ORDER BY num_records ROWS 9 PRECEDING) AS last_ten
-    FROM numbered UNPIVOT (value FOR feature IN (action, boro, cuisine_description, prev_violation_code, prev_critical, critical_flag))
+    FROM numbered
+    UNPIVOT (value FOR feature IN (
+        action, boro, cuisine_description, prev_violation_code, prev_critical, critical_flag
+    ))
 ), modes AS (
     SELECT dba, num_records, feature, value
     FROM (SELECT dba, num_records, feature, unnest(last_ten) AS value FROM recent)

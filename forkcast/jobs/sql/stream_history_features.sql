@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT * REPLACE (CASE critical_flag WHEN 'Not Applicable' THEN 'Not Critical' ELSE critical_flag END AS critical_flag)
+    SELECT * REPLACE (CASE critical_flag WHEN 'Not Applicable' THEN 'Not Critical'
+        ELSE critical_flag END AS critical_flag)
     FROM stripped_records
     WHERE camis IS NOT NULL AND inspection_date IS NOT NULL
 )

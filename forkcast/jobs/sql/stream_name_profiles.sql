@@ -3,7 +3,8 @@ WITH records AS (
     FROM stripped_records
     WHERE dba IS NOT NULL AND inspection_date IS NOT NULL
 ), totals AS (
-    SELECT dba, count(*) AS num_records, 0.6 * arg_min(score, recency) + 0.4 * avg(score) AS score FROM records GROUP BY dba
+    SELECT dba, count(*) AS num_records, 0.6 * arg_min(score,
+        recency) + 0.4 * avg(score) AS score FROM records GROUP BY dba
 ), modes AS (
     SELECT dba, feature, value
     FROM records UNPIVOT (value FOR feature IN (action, boro, cuisine_description))

@@ -58,7 +58,11 @@ def stream_request_answers(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _keep_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None, totals_of: Callable[[DataFrame], DataFrame], key: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    totals_of: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
 ) -> DataFrame:
     table = Outputs(spark, out_dir).table(totals_of.__name__, key)
     catch_up(merge_into(table, totals_of(stream_table(spark, data_dir, "inspections")), output_mode="update"))

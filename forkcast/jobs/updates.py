@@ -6,16 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.jobs._inputs import audited_features, features_of
 from forkcast.jobs.design import fit_encoders
 from forkcast.jobs.features import build_features_deployed
-from forkcast.jobs.inputs import audited_features, features_of
 from forkcast.operators.columns import value_counts
 from forkcast.operators.encoding import ENTRY, apply_encoders, compare_encoders, number_values
 from forkcast.plans.changes import as_ledger, deciding_updates, ledger_changes, next_snapshot, standing_records
 from forkcast.plans.live_history import HISTORY_COLUMNS, build_history, history_changes, history_records
 from forkcast.presets import DEPLOYED
 from forkcast.scratch import materialize
-from forkcast.session import map_concurrently
+from forkcast.session import run_concurrently
 from forkcast.sources.published import DELETED, Outputs, Table
 from forkcast.sources.tables import read_inspections, read_updates
 
@@ -42,7 +42,8 @@ def incremental_history_update(spark: SparkSession, data_dir: str, out_dir: str
         history.replace(build_history(materialize(history_records(read_inspections(spark, data_dir)), "records")))
     deciding = materialize(deciding_updates(read_updates(spark, data_dir)), "deciding-updates")
     arriving = history_records(standing_records(deciding))
-    changes = materialize(history_changes(history.read(), arriving, deciding.select("row_id")), "history-changes")
+    leaving = materialize(history.read().join(deciding, "row_id", "left_semi"), "outdated-history")
+    changes = materialize(history_changes(history.read(), arriving, leaving), "history-changes")
     history.merge(changes.withColumn(DELETED, F.col("change").eqNullSafe("delete")).drop("change"))
     return changes.where(F.col("change").isNotNull()).select("row_id", "change", *HISTORY_COLUMNS)
 
@@ -72,7 +73,7 @@ def _encoders_and_next_features(spark: SparkSession, data_dir: str, outputs: Out
     def next_features() -> DataFrame:
         return features_of(_next_snapshot(spark, data_dir), DEPLOYED)
 
-    return map_concurrently(spark, operator.call, (saved_encoders, next_features))
+    return run_concurrently(spark, saved_encoders, next_features)
 
 
 def encoder_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,17 +6,20 @@ steps: several trees, each on its own sample of rows and features, are fitted to
 the residuals are then brought up to date. One tree per step is classic boosting.
 """
 
+from __future__ import annotations
+
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.models.examples import Examples, example_draw
 from forkcast.models.scoring import VECTOR, Member, Model, sigmoid, with_member_sum
 from forkcast.models.trees import grow_groves, leaf_floor
 from forkcast.operators.splits import class_sizes
-from forkcast.scratch import materialize, scratch_scope
+from forkcast.scratch import scratch_folder, write_and_scan
+from forkcast.sources.locations import TemporaryFolder
 
 MIN_CURVATURE = 1e-6
 
@@ -49,25 +52,25 @@ class Boosting:
         sizes = class_sizes(examples.rows)
         base_log_odds = math.log((sizes[1] + 0.5) / (sizes[0] + 0.5))
         held_back = example_draw(self.seed, "validation") < (self.validation_share if self.patience else 0.0)
+        state = _State.of(examples.rows.withColumns({"held_back": held_back, "log_odds": F.lit(base_log_odds)}))
         members: list[Member] = []
-        with scratch_scope(examples.rows.sparkSession):
-            state = _State.of(examples.rows.withColumns({"held_back": held_back, "log_odds": F.lit(base_log_odds)}))
-            best_loss, trees_at_best, grown = state.validation_loss, 0, 0
-            while True:
-                size = min(self.trees_per_step, self.trees - grown)
-                step = self._grow_step(examples, state, size, seed=hash((self.seed, grown)))
-                members += step
-                grown += size
-                if grown == self.trees:
-                    break
-                state = state.after(step)
-                if state.validation_loss is None or state.validation_loss < best_loss - self.tolerance:
-                    best_loss, trees_at_best = state.validation_loss, grown
-                elif grown - trees_at_best >= self.patience:
-                    break
+        best_loss, trees_at_best, grown = state.validation_loss, 0, 0
+        while True:
+            size = min(self.trees_per_step, self.trees - grown)
+            step = self._grow_step(examples, state, size, seed=hash((self.seed, grown)))
+            members += step
+            grown += size
+            if grown == self.trees:
+                break
+            state = state.after(step)
+            if state.validation_loss is None or state.validation_loss < best_loss - self.tolerance:
+                best_loss, trees_at_best = state.validation_loss, grown
+            elif grown - trees_at_best >= self.patience:
+                break
+        state.folder.remove()
         return Model(examples.features, tuple(members), base_log_odds)
 
-    def _grow_step(self, examples: Examples, state: "_State", trees: int, seed: int) -> list[Member]:
+    def _grow_step(self, examples: Examples, state: _State, trees: int, seed: int) -> list[Member]:
         # One after another, each tree would close ``learning_rate`` of what the ones before it left.
         total_weight = 1 - (1 - self.learning_rate) ** trees
         return grow_groves(
@@ -92,26 +95,27 @@ class Boosting:
 class _State:
     """The examples with their current log-odds, stored so that no step depends on an earlier one's executors."""
 
+    folder: TemporaryFolder
     rows: DataFrame
     curvature: float
     validation_loss: float | None
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "_State":
+    def of(cls, rows: DataFrame) -> _State:
         label, log_odds, held_back = F.col("label"), F.col("log_odds"), F.col("held_back")
         probability = sigmoid(log_odds)
         curvature = F.greatest(probability * (1 - probability), F.lit(MIN_CURVATURE))
-        newton_step = (label - probability) / curvature
-        totals = Observation()
-        observed = rows.select(
-            label, VECTOR, held_back, log_odds, curvature.alias("curvature"), newton_step.alias("newton_step")
-        ).observe(
-            totals,
-            F.sum(F.when(~held_back, F.col("curvature"))).alias("curvature"),
-            F.avg(F.when(held_back, F.log1p(F.exp((1 - 2 * label) * log_odds)))).alias("validation_loss"),
+        residuals = rows.select(label, VECTOR, held_back, log_odds).withColumns(
+            {"curvature": curvature, "newton_step": (label - probability) / curvature}
         )
-        return cls(materialize(observed, "residuals"), **totals.get)
+        folder = scratch_folder(rows.sparkSession, "residuals")
+        stored = write_and_scan(residuals, f"{folder.path}/rows")
+        loss = F.log1p(F.exp((1 - 2 * label) * log_odds))
+        totals = stored.agg(F.sum(F.when(~held_back, F.col("curvature"))), F.avg(F.when(held_back, loss)))
+        return cls(folder, stored, *totals.first())
 
-    def after(self, step: list[Member]) -> "_State":
+    def after(self, step: list[Member]) -> _State:
         moved = with_member_sum(step, self.rows, "move")
-        return self.of(moved.withColumn("log_odds", F.col("log_odds") + F.col("move")))
+        following = self.of(moved.withColumn("log_odds", F.col("log_odds") + F.col("move")))
+        self.folder.remove()
+        return following

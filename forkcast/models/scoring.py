@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -52,14 +51,24 @@ def assemble_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=VECTOR).transform(df)
 
 
+def _with_output(member: Transformer, vectors: DataFrame, name: str) -> DataFrame:
+    """Adds a classifier's probability of label 1, or a regressor's value."""
+    if isinstance(member, LogisticRegressionModel):
+        # Its own transform would send the training summary, and with it the session, to every task.
+        values = vector_to_array(F.col(VECTOR))
+        terms = (values[i] * float(coefficient) for i, coefficient in enumerate(member.coefficients.toArray()))
+        return vectors.withColumn(name, sigmoid(sum(terms, F.lit(member.intercept))))
+    output = vector_to_array(F.col("probability"))[1] if member.hasParam("probabilityCol") else F.col("prediction")
+    return member.transform(vectors).withColumn(name, output).drop(*_OUTPUT_COLUMNS)
+
+
 def with_member_sum(members: Sequence[Member], vectors: DataFrame, name: str) -> DataFrame:
-    """Adds the weighted sum of the members' outputs: a classifier's probability, or a regressor's value."""
-    kept = vectors.columns
-    parts = [f"_member_{number}" for number in range(len(members))]
-    for part, (member, weight) in zip(parts, members):
-        output = vector_to_array(F.col("probability"))[1] if member.hasParam("probabilityCol") else F.col("prediction")
-        vectors = member.transform(vectors).withColumn(part, weight * output).drop(*_OUTPUT_COLUMNS)
-    return vectors.select(*kept, reduce(operator.add, map(F.col, parts), F.lit(0.0)).alias(name))
+    """Adds the weighted sum of the members' outputs."""
+    kept, total = vectors.columns, F.lit(0.0)
+    for number, (member, weight) in enumerate(members):
+        vectors = _with_output(member, vectors, f"_member_{number}")
+        total += weight * F.col(f"_member_{number}")
+    return vectors.select(*kept, total.alias(name))
 
 
 def base_probabilities(bases: Sequence[Model], vectors: DataFrame) -> DataFrame:

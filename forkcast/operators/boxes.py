@@ -99,7 +99,8 @@ def search(
         all_squares = np.hstack([squares[asking], found])
         all_ids = np.hstack([nearest[asking], np.broadcast_to(ids[members], found.shape)])
         best = np.lexsort((all_ids, all_squares))[:, :k]
-        squares[asking], nearest[asking] = np.take_along_axis(all_squares, best, 1), np.take_along_axis(all_ids, best, 1)
+        squares[asking] = np.take_along_axis(all_squares, best, axis=1)
+        nearest[asking] = np.take_along_axis(all_ids, best, axis=1)
         limits[asking] = np.minimum(limits[asking], squares[asking, -1])
 
     home = tree.box_of(queries)

@@ -46,8 +46,8 @@ def grouped_density(df: DataFrame, col: str, by: str, grid: int = 100, cut: floa
     The points reach ``cut`` bandwidths beyond the values. Equal values are counted first, so the kernel is
     evaluated once per distinct value and point. A group with a single distinct value has no density.
     """
-    value = F.col(col)
-    present = df.where(value.isNotNull())
+    value = F.col("_value")
+    present = df.select(by, F.col(col).alias("_value")).where(value.isNotNull())
     bandwidth = F.stddev_samp(value) * F.pow(F.count("*"), -0.2)
     shapes = present.groupBy(by).agg(
         F.count("*").alias("_size"),
@@ -57,14 +57,14 @@ def grouped_density(df: DataFrame, col: str, by: str, grid: int = 100, cut: floa
         (F.min(value) < F.max(value)).alias("_varies"),
     )
     shapes = materialize(shapes.where("_varies"), "density-shapes")
-    counted = present.groupBy(by, col).agg(F.count("*").alias("_repeats"))
+    counted = present.groupBy(by, value).agg(F.count("*").alias("_repeats"))
 
     x = F.col("_first") + F.col("point") * ((F.col("_last") - F.col("_first")) / (grid - 1))
     z = (F.col("x") - value) / F.col("bandwidth")
     kernel = F.exp(-0.5 * z * z) / (F.col("bandwidth") * math.sqrt(2 * math.pi))
     density = F.sum(kernel * F.col("_repeats") / F.col("_size"))
     return (
-        lookup(counted, shapes, by, col, "inner")
+        lookup(counted, shapes, by, "_value", "inner")
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
         .withColumn("x", x)
         .groupBy(by, "point")
@@ -101,7 +101,8 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
     name, number = F.col("column_name"), F.col("bin")
     low, high = (map_values(name, {col: ranges[col][end] for col in ranges}).cast("double") for end in (0, 1))
     counts = value_counts(df.select(*map(bin_of, cols)), cols).where(F.col("value").isNotNull())
-    per_column = counts.groupBy(name).agg(F.map_from_entries(F.collect_list(F.struct("value", "num_rows"))).alias("counts"))
+    filled_bins = F.map_from_entries(F.collect_list(F.struct("value", "num_rows")))
+    per_column = counts.groupBy(name).agg(filled_bins.alias("counts"))
     return per_column.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
         name,
         number,

@@ -80,12 +80,14 @@ def _search_nearby_cells(home: DataFrame, k: int) -> DataFrame:
         ids, neighbours, squares = np.empty(0, np.int64), np.empty((0, k), np.int64), np.empty((0, k))
         if visitors.num_rows and residents.num_rows:
             queries, ids = _unpack(visitors)
-            neighbours, squares = search(*_unpack(residents.sort_by("id")), queries, ids, visitors["limit"].to_numpy(), k)
+            limits = visitors["limit"].to_numpy()
+            neighbours, squares = search(*_unpack(residents.sort_by("id")), queries, ids, limits, k)
         row, place = np.nonzero(np.isfinite(squares))
         return pa.table({"id": ids[row], "neighbour": neighbours[row, place], "square": squares[row, place]})
 
     visitors = home.select("id", "vector", "limit", F.explode("nearby_cells").alias("cell")).groupBy("cell")
-    residents = home.select("id", "vector", "cell").groupBy("cell")
+    # Without fresh aliases, Spark prunes the columns that both sides of a cogroup take from one scan.
+    residents = home.select(*(F.col(col).alias(col) for col in ("id", "vector", "cell"))).groupBy("cell")
     return visitors.cogroup(residents).applyInArrow(search_cell, "id bigint, neighbour bigint, square double")
 
 

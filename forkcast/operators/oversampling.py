@@ -64,7 +64,8 @@ def _oversample(
     seed: int,
 ) -> DataFrame:
     provenance = {"base_row_id": "bigint", "neighbour_row_id": "bigint", "gap": "double"}
-    rows = df.select("row_id", "label", *(F.lit(None).cast(kind).alias(name) for name, kind in provenance.items()), *cols)
+    unset = [F.lit(None).cast(kind).alias(name) for name, kind in provenance.items()]
+    rows = df.select("row_id", "label", *unset, *cols)
     for label, target in targets.items():
         size = sizes[label]
         if target < size:

@@ -74,7 +74,7 @@ def with_ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     return sliced, is_large
 
 
-def over_all_cores(df: DataFrame, identity: str) -> DataFrame:
+def over_all_cores(df: DataFrame, identity: Names) -> DataFrame:
     """Repartitions a scan that has fewer partitions than there are cores. A large one is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, identity)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *as_list(identity))

@@ -3,8 +3,9 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import product, starmap
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions.text import map_values
@@ -62,12 +63,20 @@ def balanced_weights(df: DataFrame, label: str = "label", classes: Sequence[int]
 
 def split_proportions(df: DataFrame, by: Names = (), label: str = "label") -> DataFrame:
     """Per split and label: ``num_rows``, the split's share of all rows, and the balancing ``weight``."""
-    by = as_list(by)
-    whole, split = Window.partitionBy(*by), Window.partitionBy(*by, "split")
-    counts = df.groupBy(*by, "split", label).agg(F.count("*").alias("num_rows"))
-    return counts.withColumns(
-        {
-            "split_share": F.sum("num_rows").over(split) / F.sum("num_rows").over(whole),
-            "weight": F.avg("num_rows").over(split) / F.col("num_rows"),
-        }
-    )
+    sizes = {
+        (split, value): F.count_if((F.col("split") == split) & (F.col(label) == value))
+        for split, value in product((TRAIN, TEST), LABELS)
+    }
+
+    def line(split: str, value: int) -> Column:
+        in_split = [sizes[split, other] for other in LABELS]
+        return F.struct(
+            F.lit(split).alias("split"),
+            F.lit(value).alias(label),
+            sizes[split, value].alias("num_rows"),
+            F.try_divide(sum(in_split), sum(sizes.values())).alias("split_share"),
+            F.try_divide(sum(in_split), sizes[split, value] * sum(map(F.signum, in_split))).alias("weight"),
+        )
+
+    lines = df.groupBy(*as_list(by)).agg(F.array(*starmap(line, sizes)).alias("lines"))
+    return lines.select(*as_list(by), F.inline("lines")).where(F.col("num_rows") > 0)

@@ -38,9 +38,8 @@ def as_ledger(snapshot: DataFrame) -> DataFrame:
 
     Withdrawn records stay in a ledger, so that an older change arriving later cannot bring them back.
     """
-    return snapshot.withColumns(
-        {"changed_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
-    )
+    unchanged = {"changed_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint")}
+    return snapshot.withColumns({**unchanged, "withdrawn": F.lit(False)})
 
 
 def ledger_changes(ledger: DataFrame, updates: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from forkcast.operators.distributions import box_stats, grouped_density, strip_p
 from forkcast.operators.scaling import minmax_normalize
 from forkcast.plans.features import CODE_FREQUENCY, is_critical
 from forkcast.schemas import CRITICAL, NOT_CRITICAL
-from forkcast.scratch import materialize
 
 OUTCOME_CODES = {NOT_CRITICAL: 0, CRITICAL: 1}
 _DIMENSIONS = ("boro", "inspection_year", "inspection_month", "prev_critical", "critical_flag")

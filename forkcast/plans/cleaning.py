@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from forkcast.functions.dates import date_parts, parse_timestamp
 from forkcast.operators.cleaning import (
     coerce_numeric,
+    column_modes,
     fill_constants,
     fill_median,
-    fill_mode,
     impute_by_band,
     normalize_missing,
     recode_values,
@@ -22,6 +22,7 @@ from forkcast.operators.skew import over_all_cores
 from forkcast.presets import DEPLOYED, Preset
 from forkcast.schemas import NOT_APPLICABLE, NOT_CRITICAL, RECORD_FIELDS
 from forkcast.scratch import materialize
+from forkcast.session import run_concurrently
 
 # The scores behind each letter grade, and the grades given while a restaurant awaits one.
 GRADE_BANDS = {"A": (0, 14), "B": (14, 27), "C": (27, math.inf)}
@@ -66,10 +67,12 @@ def clean_records(raw: DataFrame, fields: Sequence[str] = RECORD_FIELDS, preset:
     defaults = {"action": preset.missing_action, "cuisine_description": OTHER_CUISINE}
 
     rows = raw.withColumn("_raw", F.struct(*fields))
-    if "score" in fields:
-        rows = fill_scores(rows)
-    rows = fill_constants(rows, {field: defaults[field] for field in text if field in defaults})
-    rows = fill_mode(rows, [field for field in text if field not in defaults])
+    rows, modes = run_concurrently(
+        raw.sparkSession,
+        lambda: fill_scores(rows) if "score" in fields else rows,
+        lambda: column_modes(raw, [field for field in text if field not in defaults]),
+    )
+    rows = fill_constants(rows, {field: (modes | defaults)[field] for field in text})
     rows = strip_strings(normalize_missing(over_all_cores(rows, "row_id"), text), text)
     if "critical_flag" in fields:
         rows = merge_non_critical(rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from forkcast.models.examples import Examples, Learner
 from forkcast.models.scoring import Model, predict
-from forkcast.operators.metrics import accuracy, label_report
+from forkcast.operators.metrics import Confusion, label_report
+from forkcast.operators.skew import over_all_cores
 from forkcast.operators.splits import TEST, TRAIN, held_out_rows, train_rows
 from forkcast.plans.design import balanced_train_rows
 from forkcast.presets import Preset
@@ -34,11 +35,9 @@ class Experiment:
 
     def score(self, model: Model) -> DataFrame:
         """``split``, ``row_id``, ``label``, ``probability`` and ``prediction`` of the train and the test rows."""
-        train, test = (
-            rows.select(F.lit(split).alias("split"), "row_id", "label", *model.features)
-            for split, rows in ((TRAIN, self.train), (TEST, self.test))
-        )
-        return predict(model, train.union(test)).drop(*model.features)
+        train, test = self.train.withColumn("split", F.lit(TRAIN)), self.test.withColumn("split", F.lit(TEST))
+        rows = over_all_cores(train.unionByName(test, allowMissingColumns=True), ["row_id", "gap"])
+        return predict(model, rows).select("split", "row_id", "label", "probability", "prediction")
 
     def compare(self, learners: Mapping[str, Learner]) -> DataFrame:
         """Per ``model`` and label, the test figures, with the accuracy on both splits."""
@@ -47,26 +46,17 @@ class Experiment:
             scored = self.score(learners[name].fit(self.examples))
             return materialize(label_report(scored, "split").withColumn("model", F.lit(name)), "report")
 
-        reports = self._union_of(judge, learners)
-        fitted = train_rows(reports).select(
-            "model", "label", F.col("num_rows").alias("train_rows"), F.col("accuracy").alias("train_accuracy")
-        )
-        per_label = ["support", "predicted_0", "predicted_1", "precision", "recall", "f1"]
-        return (
-            held_out_rows(reports)
-            .join(fitted, ["model", "label"])
-            .select("model", "label", *per_label, "train_rows", "train_accuracy", F.col("accuracy").alias("test_accuracy"))
-        )
+        judged = map_concurrently(self.test.sparkSession, judge, learners, self.examples.fits_at_once)
+        reports = reduce(DataFrame.union, judged)
+        key = ["model", "label"]
+        tested = held_out_rows(reports).drop("num_rows", "balanced_accuracy")
+        fitted = train_rows(reports).select(*key, "num_rows", "accuracy").toDF(*key, "train_rows", "train_accuracy")
+        return tested.join(fitted, key).withColumn("test_accuracy", F.col("accuracy")).drop("accuracy")
 
-    def search(self, learners: list[Learner], settings: list[str]) -> DataFrame:
-        """One row per learner: its ``settings``, and its ``accuracy`` figures on the held-out rows."""
+    def balanced_accuracies(self, learners: Sequence[Learner]) -> list[float]:
+        """Each learner's mean of the two labels' recalls on the held-out rows."""
 
-        def judge(learner: Learner) -> DataFrame:
-            figures = accuracy(predict(learner.fit(self.examples), self.test))
-            return materialize(figures.withColumns({name: F.lit(getattr(learner, name)) for name in settings}), "trial")
+        def judge(learner: Learner) -> float:
+            return predict(learner.fit(self.examples), self.test).agg(Confusion().mean_recall()).first()[0]
 
-        return self._union_of(judge, learners)
-
-    def _union_of(self, judge, candidates) -> DataFrame:
-        results = map_concurrently(self.test.sparkSession, judge, candidates, self.examples.fits_at_once)
-        return reduce(DataFrame.unionByName, results)
+        return map_concurrently(self.test.sparkSession, judge, learners, self.examples.fits_at_once)

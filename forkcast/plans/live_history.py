@@ -40,28 +40,33 @@ def build_history(records: DataFrame) -> DataFrame:
     return past.attach({**counts, **previous_columns(past)})
 
 
-def history_changes(history: DataFrame, arriving: DataFrame, outdated_ids: DataFrame) -> DataFrame:
-    """The rows to merge into ``history`` when the ``outdated_ids`` go and the ``arriving`` records come.
+def history_changes(history: DataFrame, arriving: DataFrame, leaving: DataFrame | None = None) -> DataFrame:
+    """The rows to merge into ``history`` when the ``arriving`` records come and its ``leaving`` rows go.
 
     Each restaurant is recomputed from its earliest change on, starting from the counts of the last row
     before it. ``change`` is 'insert', 'update' or 'delete', or null if only the stored code or flag differs.
     """
     place = F.struct(*TIME_ORDER)
-    moved = history.join(outdated_ids, "row_id", "left_semi").select(*_RECORD).union(arriving.select(*_RECORD))
-    first_change = materialize(moved.groupBy("camis").agg(F.min(place).alias("first_change")), "first-changes")
-    touched = materialize(lookup(history, first_change, "camis", "row_id", "inner"), "touched-history")
+    leaving = (history.limit(0) if leaving is None else leaving).select(*_RECORD)
+    first_changes = leaving.unionByName(arriving).groupBy("camis").agg(F.min(place).alias("first_change"))
+    touched = lookup(history, materialize(first_changes, "first-changes"), "camis", "row_id", "inner")
+    touched = materialize(touched, "touched-history")
     stale = touched.where(place >= F.col("first_change"))
     seeds = latest_record(touched.where(place < F.col("first_change")), "camis", TIME_ORDER)
 
-    staying = stale.join(outdated_ids, "row_id", "left_anti").select(*_RECORD).union(arriving.select(*_RECORD))
-    seeded = staying.unionByName(seeds.select(*_RECORD, *_COUNTS, F.lit(True).alias("is_seed")), allowMissingColumns=True)
-    fresh = build_history(materialize(seeded, "changed-records")).where(F.col("is_seed").isNull())
-    return _differences(stale, fresh)
+    records = (
+        stale.join(leaving, "row_id", "left_anti")
+        .select(*_RECORD)
+        .unionByName(arriving)
+        .unionByName(seeds.select(*_RECORD, *_COUNTS, F.lit(True).alias("is_seed")), allowMissingColumns=True)
+    )
+    return _differences(stale, build_history(materialize(records, "changed-records")).where(F.col("is_seed").isNull()))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("row_id", F.struct(F.struct(*HISTORY_COLUMNS).alias("seen"), *_RECORD[3:]).alias(name))
+        seen = F.struct(*HISTORY_COLUMNS).alias("seen")
+        return rows.select("row_id", F.struct(seen, "violation_code", "critical_flag").alias(name))
 
     both = packed(old, "old").join(packed(new, "new"), "row_id", "full")
     change = (

@@ -44,7 +44,8 @@ SUGGESTIONS = 5
 
 
 def prediction_text(prediction: Column) -> Column:
-    return F.when(prediction.isNull(), UNKNOWN_NAME_TEXT).when(prediction == 1, CRITICAL_TEXT).otherwise(NOT_CRITICAL_TEXT)
+    """The answer for a predicted class; a null prediction stands for an unknown name."""
+    return F.when(prediction == 1, CRITICAL_TEXT).when(prediction == 0, NOT_CRITICAL_TEXT).otherwise(UNKNOWN_NAME_TEXT)
 
 
 def served_names(features: DataFrame) -> DataFrame:
@@ -57,6 +58,19 @@ def directory(names: DataFrame) -> DataFrame:
     return number_rows(names.select("dba"), "dba", "position", start=1)
 
 
+def unreachable(records: DataFrame, features: DataFrame) -> DataFrame:
+    """The names among the cleaned ``records`` that no request can find, each with the ``reason``."""
+    served = features.select("dba", F.lit(True).alias("served")).distinct()
+    reason = F.when(F.col("served").isNull(), "trimmed").when(normalize_name(F.col("dba")) != F.col("dba"), "case")
+    return (
+        records.groupBy("dba")
+        .agg(F.count("*").alias("num_records"), F.count_distinct("camis").alias("num_restaurants"))
+        .join(served, "dba", "left")
+        .select("dba", reason.alias("reason"), "num_records", "num_restaurants")
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def profile_names(features: DataFrame) -> DataFrame:
     """The one recency-weighted row that stands for each name, all branches of a chain together."""
     profiles = recency_profiles(features, "dba", TIME_ORDER, DEPLOYED.numeric_features, PROFILE_TEXT)
@@ -103,7 +117,6 @@ def lookup_by_name(features: DataFrame, requests: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, features: DataFrame, encoders: DataFrame, model: Model) -> DataFrame:
     """Each request's answer, record count and latest record. A name is scored once however often it is asked."""
-    requests = materialize(requests, "requests")
     asked = materialize(lookup_by_name(features, requests), "requested-rows")
     latest = latest_record(asked, "dba", TIME_ORDER).select("dba", *DISPLAY_COLUMNS)
     answers = materialize(predict_next(asked, encoders, model).join(latest, "dba"), "answers")

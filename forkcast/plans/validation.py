@@ -11,6 +11,9 @@ from forkcast.operators.profiling import repeated_rows
 from forkcast.plans.cleaning import GRADE_BANDS, PENDING_GRADES
 from forkcast.schemas import CRITICAL, NOT_APPLICABLE, NOT_CRITICAL, RECORD_FIELDS
 
+# The highest scores that earn an A and a B, as explained to users. Imputation counts 27 as a C instead.
+BEST_GRADE_LIMITS = {"A": 13, "B": 27}
+
 
 def _cell_rules() -> dict[str, Column]:
     """Each rule's name, and the condition under which a record breaks it."""
@@ -33,3 +36,16 @@ def broken_rules(raw: DataFrame) -> DataFrame:
     broken = F.array(*(F.when(condition, name) for name, condition in _cell_rules().items()))
     faults = raw.select("row_id", F.explode(broken).alias("rule")).where(F.col("rule").isNotNull())
     return faults.union(repeated_rows(raw, RECORD_FIELDS, "row_id").withColumn("rule", F.lit("repeat")))
+
+
+def grades_against_scores(raw: DataFrame) -> DataFrame:
+    """``num_records`` by given ``grade`` and ``earned_grade``, among those with a letter grade and a score."""
+    score, grade = F.col("score"), F.col("grade")
+    earned = F.coalesce(*(F.when(score <= limit, letter) for letter, limit in BEST_GRADE_LIMITS.items()), F.lit("C"))
+    return (
+        raw.select(strip(grade).alias("grade"), parse_number(score).alias("score"))
+        .where(grade.isin(*GRADE_BANDS) & score.isNotNull())
+        .groupBy(grade, earned.alias("earned_grade"))
+        .agg(F.count("*").alias("num_records"))
+        .withColumn("agrees", grade == F.col("earned_grade"))
+    )

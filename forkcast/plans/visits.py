@@ -4,8 +4,6 @@ The record-level features include the record's own score and code, so their hold
 forecast's. These use only what was known before the inspector came.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from forkcast.operators.running import Past
 from forkcast.plans.features import is_critical
 from forkcast.scratch import materialize
 
-NOT_YET_VISITED = date(1900, 1, 1)
+NOT_YET_VISITED = "1900-01-01"
 VISIT = ["camis", "inspection_date"]
 FORECAST_INPUTS = (
     "visit_month",
@@ -33,7 +31,7 @@ def visits_with_history(records: DataFrame) -> DataFrame:
     """One row per restaurant and date, with its outcome and what the restaurant's earlier visits found."""
     day, label, score = F.to_date("inspection_date"), F.col("label"), F.col("score")
     visits = (
-        records.where(day != F.lit(NOT_YET_VISITED.isoformat()).cast("date"))
+        records.where(day != F.lit(NOT_YET_VISITED).cast("date"))
         .groupBy(*VISIT)
         .agg(F.count("*").alias("num_records"), F.max(is_critical()).alias("label"), F.max(score).alias("score"))
     )

@@ -47,18 +47,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder for data that its caller removes as soon as it is done with it."""
+    return TemporaryFolder(_run_folder(spark), label)
+
+
+def write_and_scan(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Computes ``df`` once and returns a scan of the stored result."""
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return write_and_scan(df, scratch_path(df.sparkSession, label))
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Removes the intermediate tables made inside the block when it ends, as a long-lived stream needs."""
-    folder = TemporaryFolder(_run_folder(spark), "scope")
+    folder = scratch_folder(spark, "scope")
     token = _scoped_folder.set(folder)
     try:
         yield

@@ -55,6 +55,10 @@ def map_concurrently(
         return [future.result() for future in running]
 
 
+def run_concurrently(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
+    return map_concurrently(spark, lambda task: task(), tasks)
+
+
 def send_code_with_tasks() -> None:
     """Lets the few Python functions that run inside tasks work where the package is not installed."""
     cloudpickle.register_pickle_by_value(forkcast)

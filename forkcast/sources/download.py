@@ -1,7 +1,6 @@
 """Downloading a paged feed on the executors, into a log with one row per response."""
 
 import http.client
-import itertools
 import time
 import urllib.error
 import urllib.request
@@ -20,6 +19,8 @@ from forkcast.scratch import scratch_path
 from forkcast.session import send_code_with_tasks
 from forkcast.sources.pages import HTTP_OK, page_objects
 
+RESPONSE_IDS_PER_PULL = 10**10
+
 PageFetcher = Callable[[int, int], tuple[int | None, str | None]]
 """Takes an offset and a limit; returns the status code and the body, or Nones if the connection broke."""
 
@@ -51,12 +52,8 @@ class UrlFetcher:
 
 
 @dataclass(frozen=True)
-class PagedDownload:
-    """Fetches pages from offset 0 until an empty one.
-
-    The length of the feed is not known beforehand, so pages are requested in waves that double in size.
-    Each wave is stored as it completes, so no later failure makes Spark request its pages again.
-    """
+class PagedFeed:
+    """A feed, and how to page through it."""
 
     fetch: PageFetcher
     page_size: int = 50_000
@@ -64,28 +61,7 @@ class PagedDownload:
     tries: int = 4
     backoff_seconds: float = 1.0
 
-    def run(self, spark: SparkSession, pull_id: int = 0) -> DataFrame:
-        """Returns all responses, failed tries included, in the schema of ``feed_pages``."""
-        send_code_with_tasks()
-        schema = StructType.fromDDL(f"{TABLE_SCHEMAS['feed_pages']}, num_records int, gave_up boolean")
-        arrow_schema = to_arrow_schema(schema)
-
-        def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for page in itertools.chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-                responses = list(self._responses(pull_id, page))
-                yield pa.RecordBatch.from_pylist(responses, arrow_schema)
-                if not responses[-1]["num_records"]:
-                    return
-
-        waves, start, stop = [], 0, self.connections
-        while True:
-            waves.append(scratch_path(spark, "wave"))
-            spark.range(start, stop, 1, self.connections).mapInArrow(fetch_pages, schema).write.parquet(waves[-1])
-            if self._reaches_end(spark.read.schema(schema).parquet(waves[-1])):
-                return spark.read.schema(TABLE_SCHEMAS["feed_pages"]).parquet(*waves)
-            start, stop = stop, 2 * stop
-
-    def _responses(self, pull_id: int, page: int) -> Iterator[dict]:
+    def responses(self, pull_id: int, page: int) -> Iterator[dict]:
         """Tries one page until it is whole, waiting longer after each failure."""
         for attempt in range(self.tries):
             if attempt:
@@ -93,7 +69,7 @@ class PagedDownload:
             status, body = self.fetch(page * self.page_size, self.page_size)
             objects = page_objects(body) if status == HTTP_OK else None
             yield {
-                "response_id": (pull_id << 40) + page * self.tries + attempt,
+                "response_id": pull_id * RESPONSE_IDS_PER_PULL + page * self.tries + attempt,
                 "pull_id": pull_id,
                 "page_offset": page * self.page_size,
                 "page_limit": self.page_size,
@@ -106,9 +82,36 @@ class PagedDownload:
             if objects is not None:
                 return
 
-    def _reaches_end(self, wave: DataFrame) -> bool:
-        offset = F.col("page_offset")
-        end, lost = wave.agg(F.min(F.when(F.col("num_records") == 0, offset)), F.min(F.when(F.col("gave_up"), offset))).first()
-        if lost is not None and (end is None or lost < end):
-            raise DownloadError(f"The page at offset {lost} failed {self.tries} times.")
-        return end is not None
+
+def read_paged_json(spark: SparkSession, feed: PagedFeed, pull_id: int = 0) -> DataFrame:
+    """Fetches pages from offset 0 until an empty one, and returns all responses in the schema of ``feed_pages``.
+
+    The length of the feed is not known beforehand, so pages are requested in waves that double in size.
+    Each wave is stored as it completes, so no later failure makes Spark request its pages again.
+    """
+    send_code_with_tasks()
+    schema = StructType.fromDDL(f"{TABLE_SCHEMAS['feed_pages']}, num_records int, gave_up boolean")
+    arrow_schema = to_arrow_schema(schema)
+
+    def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in [page for batch in batches for page in batch["id"].to_pylist()]:
+            responses = list(feed.responses(pull_id, page))
+            yield pa.RecordBatch.from_pylist(responses, arrow_schema)
+            if not responses[-1]["num_records"]:
+                return
+
+    waves, start, stop = [], 0, feed.connections
+    while True:
+        waves.append(scratch_path(spark, "wave"))
+        spark.range(start, stop, 1, feed.connections).mapInArrow(fetch_pages, schema).write.parquet(waves[-1])
+        if _reaches_end(spark.read.schema(schema).parquet(waves[-1])):
+            return spark.read.schema(TABLE_SCHEMAS["feed_pages"]).parquet(*waves)
+        start, stop = stop, 2 * stop
+
+
+def _reaches_end(wave: DataFrame) -> bool:
+    conditions = (F.col("num_records") == 0, F.col("gave_up"))
+    end, lost = wave.agg(*(F.min(F.when(condition, F.col("page_offset"))) for condition in conditions)).first()
+    if lost is not None and (end is None or lost < end):
+        raise DownloadError(f"Every try at the page with offset {lost} failed.")
+    return end is not None

@@ -23,9 +23,11 @@ def land_pages(table: Table, faults: Table, responses: DataFrame) -> DataStreamW
     def replaced_pages(decoded: DataFrame) -> DataFrame:
         summaries = summaries_of(decoded)
         faults.merge(bad_responses(summaries))
+        winners = counted_pages(summaries)
         if table.exists():
-            summaries = summaries.union(summaries_of(table.read()).join(counted_pages(summaries), PAGE, "left_semi").select(*summaries.columns))
-        return decoded.join(counted_pages(summaries), "response_id", "left_semi")
+            landed = summaries_of(table.read()).join(winners, PAGE, "left_semi")
+            winners = counted_pages(winners.unionByName(landed))
+        return decoded.join(winners, "response_id", "left_semi")
 
     return merge_into(table, decode_responses(responses), replaced_pages)
 
@@ -45,7 +47,7 @@ def maintain_history(table: Table, raw: DataFrame) -> DataStreamWriter:
     def new_and_corrected(records: DataFrame) -> DataFrame:
         if not table.exists():
             return build_history(records)
-        return history_changes(table.read(), records, records.select("row_id")).drop("change")
+        return history_changes(table.read(), records).drop("change")
 
     return merge_into(table, history_records(raw), new_and_corrected)
 

@@ -28,8 +28,8 @@ def merge_into(
             if table.last_batch() != number:
                 table.merge(changes_of(rows), number)
 
-    checkpoint = table.location / "_checkpoint"
-    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path).foreachBatch(merge_batch)
+    writer = stream.writeStream.option("checkpointLocation", (table.location / "_checkpoint").path)
+    return writer.outputMode(output_mode).foreachBatch(merge_batch)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -45,3 +45,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             different = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not different[:3], f"{field.name}: {different[:3]}"
+
+
+def true_distances(points: np.ndarray, k: int = 5) -> np.ndarray:
+    """Each point's distances to its ``k`` nearest others, by comparing all pairs."""
+    return np.array([np.sort(np.linalg.norm(points - point, axis=1))[1 : k + 1] for point in points])
+
+
+def mean_recall(scored: DataFrame) -> float:
+    frame = scored.toPandas()
+    return (frame.label == frame.prediction).groupby(frame.label).mean().mean()
