@@ -78,7 +78,8 @@ def trim_code_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the frequency trim, keeps the records whose code has no extreme share of the restaurant's past."""
     records = features.with_code_frequency(cleaned_records(spark, data_dir, ["camis", "violation_code"]))
     survivors = features.without_extreme_codes(records.select(*RESTAURANT_ORDER, "violation_code", CODE_FREQUENCY)).rows
-    shares = features.with_code_share(features.restaurant_past(survivors)).select("row_id", CODE_SHARE)
+    past = features.restaurant_past(survivors)
+    shares = past.attach(features.code_share_columns(past)).select("row_id", CODE_SHARE)
     kept, bounds = trim_outliers(materialize(shares, "code-shares"), [CODE_SHARE])
     return kept.select("*", *bounds[CODE_SHARE].columns())
 

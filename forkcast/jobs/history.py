@@ -9,12 +9,12 @@ from forkcast.operators.scaling import max_normalize
 from forkcast.plans.features import (
     CODE_FREQUENCY,
     CODE_SHARE,
+    code_share_columns,
     critical_columns,
     previous_columns,
     restaurant_past,
     violation_columns,
     with_code_frequency,
-    with_code_share,
 )
 from forkcast.plans.visits import visits_with_history
 from forkcast.presets import PRESETS
@@ -58,13 +58,14 @@ def code_frequency_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_code_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives each record the share of its restaurant's earlier records that have the same violation code."""
     past = restaurant_past(cleaned_records(spark, data_dir, ["camis", "violation_code"]))
-    return with_code_share(past).select("row_id", "total_by_camis", "same_code", CODE_SHARE)
+    columns = code_share_columns(past)
+    return past.attach(columns).select("row_id", *columns)
 
 
 def rescale_code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives both code frequencies on a log scale, and the decayed one relative to its maximum."""
-    records = with_code_frequency(cleaned_records(spark, data_dir, ["camis", "violation_code"]))
-    both = materialize(with_code_share(restaurant_past(records)).select("row_id", CODE_FREQUENCY, CODE_SHARE), "codes")
+    past = restaurant_past(with_code_frequency(cleaned_records(spark, data_dir, ["camis", "violation_code"])))
+    both = materialize(past.attach(code_share_columns(past)).select("row_id", CODE_FREQUENCY, CODE_SHARE), "codes")
     return max_normalize(both, CODE_FREQUENCY, "relative_freq").select(
         "row_id",
         log_frequency(F.col(CODE_FREQUENCY)).alias("log_freq"),

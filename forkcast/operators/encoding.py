@@ -7,7 +7,7 @@ There are about as many names as restaurants, so the dictionary stays distribute
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.operators.columns import Names, cells
@@ -30,6 +30,16 @@ def fit_encoders(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return number_values(cells(df, cols).distinct())
 
 
+def codes_of(dictionary: DataFrame, col: str, code_as: str) -> DataFrame:
+    """One column's part of the dictionary, ready to be joined on ``col``."""
+    return dictionary.where(F.col("column_name") == col).select("value", "code").toDF(col, code_as)
+
+
+def required_code(col: str, code: Column) -> Column:
+    """The code, or an error that names the value which has none."""
+    return F.coalesce(code, F.raise_error(F.format_string("No code for %s value '%s'", F.lit(col), col)))
+
+
 def apply_encoders(
     df: DataFrame,
     dictionary: DataFrame,
@@ -44,14 +54,12 @@ def apply_encoders(
     sizes = dict(dictionary.groupBy("column_name").agg(F.sum(row_bytes(dictionary))).collect())
     encoded = df
     for col in sorted(cols, key=lambda name: sizes.get(name, 0)):
-        codes = dictionary.where(F.col("column_name") == col).select("value", "code").toDF(col, "_code")
+        codes = codes_of(dictionary, col, "_code")
         if fits_broadcast(df.sparkSession, sizes.get(col)):
             encoded = encoded.join(F.broadcast(codes), col, "left")
         else:
             encoded = salted_join(encoded, codes, col, identity, hot_keys(df, col, identity), "left")
-        code = F.col("_code")
-        if unseen == "error":
-            code = F.coalesce(code, F.raise_error(F.format_string("No code for %s value '%s'", F.lit(col), col)))
+        code = required_code(col, F.col("_code")) if unseen == "error" else F.col("_code")
         encoded = encoded.withColumn(col, code).drop("_code")
     return encoded.select(*df.columns)
 

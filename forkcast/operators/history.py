@@ -4,7 +4,7 @@ These build expressions on a ``Past``, so any number of them share one shuffle a
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,12 @@ def prior_class_ratio(count: Column, other_count: Column, smoothing: int = 1) ->
     return count / (other_count + smoothing)
 
 
+def prior_value_share(past: Past, col: str) -> tuple[Column, Column]:
+    """How many earlier rows have this row's value, and their share of all earlier rows; 0 on a first row."""
+    same = past.count_equal(F.col(col))
+    return same, safe_ratio(same, past.count())
+
+
 def previous_values(past: Past, cols: Sequence[str], default: str = "Unknown") -> list[Column]:
     """Each column's value on the preceding row, or ``default`` if there is none."""
     return [F.coalesce(past.previous(F.col(col)), F.lit(default)) for col in cols]
@@ -51,14 +57,3 @@ def prior_value_frequency(df: DataFrame, col: str, order: Names, count_as: str,
     """Adds how many earlier rows of the whole table have this row's value, plain and decayed."""
     past = Past(df, col, order)
     return past.attach({count_as: past.count(), frequency_as: inverse_decay(past.count())})
-
-
-def prior_value_share(
-    past: Past, col: str, total_as: str, count_as: str, share_as: str, alongside: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Adds the number of earlier rows, how many of them have this row's value, and the share that makes.
-
-    Other expressions on the same ``past`` can be attached ``alongside``.
-    """
-    same_value = past.narrowed(col, {total_as: past.count(), **(alongside or {})})
-    return same_value.attach({count_as: same_value.count(), share_as: safe_ratio(same_value.count(), F.col(total_as))})

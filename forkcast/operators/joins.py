@@ -29,6 +29,11 @@ def fits_broadcast(spark: SparkSession, measured_bytes: int | None) -> bool:
     return (measured_bytes or 0) <= setting(spark, "broadcastBytes")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measures whether the table may be broadcast."""
+    return fits_broadcast(table.sparkSession, table.agg(F.sum(row_bytes(table))).first()[0])
+
+
 def lookup(facts: DataFrame, table: DataFrame, on: Names, identity: Names, how: str = "left") -> DataFrame:
     """Joins ``facts`` to a ``table`` that has at most one row per key.
 
@@ -36,7 +41,7 @@ def lookup(facts: DataFrame, table: DataFrame, on: Names, identity: Names, how:
     spread over tasks by the columns ``identity``, which must tell them apart. Both inputs are scanned more
     than once. ``how`` is inner, left, left_semi or left_anti.
     """
-    if fits_broadcast(facts.sparkSession, table.agg(F.sum(row_bytes(table))).first()[0]):
+    if is_small(table):
         return facts.join(F.broadcast(table), as_list(on), how)
     return salted_join(facts, table, on, identity, hot_keys(facts, on, identity), how)
 

@@ -5,105 +5,130 @@ window inside each slice, and adds what the key's earlier slices hold. The rows
 way, and without a large key the plan is the plain window.
 """
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forkcast.operators.columns import Names, as_list
+from forkcast.operators.joins import is_small
 from forkcast.operators.skew import with_ordered_slices
+from forkcast.scratch import materialize
 
 
 class Past:
     """Each row's past: the rows with the same ``keys`` that come earlier in ``order``.
 
     ``order`` must be unique within a key. Without keys, all rows form one sequence. The input is scanned
-    more than once, so it should be cheap to read. Build expressions from ``count``, ``sum`` and
-    ``previous``, then evaluate them together with ``attach``::
+    more than once, so it should be cheap to read. Build expressions from the methods below, then evaluate
+    them together with ``attach``::
 
         past = Past(records, "restaurant", ["date", "id"])
-        past.attach({"mean_score": past.sum(F.col("score")) / past.count()})
+        past.attach({"visits": past.count(), "last_score": past.previous(F.col("score"))})
     """
 
-    def __init__(self, df: DataFrame, keys: Names, order: Names, may_have_large_keys: bool = True):
+    def __init__(self, df: DataFrame, keys: Names, order: Names):
         self._df = df
         self._keys = as_list(keys)
         self._order = as_list(order)
-        self._slices = with_ordered_slices(df, self._keys, self._order) if may_have_large_keys else None
         self._summed: dict[str, Column] = {}
         self._lagged: dict[str, Column] = {}
+        self._matched: dict[str, Column] = {}
 
     def count(self) -> Column:
         """The number of past rows."""
         return F.col("_count")
 
+    def count_equal(self, value: Column) -> Column:
+        """The number of past rows that have this row's ``value``."""
+        return _register(self._matched, "_equal", value)
+
     def sum(self, value: Column) -> Column:
         """The sum of ``value`` over the past rows; 0 if there are none."""
-        name = f"_sum_{len(self._summed)}"
-        self._summed[name] = value
-        return F.col(name)
+        return _register(self._summed, "_sum", value)
 
     def previous(self, value: Column) -> Column:
         """``value`` on the last past row; null if there is none."""
-        name = f"_previous_{len(self._lagged)}"
-        self._lagged[name] = value
-        return F.col(name)
+        return _register(self._lagged, "_previous", value)
 
     def attach(self, columns: Mapping[str, Column]) -> DataFrame:
         """The input with ``columns`` added."""
-        if self._slices is None:
+        slices = with_ordered_slices(self._df, self._keys, self._order)
+        if slices is None:
             rows = self._within(self._df, self._keys)
         else:
-            sliced, is_large = self._slices
-            rows = self._within(sliced, [*self._keys, "_slice"])
-            rows = self._carry_over(rows, self._earlier_slices(sliced.where(is_large)))
-        return rows.withColumns(dict(columns)).drop("_count", *self._summed, *self._lagged)
-
-    def narrowed(self, col: str, columns: Mapping[str, Column]) -> Past:
-        """Attaches ``columns``, and goes on with only those past rows that share the row's ``col``."""
-        return Past(self.attach(columns), [*self._keys, col], self._order, self._slices is not None)
+            sliced, is_large = slices
+            rows = self._add_earlier_slices(self._within(sliced, [*self._keys, "_slice"]), sliced.where(is_large))
+            for name in self._matched:
+                rows = self._add_earlier_matches(rows, sliced.where(is_large), name)
+        return rows.withColumns(dict(columns)).drop("_slice", "_count", *self._summed, *self._lagged, *self._matched)
 
     def _within(self, df: DataFrame, partition: list[str]) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*self._order)
+        def window(*narrowing: Column) -> WindowSpec:
+            return Window.partitionBy(*partition, *narrowing).orderBy(*self._order)
+
+        # The narrower windows come second, so that they reuse the partitioning of the first.
         return df.withColumns(
             {
-                "_count": F.row_number().over(window).cast("long") - 1,
-                **{name: _sum_before(value, window) for name, value in self._summed.items()},
-                **{name: F.lag(value).over(window) for name, value in self._lagged.items()},
+                "_count": _count_before(window()),
+                **{name: _sum_before(value, window()) for name, value in self._summed.items()},
+                **{name: F.lag(value).over(window()) for name, value in self._lagged.items()},
             }
-        )
+        ).withColumns({name: _count_before(window(value)) for name, value in self._matched.items()})
 
-    def _slice_id(self) -> Column:
-        """A struct, so that null keys match each other in a join."""
-        key = F.struct(*self._keys) if self._keys else F.lit(0)
+    def _slice_id(self, *narrowing: Column) -> Column:
+        """A struct, so that nulls match each other in a join."""
+        parts = [F.lit(0), *map(F.col, self._keys), *narrowing]
+        key = F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
         return F.struct(key.alias("key"), F.col("_slice").alias("number"))
 
-    def _earlier_slices(self, sliced: DataFrame) -> DataFrame:
-        """For each slice of a divided key, the totals and last values of the slices before it."""
-        totals = sliced.groupBy(self._slice_id().alias("_slice_id")).agg(
+    def _add_earlier_slices(self, rows: DataFrame, large: DataFrame) -> DataFrame:
+        """Corrects the counts, sums and previous values within a slice by the slices before it."""
+        added = ["_count", *self._summed]
+        totals = large.groupBy(self._slice_id().alias("_slice_id")).agg(
             F.count("*").alias("_count"),
             *(F.sum(value).alias(name) for name, value in self._summed.items()),
             *(F.max_by(value, F.struct(*self._order)).alias(name) for name, value in self._lagged.items()),
         )
-        window = Window.partitionBy("_slice_id.key").orderBy("_slice_id.number")
-        earlier = F.struct(
-            *(_sum_before(F.col(name), window).alias(name) for name in ("_count", *self._summed)),
-            *(F.lag(name).over(window).alias(name) for name in self._lagged),
+        before = F.struct(
+            *(_sum_before(F.col(name), _slices_in_order()).alias(name) for name in added),
+            *(F.lag(name).over(_slices_in_order()).alias(name) for name in self._lagged),
         )
-        return totals.select("_slice_id", earlier.alias("_earlier"))
-
-    def _carry_over(self, rows: DataFrame, earlier_slices: DataFrame) -> DataFrame:
         # Each cut borders two slices, so the broadcast holds at most 2 * MAX_CUTS rows.
-        joined = rows.join(F.broadcast(earlier_slices), self._slice_id() == F.col("_slice_id"), "left")
-        earlier = F.col("_earlier")
-        opens_slice = F.col("_count") == 0
-        carried = {
-            **{name: F.col(name) + F.coalesce(earlier[name], F.lit(0)) for name in ("_count", *self._summed)},
+        carried = F.broadcast(totals.select("_slice_id", before.alias("_earlier")))
+
+        earlier, opens_slice = F.col("_earlier"), F.col("_count") == 0
+        corrected = {
+            **{name: F.col(name) + F.coalesce(earlier[name], F.lit(0)) for name in added},
             **{name: F.when(opens_slice, earlier[name]).otherwise(F.col(name)) for name in self._lagged},
         }
-        return joined.withColumns(carried).drop("_slice", "_slice_id", "_earlier")
+        joined = rows.join(carried, self._slice_id() == F.col("_slice_id"), "left")
+        return joined.withColumns(corrected).drop("_slice_id", "_earlier")
+
+    def _add_earlier_matches(self, rows: DataFrame, large: DataFrame, name: str) -> DataFrame:
+        """The same for one ``count_equal``. It takes a row per slice and value, so its size is measured."""
+        slice_id = self._slice_id(self._matched[name])
+        totals = large.groupBy(slice_id.alias("_slice_id")).count()
+        before = _sum_before(F.col("count"), _slices_in_order())
+        carried = materialize(totals.select("_slice_id", before.alias("_earlier")), "earlier-matches")
+        if is_small(carried):
+            carried = F.broadcast(carried)
+        joined = rows.join(carried, slice_id == F.col("_slice_id"), "left")
+        return joined.withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0))).drop("_slice_id", "_earlier")
+
+
+def _register(requests: dict[str, Column], prefix: str, value: Column) -> Column:
+    name = f"{prefix}_{len(requests)}"
+    requests[name] = value
+    return F.col(name)
+
+
+def _slices_in_order() -> WindowSpec:
+    return Window.partitionBy("_slice_id.key").orderBy("_slice_id.number")
+
+
+def _count_before(window: WindowSpec) -> Column:
+    return F.row_number().over(window).cast("long") - 1
 
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:

@@ -18,7 +18,7 @@ TEST = "test"
 LABELS = (0, 1)
 
 
-def _split(is_test: Column) -> Column:
+def split_name(is_test: Column) -> Column:
     return F.when(is_test, TEST).otherwise(TRAIN)
 
 
@@ -33,7 +33,7 @@ def held_out_rows(df: DataFrame) -> DataFrame:
 def hold_out(df: DataFrame, chosen: DataFrame, identity: str = "row_id") -> DataFrame:
     """Holds out the ``chosen`` rows. They are matched by their unique ``identity``, so a repeat stays in train."""
     marked = df.join(chosen.select(identity, F.lit(True).alias("_chosen")), identity, "left")
-    return marked.withColumn("split", _split(F.col("_chosen"))).drop("_chosen")
+    return marked.withColumn("split", split_name(F.col("_chosen"))).drop("_chosen")
 
 
 def holdout_latest(df: DataFrame, keys: Names, order: Names, identity: str = "row_id") -> DataFrame:
@@ -46,7 +46,7 @@ def holdout_random(df: DataFrame, test_size: float = 0.2, seed: int = 42, identi
     wanted = math.ceil(df.count() * Fraction(str(test_size)))
     drawn = df.withColumn("_lot", F.xxhash64(F.lit(seed), identity))
     ranked = number_rows(drawn, ["_lot", identity], "_place")
-    return ranked.withColumn("split", _split(F.col("_place") < wanted)).drop("_lot", "_place")
+    return ranked.withColumn("split", split_name(F.col("_place") < wanted)).drop("_lot", "_place")
 
 
 def class_sizes(df: DataFrame, label: str = "label", classes: Sequence[int] = LABELS) -> dict[int, int]:

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.operators.encoding import apply_encoders
+from forkcast.operators.encoding import apply_encoders, codes_of, required_code
+from forkcast.operators.joins import lookup
 from forkcast.operators.oversampling import smote
-from forkcast.operators.profiles import last_n
-from forkcast.operators.splits import hold_out, holdout_latest, train_rows
+from forkcast.operators.profiles import last_n, latest_record
+from forkcast.operators.splits import hold_out, holdout_latest, split_name, train_rows
 from forkcast.plans.features import is_critical
 from forkcast.presets import Preset
+from forkcast.scratch import materialize
 
 
 def label_and_split(features: DataFrame, preset: Preset) -> DataFrame:
@@ -16,25 +18,36 @@ def label_and_split(features: DataFrame, preset: Preset) -> DataFrame:
     return holdout_latest(features, "dba", preset.holdout_order).withColumn("label", is_critical())
 
 
-def _nth_latest(features: DataFrame, preset: Preset, n: int) -> DataFrame:
-    return last_n(features, "dba", preset.holdout_order, n).where(F.col("recency") == n)
-
-
 def model_inputs(preset: Preset) -> list[Column]:
     """The encoded features as doubles. Category codes count as plain numbers, and nothing is scaled."""
     return [F.col(feature).cast("double") for feature in preset.features]
 
 
 def build_design(features: DataFrame, encoders: DataFrame, preset: Preset) -> DataFrame:
-    """``row_id``, ``split``, ``label`` and the sixteen inputs of every feature row."""
-    encoded = apply_encoders(features, encoders, preset.text_features, "row_id")
-    numeric = encoded.select("row_id", is_critical().alias("label"), *model_inputs(preset))
-    return hold_out(numeric, _nth_latest(features, preset, 1)).select("row_id", "split", "label", *preset.features)
+    """``row_id``, ``split``, ``label`` and the sixteen inputs of every feature row.
+
+    Names are the one category that grows with the data. A single join brings each row its name's code and
+    its name's held-out record, so the rows are shuffled once at most.
+    """
+    names = (
+        latest_record(features, "dba", preset.holdout_order)
+        .join(codes_of(encoders, "dba", "code"), "dba", "left")
+        .select("dba", required_code("dba", F.col("code")).alias("name_code"), F.col("row_id").alias("held_out"))
+    )
+    others = [feature for feature in preset.text_features if feature != "dba"]
+    rows = lookup(apply_encoders(features, encoders, others, "row_id"), materialize(names, "names"), "dba", "row_id")
+    return rows.withColumn("dba", F.col("name_code")).select(
+        "row_id",
+        split_name(F.col("row_id") == F.col("held_out")).alias("split"),
+        is_critical().alias("label"),
+        *model_inputs(preset),
+    )
 
 
 def validation_design(design: DataFrame, features: DataFrame, preset: Preset) -> DataFrame:
     """The train rows alone, split again: each name's last one is now held out."""
-    return hold_out(train_rows(design), _nth_latest(features, preset, 2))
+    last_but_one = last_n(features, "dba", preset.holdout_order, 2).where(F.col("recency") == 2)
+    return hold_out(train_rows(design), last_but_one)
 
 
 def balanced_train_rows(design: DataFrame, preset: Preset) -> DataFrame:

@@ -79,16 +79,17 @@ def previous_columns(past: Past) -> dict[str, Column]:
     return {"prev_violation_code": code, "prev_critical": flag}
 
 
+def code_share_columns(past: Past) -> dict[str, Column]:
+    """How much of the restaurant's past has the record's violation code."""
+    same_code, share = prior_value_share(past, "violation_code")
+    return {"total_by_camis": past.count(), "same_code": same_code, CODE_SHARE: share}
+
+
 def with_code_frequency(records: DataFrame) -> DataFrame:
     """Adds how often the record's violation code was cited before, at any restaurant."""
     return prior_value_frequency(records, "violation_code", TIME_ORDER, "prior_uses", CODE_FREQUENCY)
 
 
-def with_code_share(past: Past, alongside: dict[str, Column] | None = None) -> DataFrame:
-    """Adds the share of the restaurant's past that has the record's violation code."""
-    return prior_value_share(past, "violation_code", "total_by_camis", "same_code", CODE_SHARE, alongside)
-
-
 def with_track_record(records: DataFrame, preset: Preset) -> DataFrame:
     """Adds the restaurant's violation and critical history."""
     past = restaurant_past(records)
@@ -113,11 +114,11 @@ def derive_history(records: DataFrame, preset: Preset) -> Features:
         needed = [column for column in tracked.columns if column in (*wanted, "violation_code")]
         survivors, bounds = without_extreme_codes(tracked.select(*needed))
         past = restaurant_past(survivors)
-        columns = previous_columns(past)
+        track_record = {}
     else:
         past, bounds = restaurant_past(records), {}
-        columns = {**violation_columns(past, preset), **critical_columns(past), **previous_columns(past)}
-    rows = with_code_share(past, columns).select(*wanted)
+        track_record = {**violation_columns(past, preset), **critical_columns(past)}
+    rows = past.attach({**track_record, **previous_columns(past), **code_share_columns(past)}).select(*wanted)
     if preset.fills_last:
         # Only the score can be null among the numbers, and such rows fail the trim.
         rows = final_fill(rows, text_columns(rows))

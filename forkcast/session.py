@@ -40,6 +40,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+            # Streams keep a row of state per restaurant or request, which need not fit in memory this way.
+            "spark.sql.streaming.stateStore.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+            ),
             **(conf or {}),
         }
     )

@@ -76,9 +76,9 @@ class Table:
         snapshot = self._scan(StructType.fromJson(version["schema"]), [version["snapshot"]])
         if not version["changes"]:
             return snapshot
-        changes = self._latest_changes(version)
-        untouched = snapshot.join(changes, self._key, "left_anti").select(*snapshot.columns)
-        return untouched.union(changes.where(~F.col(DELETED)).select(*snapshot.columns))
+        untouched = snapshot.join(self._changes(version), self._key, "left_anti")
+        changed = self._latest_changes(version).where(~F.col(DELETED))
+        return untouched.select(*snapshot.columns).union(changed.select(*snapshot.columns))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Publishes ``rows`` as the whole table, and returns them as read back."""
@@ -117,10 +117,13 @@ class Table:
         else:
             self._journal.append({**version, "changes": [self._write(self._latest_changes(version), "changes")]})
 
-    def _latest_changes(self, version: dict) -> DataFrame:
+    def _changes(self, version: dict) -> DataFrame:
         schema = StructType.fromJson(version["schema"]).add(DELETED, "boolean").add("_version", "integer")
+        return self._scan(schema, version["changes"])
+
+    def _latest_changes(self, version: dict) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
-        return self._scan(schema, version["changes"]).withColumn("_age", age).where("_age = 1").drop("_age")
+        return self._changes(version).withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.location.spark.read.schema(schema).parquet(*(f"{self.location.path}/{name}" for name in folders))

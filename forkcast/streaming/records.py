@@ -55,14 +55,11 @@ def maintain_history(table: Table, raw: DataFrame) -> DataStreamWriter:
 def answer_as_asked(table: Table, requests: DataFrame, predictions: DataFrame) -> DataStreamWriter:
     """Adds each request's answer from the stored ``predictions`` to ``table``, keyed by ``request_id``.
 
-    The table itself tells which requests have been answered, however long ago, so the stream needs no state.
+    Copies of a request can arrive any time apart, so the ids that were seen stay in the state store.
     """
 
-    def new_answers(batch: DataFrame) -> DataFrame:
-        asked = distinct_requests(batch)
-        if table.exists():
-            asked = asked.join(table.read(), "request_id", "left_anti")
+    def answers(asked: DataFrame) -> DataFrame:
         text = prediction_text(F.col("prediction")).alias("prediction_text")
         return match_requests(asked, predictions).select("request_id", "dba_input", "num_records", text)
 
-    return merge_into(table, requests, new_answers)
+    return merge_into(table, distinct_requests(requests), answers)

@@ -27,7 +27,8 @@ def events(spark):
 
 def with_history(past):
     amount = F.col("amount")
-    return past.attach({"before": past.count(), "total": past.sum(amount), "last": past.previous(amount)})
+    columns = {"before": past.count(), "total": past.sum(amount), "last": past.previous(amount)}
+    return past.attach({**columns, "same": past.count_equal(amount)})
 
 
 @pytest.mark.parametrize("keys", [["key"], ["key", "kind"], []])
@@ -39,6 +40,7 @@ def test_sliced_history_equals_the_plain_window(events, as_if_large, keys):
             "before": F.count("*").over(earlier),
             "total": F.coalesce(F.sum("amount").over(earlier), F.lit(0)),
             "last": F.lag("amount").over(window),
+            "same": F.count("*").over(earlier.partitionBy(*keys, "amount")),
         }
     )
     assert with_ordered_slices(events, keys, ORDER) is not None
@@ -51,12 +53,16 @@ def test_no_slice_holds_much_of_the_data_even_on_a_crowded_day(events, as_if_lar
 
 
 def test_without_a_large_key_all_history_shares_one_shuffle(events):
-    past = Past(events.where("length(key) <= 3"), "key", ORDER)
-    same_kind = past.narrowed("kind", {"before": past.count()})
-    plan = physical_plan(same_kind.attach({"same_kind": same_kind.count()}))
+    plan = physical_plan(with_history(Past(events.where("length(key) <= 3"), "key", ORDER)))
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_with_a_large_key_the_rows_are_still_shuffled_once(events):
+    plan = physical_plan(with_history(Past(events, "key", ORDER)))
+    assert plan.count("Exchange hashpartitioning(key") == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_rows_are_numbered_without_gathering_them(events, as_if_large):
     numbered = number_rows(events, "id", "place", start=1)
     assert "SinglePartition" not in physical_plan(numbered)

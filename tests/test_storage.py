@@ -65,7 +65,8 @@ def test_change_sets_are_folded_without_rewriting_a_large_snapshot(spark, table,
 
 
 def test_text_survives_a_trip_through_csv(spark, tmp_path):
-    texts = [*ODD_NAMES, "", " ", " padded\t", '""', "\\", "\\N", "null", "NaN", "a\rb", "\n", "#x", "\ufeffx", "a\x00b"]
+    texts = [*ODD_NAMES, "", " ", " padded\t", '""', "\\", "\\N", "null", "NaN"]
+    texts += ["a\rb", "\n", "#x", "\ufeffx", "a\x00b"]
     schema = "id bigint, text string, number double"
     df = spark.createDataFrame([(i, text, 1 / (i + 3)) for i, text in enumerate(texts)], schema)
     write_features_csv(df, str(tmp_path / "csv"))
