@@ -20,7 +20,7 @@ from forkcast.plans.design import build_design
 from forkcast.plans.experiment import Experiment
 from forkcast.presets import DEPLOYED
 from forkcast.scratch import materialize
-from forkcast.sources.published import Journal, Outputs
+from forkcast.sources.published import Outputs
 from forkcast.sources.releases import Release, Releases
 from forkcast.sources.tables import read_inspections, read_responses
 
@@ -67,16 +67,16 @@ def current_release(spark: SparkSession, data_dir: str, outputs: Outputs) -> Rel
     return releases.current()
 
 
-def _exports(outputs: Outputs) -> Journal:
-    """The finished feature exports, each with the folder that it was built from."""
-    return Journal(outputs.location / "feature_exports")
+def _source_state(spark: SparkSession, data_dir: str) -> dict:
+    """Tells one state of the download log from another. The log only grows."""
+    responses, last = read_responses(spark, data_dir).agg(F.count("*"), F.max("response_id")).first()
+    return {"folder": data_dir, "responses": responses, "last_response_id": last}
 
 
 def _export_features(spark: SparkSession, data_dir: str, outputs: Outputs) -> str:
+    source = _source_state(spark, data_dir)
     features = audited_features(ingest(read_responses(spark, data_dir), outputs), DEPLOYED, outputs)
-    stored = Releases(outputs).store_features(features, as_csv=True)
-    _exports(outputs).append({"source": data_dir, "features": stored})
-    return stored
+    return Releases(outputs).export_features(features, source)
 
 
 def feed_to_feature_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,14 +85,6 @@ def feed_to_feature_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     return Releases(outputs).features(_export_features(spark, data_dir, outputs))
 
 
-def _unreleased_export(data_dir: str, outputs: Outputs) -> str | None:
-    """The features that a run over the same source finished before it was stopped."""
-    export, release = _exports(outputs).latest(), Releases(outputs).current()
-    if export is None or export["source"] != data_dir or (release and release.parts["features"] == export["features"]):
-        return None
-    return export["features"]
-
-
 def _with_one_retry(task: Callable[[], Result], delay_seconds: float) -> Result:
     try:
         return task()
@@ -112,10 +104,11 @@ def scheduled_refresh(
     """Runs the whole refresh, from downloaded pages to a published release, and summarises both splits.
 
     It has two tasks, the feature export and the training, and tries each twice. If it is stopped between
-    them, the next run trains from the stored export. The earlier release is served until the new one is whole.
+    them, the next run trains from the stored export, unless more pages have come since. The earlier release
+    is served until the new one is whole.
     """
     outputs = Outputs(spark, out_dir)
-    stored = _unreleased_export(data_dir, outputs)
+    stored = Releases(outputs).unreleased_export(_source_state(spark, data_dir))
     if stored is None:
         stored = _with_one_retry(lambda: _export_features(spark, data_dir, outputs), retry_delay_seconds)
     design, scored = _with_one_retry(lambda: train_release(outputs, stored, learner), retry_delay_seconds)

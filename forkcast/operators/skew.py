@@ -6,7 +6,7 @@ The sample only steers how work is spread; no result depends on it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,11 +21,14 @@ MAX_SLICES = 32_768
 MAX_CUTS = 2 * MAX_SLICES
 
 
-def _slice_sample(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """A repeatable sample of ``cols`` in which ``SAMPLES_PER_SLICE`` rows stand for one slice."""
+def _slice_sample(df: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:
+    """A repeatable sample of the columns, in which ``SAMPLES_PER_SLICE`` rows stand for one slice."""
     spark = df.sparkSession
     slices = min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
-    slice_rows = max(setting(spark, "minSliceRows"), df.count() / slices)
+    # A small key stays whole, but a sequence over the whole table is divided however short it is.
+    least_rows = setting(spark, "minSliceRows") if keys else SAMPLES_PER_SLICE
+    slice_rows = max(least_rows, df.count() / slices)
+    cols = [*keys, *others]
     return df.select(*cols).where(uniform_draw(F.struct(*cols), 0, "slices") < SAMPLES_PER_SLICE / slice_rows)
 
 
@@ -33,7 +36,7 @@ def hot_keys(df: DataFrame, keys: Names, identity: Names) -> DataFrame:
     """The keys that fill several slices, with their ``num_slices``: at most ``MAX_SLICES`` rows."""
     keys = as_list(keys)
     return (
-        _slice_sample(df, [*keys, *as_list(identity)])
+        _slice_sample(df, keys, as_list(identity))
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("num_slices"))
         .where(F.col("num_slices") > 1)
@@ -51,11 +54,14 @@ def with_ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     """
     cols = [*keys, *order]
     key_hash = F.xxhash64(F.lit(0), *keys)
-    sample = _slice_sample(df, cols)
+    sample = _slice_sample(df, keys, order)
+    # A group here is part of the sample, so it has about SAMPLES_PER_SLICE * MAX_SLICES rows at the very most.
     found = (
-        sample.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
-        .select(key_hash.alias("key"), F.to_json(F.struct(*cols)).alias("cut"))
+        sample.groupBy(key_hash.alias("key"))
+        .agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("sampled"))
+        .select("key", F.posexplode("sampled").alias("place", "row"))
+        .where((F.col("place") + 1) % SAMPLES_PER_SLICE == 0)
+        .select("key", F.to_json("row").alias("cut"))
         .limit(MAX_CUTS)
         .collect()
     )

@@ -54,10 +54,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """Runs independent Spark actions side by side, each in the caller's job group and scratch scope."""
-    with ThreadPoolExecutor(at_once) as pool:
+    """Runs independent Spark actions side by side, each in the caller's job group and scratch scope.
+
+    If one fails, those that have not begun are dropped.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_concurrently(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:

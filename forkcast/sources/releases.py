@@ -35,15 +35,27 @@ class Releases:
     def __init__(self, outputs: Outputs):
         self.location = outputs.location / "releases"
         self._journal = Journal(self.location / "_published")
+        self._exports = Journal(self.location / "_exports")
 
-    def store_features(self, features: DataFrame, as_csv: bool = False) -> str:
-        folder = new_folder(self.location, _CSV_FEATURES if as_csv else "features")
-        if as_csv:
-            write_features_csv(features, folder.path)
-        else:
-            features.write.parquet(folder.path)
+    def store_features(self, features: DataFrame) -> str:
+        folder = new_folder(self.location, "features")
+        features.write.parquet(folder.path)
         return folder.name
 
+    def export_features(self, features: DataFrame, source: dict) -> str:
+        """Stores the features as CSV, and makes them the latest export. ``source`` says what they came from."""
+        folder = new_folder(self.location, _CSV_FEATURES)
+        write_features_csv(features, folder.path)
+        self._exports.append({"features": folder.name, "source": source})
+        return folder.name
+
+    def unreleased_export(self, source: dict) -> str | None:
+        """The latest export, if it came from ``source`` and is not yet part of the current release."""
+        export, released = self._exports.latest(), self._journal.latest() or {}
+        if export and export["source"] == source and export["features"] != released.get("features"):
+            return export["features"]
+        return None
+
     def features(self, name: str) -> DataFrame:
         spark, path = self.location.spark, (self.location / name).path
         if name.startswith(_CSV_FEATURES):

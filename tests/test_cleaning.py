@@ -1,6 +1,8 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from forkcast.jobs.cleaning import ordered_export
 from forkcast.jobs.features import build_features_deployed
 from forkcast.operators.cleaning import fill_median, fill_mode, final_fill, normalize_missing
 from forkcast.operators.profiling import field_profile
@@ -60,3 +62,12 @@ def test_the_build_quarantines_raw_records_and_reports_its_bounds(spark, awkward
     assert features.join(quarantined, "row_id").isEmpty()
     assert set(outputs.read_report("trim_bounds")) == set(OUTLIER_COLUMNS)
     assert outputs.table("features").read().count() == features.count()
+
+
+def test_exports_are_sorted_within_and_across_files(spark, awkward_dir, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    positions = ordered_export(spark, awkward_dir, str(tmp_path)).toPandas()
+    for table, position in (("records_by_time", "time_position"), ("records_by_restaurant", "restaurant_position")):
+        files = sorted((tmp_path / table).glob("*/*.parquet"))
+        exported = [row_id for file in files for row_id in pq.read_table(file)["row_id"].to_pylist()]
+        assert len(files) > 1 and exported == positions.sort_values(position).row_id.tolist()

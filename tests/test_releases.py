@@ -2,7 +2,7 @@
 
 import pytest
 
-from forkcast.jobs import refresh, serving, streams
+from forkcast.jobs import refresh, serving, streams, updates
 from forkcast.jobs.sql import expected_sql
 from forkcast.models.scoring import predict
 from forkcast.operators.splits import held_out_rows
@@ -119,3 +119,17 @@ def test_a_refresh_retries_resumes_and_publishes_only_whole_releases(spark, awkw
     assert run(LEARNER).orderBy("split").collect() == [test, train]
     assert len(ingests) == 2
     assert not set(first.values()) & set(releases.current().parts.values())
+
+
+def test_an_export_is_not_resumed_once_its_source_has_changed(spark, tmp_path):
+    releases = Releases(Outputs(spark, str(tmp_path)))
+    stored = releases.export_features(spark.range(1), {"responses": 1})
+    assert releases.unreleased_export({"responses": 1}) == stored
+    assert releases.unreleased_export({"responses": 2}) is None
+
+
+def test_records_with_unseen_values_are_quarantined_with_their_text(spark, awkward_dir, tmp_path):
+    encoded = updates.encode_new_records(spark, awkward_dir, str(tmp_path))
+    held_back = Outputs(spark, str(tmp_path)).table("quarantined_unseen").read()
+    assert_same_rows(held_back.select("row_id"), encoded.where("NOT accepted").select("row_id"))
+    assert not held_back.where("dba = 'AARDVARK'").isEmpty()
