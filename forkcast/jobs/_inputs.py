@@ -9,9 +9,9 @@ from forkcast.operators.trimming import Bounds
 from forkcast.plans.cleaning import clean_records
 from forkcast.plans.design import build_design
 from forkcast.plans.features import build_features
-from forkcast.presets import Preset
+from forkcast.presets import DEPLOYED, Preset
 from forkcast.schemas import RECORD_FIELDS
-from forkcast.scratch import materialize
+from forkcast.scratch import distill, materialize, scratch_scope
 from forkcast.sources.published import Outputs
 from forkcast.sources.tables import read_inspections
 
@@ -42,10 +42,16 @@ def audited_features(raw: DataFrame, preset: Preset, outputs: Outputs) -> DataFr
     return features.rows
 
 
+def publish_features(raw: DataFrame, outputs: Outputs) -> DataFrame:
+    """Replaces the production ``features`` by those of ``raw``, and returns them as read back."""
+    with scratch_scope(raw.sparkSession):
+        return outputs.publish("features", audited_features(raw, DEPLOYED, outputs))
+
+
 def design_of(features: DataFrame, preset: Preset) -> DataFrame:
     """The design matrix, with encoders fitted on all of ``features``."""
     return build_design(features, materialize(fit_encoders(features, preset.text_features), "encoders"), preset)
 
 
 def stored_design(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
-    return materialize(design_of(feature_rows(spark, data_dir, preset), preset), "design")
+    return distill(spark, "design", lambda: design_of(feature_rows(spark, data_dir, preset), preset))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.jobs._inputs import audited_features, cleaned_records, feature_rows, report_bounds
+from forkcast.jobs._inputs import audited_features, cleaned_records, feature_rows, publish_features, report_bounds
 from forkcast.operators.distributions import histogram
 from forkcast.operators.profiles import latest_record
 from forkcast.operators.quantiles import quantile_sketches
@@ -24,8 +24,7 @@ _TRACK_RECORD_FIELDS = ("camis", "action", "violation_code", "critical_flag", "s
 
 def build_features_deployed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Builds and publishes the production feature table: clean, derive restaurant history, trim outliers."""
-    outputs = Outputs(spark, out_dir)
-    return outputs.publish("features", audited_features(read_inspections(spark, data_dir), DEPLOYED, outputs))
+    return publish_features(read_inspections(spark, data_dir), Outputs(spark, out_dir))
 
 
 def build_features_exploratory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

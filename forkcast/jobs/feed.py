@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.plans import feed
-from forkcast.scratch import materialize
+from forkcast.scratch import materialize, scratch_scope
 from forkcast.sources.download import PagedFeed, read_paged_json
 from forkcast.sources.published import Outputs
 from forkcast.sources.tables import read_responses
@@ -11,12 +11,13 @@ from forkcast.sources.tables import read_responses
 
 def ingest(responses: DataFrame, outputs: Outputs) -> DataFrame:
     """Publishes the ``raw_records`` of complete pulls, with the ``pull_audit`` and the ``bad_responses``."""
-    decoded = materialize(feed.decode_responses(responses), "decoded")
-    summaries = feed.summaries_of(decoded)
-    outputs.publish("bad_responses", feed.bad_responses(summaries))
-    taken = materialize(feed.taken_pages(summaries), "taken-pages")
-    audit = outputs.publish("pull_audit", feed.audit_pulls(summaries, taken))
-    return outputs.publish("raw_records", feed.number_records(decoded, feed.usable_pages(taken, audit)))
+    with scratch_scope(responses.sparkSession):
+        decoded = materialize(feed.decode_responses(responses), "decoded")
+        summaries = materialize(feed.summaries_of(decoded), "responses")
+        outputs.publish("bad_responses", feed.bad_responses(summaries))
+        taken = materialize(feed.taken_pages(summaries), "taken-pages")
+        audit = outputs.publish("pull_audit", feed.audit_pulls(summaries, taken))
+        return outputs.publish("raw_records", feed.number_records(decoded, feed.usable_pages(taken, audit)))
 
 
 def download_feed(spark: SparkSession, source: PagedFeed, out_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from forkcast.operators.splits import held_out_rows, split_proportions
 from forkcast.plans.design import build_design
 from forkcast.plans.experiment import Experiment
 from forkcast.presets import DEPLOYED
-from forkcast.scratch import materialize
+from forkcast.scratch import materialize, scratch_scope
 from forkcast.sources.published import Outputs
 from forkcast.sources.releases import Release, Releases
 from forkcast.sources.tables import read_inspections, read_responses
@@ -54,8 +54,10 @@ def train_deployed_model(
 ) -> DataFrame:
     """Publishes a release trained on the ``inspections`` snapshot, and returns its scored test rows."""
     outputs = Outputs(spark, out_dir)
-    features = audited_features(read_inspections(spark, data_dir), DEPLOYED, outputs)
-    return held_out_rows(train_release(outputs, Releases(outputs).store_features(features), learner).scored)
+    with scratch_scope(spark):
+        features = audited_features(read_inspections(spark, data_dir), DEPLOYED, outputs)
+        stored = Releases(outputs).store_features(features)
+    return held_out_rows(train_release(outputs, stored, learner).scored)
 
 
 def current_release(spark: SparkSession, data_dir: str, outputs: Outputs) -> Release:
@@ -75,8 +77,9 @@ def _source_state(spark: SparkSession, data_dir: str) -> dict:
 
 def _export_features(spark: SparkSession, data_dir: str, outputs: Outputs) -> str:
     source = _source_state(spark, data_dir)
-    features = audited_features(ingest(read_responses(spark, data_dir), outputs), DEPLOYED, outputs)
-    return Releases(outputs).export_features(features, source)
+    with scratch_scope(spark):
+        features = audited_features(ingest(read_responses(spark, data_dir), outputs), DEPLOYED, outputs)
+        return Releases(outputs).export_features(features, source)
 
 
 def feed_to_feature_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

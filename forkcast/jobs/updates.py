@@ -6,9 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.jobs._inputs import audited_features, features_of
+from forkcast.jobs._inputs import features_of, publish_features
 from forkcast.jobs.design import fit_encoders
-from forkcast.jobs.features import build_features_deployed
 from forkcast.operators.columns import value_counts
 from forkcast.operators.encoding import ENTRY, apply_encoders, compare_encoders, number_values
 from forkcast.plans.changes import as_ledger, deciding_updates, ledger_changes, next_snapshot, standing_records
@@ -59,8 +58,8 @@ def rebuild_with_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     outputs = Outputs(spark, out_dir)
     if not outputs.table("features").exists():
-        build_features_deployed(spark, data_dir, outputs.location.path)
-    return outputs.publish("features", audited_features(_next_snapshot(spark, data_dir), DEPLOYED, outputs))
+        publish_features(read_inspections(spark, data_dir), outputs)
+    return publish_features(_next_snapshot(spark, data_dir), outputs)
 
 
 def _encoders_and_next_features(spark: SparkSession, data_dir: str, outputs: Outputs) -> list[DataFrame]:

@@ -2,7 +2,7 @@
 
 Each level of a tree is one pass over the data, so 300 trees of depth 15, grown one after another, take
 4,500 passes. MLlib grows all trees of a forest in the same passes. Boosting here therefore advances in
-steps: several trees, each on its own sample of rows and features, are fitted to the same residuals, and
+steps: several trees, each on its own sample of the rows, are fitted to the same residuals, and
 the residuals are then brought up to date. One tree per step is classic boosting.
 """
 
@@ -33,8 +33,10 @@ class Boosting:
     learning_rate: float = 0.05
     max_depth: int = 15
     row_share: float = 0.8
-    features_per_split: int | float = 0.8
-    """A number of candidate features, or a share of them."""
+    feature_share: float = 0.8
+    """The share of the features that a tree may use at all."""
+    features_per_split: int | None = None
+    """How many of those are candidates at each split; by default all."""
     min_split_rows: int = 2
     min_leaf_rows: int = 1
     min_split_gain: float = 0.2
@@ -57,7 +59,7 @@ class Boosting:
         best_loss, trees_at_best, grown = state.validation_loss, 0, 0
         while True:
             size = min(self.trees_per_step, self.trees - grown)
-            step = self._grow_step(examples, state, size, seed=hash((self.seed, grown)))
+            step = self._grow_step(examples, state, size, seed=self.seed * self.trees + grown)
             members += step
             grown += size
             if grown == self.trees:
@@ -78,11 +80,12 @@ class Boosting:
             trees,
             total_weight,
             seed,
+            self.feature_share,
             labelCol="newton_step",
             weightCol="curvature",
             bootstrap=False,
             subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(self.features_per_split),
+            featureSubsetStrategy=str(self.features_per_split or "all"),
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
             minInstancesPerNode=leaf_floor(self.min_split_rows, self.min_leaf_rows),

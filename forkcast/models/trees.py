@@ -1,20 +1,23 @@
 """Decision trees and random forests."""
 
 import math
+import random
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.models.examples import Examples
-from forkcast.models.scoring import Member, Model
+from forkcast.models.scoring import VECTOR, Member, Model
 from forkcast.operators.splits import balanced_weights
 from forkcast.scratch import scratch_path
 from forkcast.session import map_concurrently
 
-MAX_GROVE_TREES = 25
+MAX_GROVE_TREES = 30
 
 
 @dataclass(frozen=True)
@@ -57,24 +60,37 @@ def _undo_small_splits(
     return DecisionTreeClassificationModel.load(pruned)
 
 
-def grow_groves(examples: Examples, trees: int, total_weight: float, seed: int, **settings: object) -> list[Member]:
+def grow_groves(
+    examples: Examples, trees: int, total_weight: float, seed: int, feature_share: float = 1.0, **settings: object
+) -> list[Member]:
     """Grows ``trees`` regression trees of equal weight, as several small MLlib forests.
 
     Each grove is trained and broadcast on its own, which keeps every serialised piece small and lets
-    groves grow side by side when one would leave cores idle. ``settings`` go to ``RandomForestRegressor``.
+    groves grow side by side when one would leave cores idle. Each sees a random ``feature_share`` of the
+    features. ``settings`` go to ``RandomForestRegressor``.
     """
     at_once = examples.fits_at_once
     groves = min(trees, at_once * math.ceil(trees / (at_once * MAX_GROVE_TREES)))
 
     def grow(grove: int) -> Member:
-        size = len(range(grove, trees, groves))
-        # MLlib adds the partition number to the seed, so the seeds of groves must lie far apart.
-        forest = RandomForestRegressor(numTrees=size, seed=hash((seed, grove)) >> 1, **settings)
-        return forest.fit(examples.rows), total_weight * size / trees
+        size, draws = len(range(grove, trees, groves)), random.Random(f"{seed}/{grove}")
+        forest = RandomForestRegressor(numTrees=size, seed=draws.getrandbits(62), **settings)
+        return forest.fit(_with_some_features(examples, feature_share, draws)), total_weight * size / trees
 
     return map_concurrently(examples.rows.sparkSession, grow, range(groves), at_once)
 
 
+def _with_some_features(examples: Examples, share: float, draws: random.Random) -> DataFrame:
+    """Sets the other features to zero. No tree splits on a constant, so it still scores whole vectors."""
+    if share == 1:
+        return examples.rows
+    count = len(examples.features)
+    shown = draws.sample(range(count), math.ceil(share * count))
+    mask = Vectors.dense([float(feature in shown) for feature in range(count)])
+    whole = examples.rows.withColumnRenamed(VECTOR, "_whole")
+    return ElementwiseProduct(scalingVec=mask, inputCol="_whole", outputCol=VECTOR).transform(whole)
+
+
 @dataclass(frozen=True)
 class RandomForest:
     """The mean probability of trees grown on bootstrap samples, with balanced class weights.

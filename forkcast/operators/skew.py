@@ -61,22 +61,22 @@ def with_ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]
         .agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("sampled"))
         .select("key", F.posexplode("sampled").alias("place", "row"))
         .where((F.col("place") + 1) % SAMPLES_PER_SLICE == 0)
-        .select("key", F.to_json("row").alias("cut"))
+        .orderBy("row")
         .limit(MAX_CUTS)
+        .select("key", F.to_json("row").alias("cut"))
         .collect()
     )
     if not found:
         return None
     is_large = key_hash.isin({row.key for row in found})
-    # One JSON literal is far cheaper to send and to plan than a literal for each field of each cut.
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(row.cut for row in found)}]"), ArrayType(sample.schema)))
 
-    # A binary search for the number of cuts at or before the row, unrolled so that it is compiled.
-    passed = F.col("_slice")
+    # A binary search for the number of cuts at or before the row, one bit per step so that it is compiled.
     sliced = df.withColumn("_slice", F.when(is_large, 0))
     for step in (1 << bit for bit in reversed(range(len(found).bit_length()))):
-        is_beyond = F.get(cuts, passed + step - 1) <= F.struct(*cols)
-        sliced = sliced.withColumn("_slice", passed + F.when(is_beyond, step).otherwise(0))
+        # One JSON literal is far cheaper to send and to plan than a literal for each field of each cut.
+        probes = ",".join(row.cut for row in found[step - 1 :: 2 * step])
+        probe = F.get(F.from_json(F.lit(f"[{probes}]"), ArrayType(sample.schema)), F.col("_slice"))
+        sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + F.when(probe <= F.struct(*cols), 1).otherwise(0))
     return sliced, is_large
 
 

@@ -16,7 +16,7 @@ from forkcast.operators.skew import over_all_cores
 from forkcast.operators.splits import TEST, TRAIN, held_out_rows, train_rows
 from forkcast.plans.design import balanced_train_rows
 from forkcast.presets import Preset
-from forkcast.scratch import materialize
+from forkcast.scratch import distill, materialize
 from forkcast.session import map_concurrently
 
 
@@ -30,7 +30,7 @@ class Experiment:
 
     @classmethod
     def of(cls, design: DataFrame, preset: Preset) -> Experiment:
-        train = materialize(balanced_train_rows(design, preset), "balanced")
+        train = distill(design.sparkSession, "balanced", lambda: balanced_train_rows(design, preset))
         return cls(train, held_out_rows(design), Examples.of(train, preset.features))
 
     def score(self, model: Model) -> DataFrame:

@@ -7,7 +7,7 @@ loss of any executor, and lets each later pass read only the columns it needs.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -64,7 +64,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Removes the intermediate tables made inside the block when it ends, as a long-lived stream needs."""
+    """Removes the intermediate tables made inside the block when it ends. Results must be stored elsewhere."""
     folder = scratch_folder(spark, "scope")
     token = _scoped_folder.set(folder)
     try:
@@ -72,3 +72,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folder.reset(token)
         folder.remove()
+
+
+def distill(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materializes what ``compute`` returns, and removes the intermediate tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return write_and_scan(compute(), path)

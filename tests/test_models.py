@@ -64,7 +64,7 @@ def test_a_node_with_too_few_rows_is_not_split(spark, examples, min_split_rows,
 
 
 def test_one_boosted_tree_takes_a_shrunken_newton_step(spark, examples):
-    stump = replace(catalog.DEEP_BOOSTING, trees=1, max_depth=1, row_share=1.0, features_per_split=4)
+    stump = replace(catalog.DEEP_BOOSTING, trees=1, max_depth=1, row_share=1.0, feature_share=1.0)
     model = stump.fit(examples)
     start = 1 / (1 + np.exp(-model.base_log_odds))
     for probability, share in predict(model, problem(spark, 0)).groupBy("probability").agg(F.avg("label")).collect():
@@ -79,6 +79,11 @@ def test_boosting_grows_all_its_trees_unless_validation_stops_it(spark):
     assert tree_count(replace(learner, patience=None).fit(pure_noise)) == 9
 
 
+def test_a_tree_uses_only_its_share_of_the_features(examples):
+    model = replace(catalog.DEEP_BOOSTING, trees=4, max_depth=6, feature_share=0.5).fit(examples)
+    assert all(1 <= grove.featureImportances.numNonzeros() <= 2 for grove, _ in model.members)
+
+
 def test_importances_add_up_to_one_and_find_the_signal(examples):
     importances = split_importances(LEARNERS["deep_boosting"].fit(examples))
     assert sum(importances.values()) == pytest.approx(1)
