@@ -32,18 +32,23 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forkcast", description="Restaurant inspection analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", metavar="job", required=True)
-    download = commands.add_parser("download_feed", help=inspect.getdoc(download_feed))
+    commands = parser.add_subparsers(metavar="job", required=True)
+
+    def add_command(job: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+        described = inspect.getdoc(job)
+        summary = described.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=summary, description=described)
+        command.set_defaults(job=job)
+        return command
+
+    download = add_command(download_feed)
     download.add_argument("url", help="address of a page, with the placeholders {offset} and {limit}")
-    download.add_argument("--out", required=True, help="folder for the responses and the raw records")
+    download.add_argument("--out", required=True, help="new folder for the responses and the raw records")
     download.add_argument("--page-size", type=int, default=PagedFeed.page_size)
     download.add_argument("--connections", type=int, default=PagedFeed.connections)
-    for name, job in available_jobs().items():
-        described = inspect.getdoc(job)
-        command = commands.add_parser(name, help=described.splitlines()[0].replace("%", "%%"), description=described)
+    for command in map(add_command, available_jobs().values()):
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--out", help="folder to publish in; without it the first rows are shown")
-        command.set_defaults(job=job)
     return parser
 
 
@@ -52,12 +57,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("forkcast").setLevel(logging.INFO)
     spark = build_session()
-    if args.command == "download_feed":
+    if args.job is download_feed:
         download_feed(spark, PagedFeed(UrlFetcher(args.url), args.page_size, args.connections), args.out)
         return
     options = {"out_dir": args.out} if "out_dir" in inspect.signature(args.job).parameters else {}
     result = args.job(spark, args.data_dir, **options)
     if args.out:
-        Outputs(spark, args.out).publish(f"results/{args.command}", result)
+        Outputs(spark, args.out).publish(f"results/{args.job.__name__}", result)
     else:
         result.show()

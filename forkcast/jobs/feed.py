@@ -6,7 +6,7 @@ from forkcast.plans import feed
 from forkcast.scratch import materialize, scratch_scope
 from forkcast.sources.download import PagedFeed, read_paged_json
 from forkcast.sources.published import Outputs
-from forkcast.sources.tables import read_responses
+from forkcast.sources.tables import read_responses, write_table
 
 
 def ingest(responses: DataFrame, outputs: Outputs) -> DataFrame:
@@ -21,9 +21,14 @@ def ingest(responses: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def download_feed(spark: SparkSession, source: PagedFeed, out_dir: str | None = None) -> DataFrame:
-    """Downloads the whole feed and ingests it. If a page keeps failing, nothing is published."""
+    """Downloads the whole feed into a new folder, which a refresh can then read, and returns its records.
+
+    If a page keeps failing, nothing is written.
+    """
     outputs = Outputs(spark, out_dir)
-    return ingest(outputs.publish("feed_pages", read_paged_json(spark, source)), outputs)
+    with scratch_scope(spark):
+        write_table(read_paged_json(spark, source), outputs.location.path, "feed_pages")
+    return ingest(read_responses(spark, outputs.location.path), outputs)
 
 
 def ingest_feed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

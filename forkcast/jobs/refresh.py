@@ -64,7 +64,7 @@ def current_release(spark: SparkSession, data_dir: str, outputs: Outputs) -> Rel
     """The release that was last published in ``outputs``. If there is none yet, one is trained first."""
     releases = Releases(outputs)
     if releases.current() is None:
-        log.warning("No release in %s; training one.", outputs.location.path)
+        log.info("No release in %s; training one.", outputs.location.path)
         train_deployed_model(spark, data_dir, outputs.location.path)
     return releases.current()
 

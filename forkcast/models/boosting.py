@@ -2,8 +2,8 @@
 
 Each level of a tree is one pass over the data, so 300 trees of depth 15, grown one after another, take
 4,500 passes. MLlib grows all trees of a forest in the same passes. Boosting here therefore advances in
-steps: several trees, each on its own sample of the rows, are fitted to the same residuals, and
-the residuals are then brought up to date. One tree per step is classic boosting.
+steps: several trees, each on its own sample of the rows, are fitted to the same residuals, which are
+then brought up to date. One tree per step is classic boosting.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ scores are settled by the first pass; no column of doubles needs more than six.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 BINS_PER_DOUBLING = 64
 BINS_PER_ZOOM = 4096
 
-Series = Sequence[str] | Mapping[str, Column]
+Series = Sequence[str] | Mapping[Hashable, Column]
 """Column names, or named expressions. Nulls and NaN are no values."""
+Quantiles = dict[Hashable, list[float | None]]
 
 
 class _Bin(NamedTuple):
@@ -45,7 +46,7 @@ class _Bin(NamedTuple):
         return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
 
 
-def _named(series: Series) -> dict[str, Column]:
+def _named(series: Series) -> dict[Hashable, Column]:
     columns = series if isinstance(series, Mapping) else {name: F.col(name) for name in series}
     return {name: F.nanvl(column.cast("double"), F.lit(None)) for name, column in columns.items()}
 
@@ -90,7 +91,7 @@ def _values_at_ranks(
         bins = _subdivide(values, sorted(unsettled))
 
 
-def exact_quantiles(df: DataFrame, series: Series, probs: Sequence[float]) -> dict[str, list[float | None]]:
+def exact_quantiles(df: DataFrame, series: Series, probs: Sequence[float]) -> Quantiles:
     """Each series' quantiles, interpolated linearly at rank ``p * (n - 1)``; None without values."""
     columns = _named(series)
     if not columns:
@@ -125,14 +126,12 @@ def quantile_sketches(df: DataFrame, series: Series, probs: Sequence[float], ran
     return df.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def approx_quantiles(
-    df: DataFrame, series: Series, probs: Sequence[float], rank_error: float
-) -> dict[str, list[float | None]]:
+def approx_quantiles(df: DataFrame, series: Series, probs: Sequence[float], rank_error: float) -> Quantiles:
     """Like ``exact_quantiles`` in one pass; a result may be off by ``rank_error * n`` ranks."""
     rows = quantile_sketches(df, series, probs, rank_error).collect()
     return {row.column_name: row.quantiles or [None] * len(probs) for row in rows}
 
 
-def medians(df: DataFrame, series: Series) -> dict[str, float | None]:
+def medians(df: DataFrame, series: Series) -> dict[Hashable, float | None]:
     """Each series' exact median; with an even count, the mean of the middle two."""
     return {name: median for name, (median,) in exact_quantiles(df, series, [0.5]).items()}

@@ -55,7 +55,7 @@ def new_folder(parent: Location, prefix: str) -> Location:
 
 
 class Table:
-    """A snapshot, and the change sets merged into it since. Merging needs a ``key`` without nulls."""
+    """A snapshot, and the change sets merged into it since. Only merging needs the ``key``, which has no nulls."""
 
     def __init__(self, location: Location, key: Sequence[str] = ()):
         self.location = location
@@ -76,7 +76,7 @@ class Table:
         snapshot = self._scan(StructType.fromJson(version["schema"]), [version["snapshot"]])
         if not version["changes"]:
             return snapshot
-        untouched = snapshot.join(self._changes(version), self._key, "left_anti")
+        untouched = snapshot.join(self._changes(version), version["key"], "left_anti")
         changed = self._latest_changes(version).where(~F.col(DELETED))
         return untouched.select(*snapshot.columns).union(changed.select(*snapshot.columns))
 
@@ -92,6 +92,8 @@ class Table:
         Only the changes are written. They are folded together once there are many sets of them, and into
         the snapshot once they are a fair share of its size.
         """
+        if not self._key:
+            raise ValueError(f"Merging into {self.location.path} needs a key.")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         version = self._journal.latest()
@@ -99,7 +101,7 @@ class Table:
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED), batch)
             return
         change_set = self._write(changes.withColumn("_version", F.lit(len(self._journal))), "changes")
-        version = {**version, "changes": [*version["changes"], change_set], "batch": batch}
+        version = {**version, "key": self._key, "changes": [*version["changes"], change_set], "batch": batch}
         self._journal.append(version)
         if len(version["changes"]) >= MAX_CHANGE_SETS:
             self._compact(version)
@@ -122,7 +124,7 @@ class Table:
         return self._scan(schema, version["changes"])
 
     def _latest_changes(self, version: dict) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
+        age = F.rank().over(Window.partitionBy(*version["key"]).orderBy(F.desc("_version")))
         return self._changes(version).withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:

@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.schemas import TABLE_SCHEMAS
+from forkcast.sources.locations import Location
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def write_table(df: DataFrame, data_dir: str, table: str) -> None:
+    """Adds an input table to the folder. It is an error if the folder has that table already."""
+    df.write.parquet(f"{data_dir}/{table}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """The table as a stream that picks up files as they are added to it."""
+    if not (Location(spark, data_dir) / f"{table}.parquet").exists():
+        raise FileNotFoundError(f"{data_dir}/{table}.parquet")
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a path that is a single file, but accepts a glob that matches one.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

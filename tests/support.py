@@ -44,7 +44,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-11, err_msg=field.name)
         else:
             different = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
-            assert not different[:3], f"{field.name}: {different[:3]}"
+            assert different[:3] == [], field.name
 
 
 def true_distances(points: np.ndarray, k: int = 5) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forkcast.scratch import materialize, scratch_scope, shared_root
 from forkcast.sources import published
-from forkcast.sources.published import DELETED, Outputs
+from forkcast.sources.published import DELETED, Outputs, Table
 from forkcast.sources.text_files import read_features_csv, read_json_records, write_features_csv
 from tests.samples import ODD_NAMES
 from tests.support import rows
@@ -49,7 +49,10 @@ def test_a_merge_replaces_all_rows_of_its_keys(spark, table):
     table.merge(things(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
     table.merge(things(spark, (1, "e"), (2, None), (3, None), (4, "f"), (9, None)))
     table.merge(things(spark, (3, "g"), (4, "h"), (4, "i")))
-    assert rows(table.read()) == [(1, "e"), (3, "g"), (4, "h"), (4, "i")]
+    without_key = Table(table.location)
+    assert rows(without_key.read()) == [(1, "e"), (3, "g"), (4, "h"), (4, "i")]
+    with pytest.raises(ValueError, match="needs a key"):
+        without_key.merge(things(spark, (1, "j")))
 
 
 @pytest.mark.parametrize(("size", "folders"), [(5, 1), (50_000, 2)])

@@ -62,3 +62,8 @@ def test_updated_history_equals_a_rebuild_and_the_same_batch_then_changes_nothin
     rebuilt = run_sql(tmp_path / "next", expected_sql("stream_history_features"))
     stored = Outputs(spark, str(tmp_path)).table("history", ["row_id"]).read()
     assert_same_rows(stored.select(*rebuilt.column_names), rebuilt)
+
+
+def test_a_missing_source_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="inspections.parquet"):
+        streams.stream_code_frequency(spark, str(tmp_path))

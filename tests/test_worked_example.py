@@ -9,6 +9,7 @@ from forkcast.plans.features import build_features, derive_history, with_code_fr
 from forkcast.plans.serving import profile_names
 from forkcast.presets import DEPLOYED, EXPLORATORY
 from tests.samples import ten_records
+from tests.support import assert_same_rows
 
 
 def column(df, name):
@@ -75,3 +76,14 @@ def test_profiles(features):
     assert (alpha.score, alpha.inspection_year) == pytest.approx((12.533333, 2005.733333))
     assert (beta.score, beta.inspection_year) == pytest.approx((20.7, 2022.9))
     assert (alpha.boro, beta.boro) == ("East", "Bay")
+
+
+def test_later_records_never_change_an_earlier_records_history(records):
+    earlier = "inspection_year < 2023"
+    then, now = (derive_history(known, DEPLOYED).rows for known in (records.where(earlier), records))
+    assert_same_rows(now.where(earlier), then)
+
+
+def test_the_order_and_partitioning_of_the_input_do_not_matter(spark, features):
+    shuffled = ten_records(spark).repartition(7).sortWithinPartitions("row_id", ascending=False)
+    assert_same_rows(build_features(clean_records(shuffled).records, DEPLOYED).rows, features.rows)
