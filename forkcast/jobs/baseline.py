@@ -7,7 +7,7 @@ from forkcast.jobs._inputs import cleaned_records, feature_rows
 from forkcast.operators.metrics import classification_report, confusion_matrix, threshold_sweep
 from forkcast.operators.splits import TEST, TRAIN
 from forkcast.plans.cleaning import GRADE_BANDS
-from forkcast.plans.design import label_and_split
+from forkcast.plans.design import SPLIT_COLUMNS, label_and_split
 from forkcast.plans.features import is_critical
 from forkcast.presets import DEPLOYED
 from forkcast.schemas import CRITICAL, NOT_CRITICAL
@@ -16,7 +16,7 @@ from forkcast.schemas import CRITICAL, NOT_CRITICAL
 def _scored_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production rows, predicted critical if their score is worse than grade A."""
     worse_than_a = F.col("score") >= GRADE_BANDS["A"][1]
-    rows = label_and_split(feature_rows(spark, data_dir, DEPLOYED), DEPLOYED)
+    rows = label_and_split(feature_rows(spark, data_dir, DEPLOYED.only(*SPLIT_COLUMNS, "score")), DEPLOYED)
     return rows.withColumn("prediction", worse_than_a.cast("int"))
 
 

@@ -11,7 +11,7 @@ from forkcast.operators.neighbours import nearest_neighbours
 from forkcast.operators.oversampling import minority_rows, smote_to_targets
 from forkcast.operators.scaling import standardize
 from forkcast.operators.splits import balanced_weights, class_sizes, holdout_random, split_proportions, train_rows
-from forkcast.plans.design import balanced_train_rows, label_and_split
+from forkcast.plans.design import SPLIT_COLUMNS, balanced_train_rows, label_and_split
 from forkcast.plans.features import build_features, is_critical
 from forkcast.presets import DEPLOYED, EXPLORATORY, PRESETS, Preset
 from forkcast.scratch import materialize
@@ -21,11 +21,12 @@ from forkcast.sources.published import Outputs
 # An approximate neighbour is at most this much farther away than the true one of its rank.
 NEIGHBOUR_SLACK = 1.0
 LEAST_CLASS_TARGET = 100_000
+_SPLIT_FIELDS = EXPLORATORY.only(*SPLIT_COLUMNS).source_fields
 
 
 def fit_encoders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Numbers the distinct values of every production text feature, and publishes them as ``encoders``."""
-    features = feature_rows(spark, data_dir, DEPLOYED)
+    features = feature_rows(spark, data_dir, DEPLOYED.only(*DEPLOYED.text_features))
     return Outputs(spark, out_dir).publish("encoders", encoding.fit_encoders(features, DEPLOYED.text_features))
 
 
@@ -43,21 +44,22 @@ def _splits_by_preset(records: DataFrame) -> dict[str, DataFrame]:
     """Both builds from one cleaning. Their stand-ins for a missing action differ, but neither cites a violation."""
 
     def split(preset: Preset) -> DataFrame:
-        return label_and_split(build_features(records, preset).rows, preset).select("row_id", "split", "label")
+        features = build_features(records, preset.only(*SPLIT_COLUMNS)).rows
+        return label_and_split(features, preset).select("row_id", "split", "label")
 
     return {preset.name: rows for preset, rows in zip(PRESETS, map_concurrently(records.sparkSession, split, PRESETS))}
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports both presets' train and test shares, their class counts, and the weights that balance them."""
-    splits = _splits_by_preset(cleaned_records(spark, data_dir))
+    splits = _splits_by_preset(cleaned_records(spark, data_dir, _SPLIT_FIELDS))
     both = reduce(DataFrame.union, (rows.withColumn("preset", F.lit(name)) for name, rows in splits.items()))
     return split_proportions(both, "preset")
 
 
 def preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts the records by what each build does with them: train, test or trim."""
-    records = cleaned_records(spark, data_dir)
+    records = cleaned_records(spark, data_dir, _SPLIT_FIELDS)
     roles = {f"{name}_role": rows for name, rows in _splits_by_preset(records).items()}
     for role, rows in roles.items():
         records = records.join(rows.select("row_id", F.col("split").alias(role)), "row_id", "left")
@@ -74,13 +76,14 @@ def preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_row_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighs the production train rows so that both labels count equally, as an alternative to oversampling."""
-    train = train_rows(label_and_split(feature_rows(spark, data_dir, DEPLOYED), DEPLOYED))
+    train = train_rows(label_and_split(feature_rows(spark, data_dir, DEPLOYED.only(*SPLIT_COLUMNS)), DEPLOYED))
     return balanced_weights(materialize(train.select("row_id", "label"), "train-labels"))
 
 
 def random_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits the exploratory feature rows 80 to 20 at random, the same way on every run."""
-    return holdout_random(feature_rows(spark, data_dir, EXPLORATORY).select("row_id", is_critical().alias("label")))
+    features = feature_rows(spark, data_dir, EXPLORATORY.only("row_id", "critical_flag"))
+    return holdout_random(features.select("row_id", is_critical().alias("label")))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from forkcast.sources.tables import read_inspections
 # An estimated percentile is off by at most this share of the rows.
 RANK_ERROR = 0.0005
 HISTOGRAM_COLUMNS = ("score", "violation_percentage", "num_inspections", "num_critical")
-_TRACK_RECORD_FIELDS = ("camis", "action", "violation_code", "critical_flag", "score")
+_TRACK_RECORD_FIELDS = EXPLORATORY.only(*HISTOGRAM_COLUMNS).source_fields
 
 
 def build_features_deployed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,8 +49,8 @@ def latest_per_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports the exact percentiles that trim the production features, and how many rows each cuts."""
-    tracked = features.with_track_record(cleaned_records(spark, data_dir, _TRACK_RECORD_FIELDS), DEPLOYED)
-    values = materialize(tracked.select(*OUTLIER_COLUMNS), "trimmed-columns")
+    preset = DEPLOYED.only(*OUTLIER_COLUMNS)
+    values = features.derive_history(cleaned_records(spark, data_dir, preset.source_fields), preset).rows
     return trim_effects(values, quantile_bounds(values, OUTLIER_COLUMNS))
 
 

@@ -20,9 +20,11 @@ from forkcast.scratch import materialize
 from forkcast.sources.published import Outputs
 from forkcast.sources.tables import read_inspections, read_requests, read_updates
 
+_NAMES_ONLY = DEPLOYED.only("dba")
+
 
 def _served_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.served_names(feature_rows(spark, data_dir, DEPLOYED))
+    return serving.served_names(feature_rows(spark, data_dir, _NAMES_ONLY))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +54,21 @@ def partial_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreachable_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the names that no request can find: all their records were 'trimmed', or their 'case' is mixed."""
-    records = cleaned_records(spark, data_dir, DEPLOYED.source_fields)
-    return serving.unreachable(records, build_features(records, DEPLOYED).rows)
+    records = cleaned_records(spark, data_dir, _NAMES_ONLY.source_fields)
+    return serving.unreachable(records, build_features(records, _NAMES_ONLY).rows)
 
 
 def latest_record_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives every name the latest record that is shown beside its prediction."""
-    latest = latest_record(feature_rows(spark, data_dir, DEPLOYED), "dba", TIME_ORDER)
-    return latest.select("dba", "row_id", *serving.DISPLAY_COLUMNS)
+    features = feature_rows(spark, data_dir, DEPLOYED.only("dba", *TIME_ORDER, *serving.DISPLAY_COLUMNS))
+    return latest_record(features, "dba", TIME_ORDER).select("dba", "row_id", *serving.DISPLAY_COLUMNS)
 
 
 def recent_records_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists every name's ten most recent records: the evidence behind the text part of its profile."""
-    recent = last_n(feature_rows(spark, data_dir, DEPLOYED), "dba", TIME_ORDER)
-    return recent.select("dba", "recency", "row_id", "camis", "inspection_date", "score", *serving.PROFILE_TEXT)
+    shown = ["row_id", "camis", "inspection_date", "score", *serving.PROFILE_TEXT]
+    features = feature_rows(spark, data_dir, DEPLOYED.only("dba", *shown))
+    return last_n(features, "dba", TIME_ORDER).select("dba", "recency", *shown)
 
 
 def name_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

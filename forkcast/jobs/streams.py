@@ -20,7 +20,8 @@ from forkcast.streaming.sink import catch_up, merge_into
 def stream_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lands the records of downloaded pages as responses arrive, each page once despite retries."""
     outputs = Outputs(spark, out_dir)
-    table, faults = outputs.table("landed_pages", PAGE), outputs.table("landing_faults", ["response_id"])
+    table = outputs.table("landed_pages", PAGE, precedence=["response_id"])
+    faults = outputs.table("landing_faults", ["response_id"])
     catch_up(records.land_pages(table, faults, stream_table(spark, data_dir, "feed_pages")))
     return records.landed_records(table)
 

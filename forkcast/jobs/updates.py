@@ -10,9 +10,9 @@ from forkcast.jobs._inputs import features_of, publish_features
 from forkcast.jobs.design import fit_encoders
 from forkcast.operators.columns import value_counts
 from forkcast.operators.encoding import ENTRY, apply_encoders, compare_encoders, number_values
-from forkcast.plans.changes import as_ledger, deciding_updates, ledger_changes, next_snapshot, standing_records
+from forkcast.plans.changes import CHANGE_ORDER, as_ledger, deciding_updates, next_snapshot, standing_records
 from forkcast.plans.live_history import HISTORY_COLUMNS, build_history, history_changes, history_records
-from forkcast.presets import DEPLOYED
+from forkcast.presets import DEPLOYED, Preset
 from forkcast.scratch import materialize
 from forkcast.session import run_concurrently
 from forkcast.sources.published import DELETED, Outputs, Table
@@ -21,7 +21,7 @@ from forkcast.sources.tables import read_inspections, read_updates
 
 def open_ledger(spark: SparkSession, data_dir: str, outputs: Outputs) -> Table:
     """The stored ``ledger`` of raw records. The first run starts it from the snapshot."""
-    ledger = outputs.table("ledger", ["row_id"])
+    ledger = outputs.table("ledger", ["row_id"], precedence=CHANGE_ORDER)
     if not ledger.exists():
         ledger.replace(as_ledger(read_inspections(spark, data_dir)))
     return ledger
@@ -30,7 +30,7 @@ def open_ledger(spark: SparkSession, data_dir: str, outputs: Outputs) -> Table:
 def merge_inspection_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merges new, late, corrected and withdrawn records into the stored snapshot, and returns what then stands."""
     ledger = open_ledger(spark, data_dir, Outputs(spark, out_dir))
-    ledger.merge(ledger_changes(ledger.read(), read_updates(spark, data_dir)))
+    ledger.merge(deciding_updates(read_updates(spark, data_dir)))
     return standing_records(ledger.read())
 
 
@@ -62,7 +62,7 @@ def rebuild_with_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish_features(_next_snapshot(spark, data_dir), outputs)
 
 
-def _encoders_and_next_features(spark: SparkSession, data_dir: str, outputs: Outputs) -> list[DataFrame]:
+def _encoders_and_next_rows(spark: SparkSession, data_dir: str, outputs: Outputs, preset: Preset) -> list[DataFrame]:
     """The saved ``encoders``, fitted on the first snapshot if absent, and the features of the next snapshot."""
 
     def saved_encoders() -> DataFrame:
@@ -70,22 +70,23 @@ def _encoders_and_next_features(spark: SparkSession, data_dir: str, outputs: Out
         return table.read() if table.exists() else fit_encoders(spark, data_dir, outputs.location.path)
 
     def next_features() -> DataFrame:
-        return features_of(_next_snapshot(spark, data_dir), DEPLOYED)
+        return features_of(_next_snapshot(spark, data_dir), preset)
 
     return run_concurrently(spark, saved_encoders, next_features)
 
 
 def encoder_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shows which codes would appear, vanish or shift at the next refresh, and so mislead the older model."""
-    old, features = _encoders_and_next_features(spark, data_dir, Outputs(spark, out_dir))
-    drift = compare_encoders(old, number_values(value_counts(features, DEPLOYED.text_features)))
+    text = DEPLOYED.text_features
+    old, features = _encoders_and_next_rows(spark, data_dir, Outputs(spark, out_dir), DEPLOYED.only(*text))
+    drift = compare_encoders(old, number_values(value_counts(features, text)))
     return drift.na.fill({"num_rows": 0}).select(*ENTRY, "old_code", "new_code", "status", "num_rows")
 
 
 def encode_new_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encodes the records that came after training. Those with unseen values go to ``quarantined_unseen``."""
     outputs = Outputs(spark, out_dir)
-    encoders, features = _encoders_and_next_features(spark, data_dir, outputs)
+    encoders, features = _encoders_and_next_rows(spark, data_dir, outputs, DEPLOYED)
     text = DEPLOYED.text_features
     new = materialize(features.join(read_inspections(spark, data_dir), "row_id", "left_anti"), "new-records")
     unseen = reduce(operator.add, (F.col(col).isNull().cast("int") for col in text))

@@ -33,7 +33,7 @@ def _synthesize(
     number = F.col("id")
     draws = spark.range(0, wanted, 1, parallelism(spark)).select(
         F.floor(uniform_draw(number, seed, "base") * size).alias("place"),
-        (F.floor(uniform_draw(number, seed, "neighbour") * k) + 1).cast("int").alias("rank"),
+        F.floor(uniform_draw(number, seed, "neighbour") * k).cast("int").alias("pick"),
         uniform_draw(number, seed, "gap").alias("gap"),
     )
 
@@ -45,10 +45,15 @@ def _synthesize(
         value = base + F.col("gap") * (F.col("neighbour")[col] - base)
         return (value.cast("bigint") if col in whole else value).cast("double").alias(col)
 
-    neighbours = nearest_neighbours(members, cols, k).withColumnRenamed("row_id", "base_row_id")
+    # Rows are matched up by their ids first, so the feature values travel only for the last two joins.
+    places = number_rows(members.select("row_id"), "row_id", "place")
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "neighbour_row_id")))["neighbour_row_id"]
+    nearest = nearest_neighbours(members, cols, k).groupBy("row_id").agg(ranked.alias("nearest"))
     return (
-        draws.join(number_rows(side("base"), "base_row_id", "place"), "place")
-        .join(neighbours, ["base_row_id", "rank"])
+        draws.join(places, "place")
+        .join(nearest, "row_id")
+        .select(F.col("row_id").alias("base_row_id"), F.get("nearest", F.col("pick")).alias("neighbour_row_id"), "gap")
+        .join(side("base"), "base_row_id")
         .join(side("neighbour"), "neighbour_row_id")
         .select("base_row_id", "neighbour_row_id", "gap", *map(between, cols))
     )

@@ -42,14 +42,6 @@ def as_ledger(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumns({**unchanged, "withdrawn": F.lit(False)})
 
 
-def ledger_changes(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """The ledger rows that ``updates`` replace or add: only changes newer than the ones it holds."""
-    stamp = F.struct(*CHANGE_ORDER)
-    held = ledger.where(F.col("update_id").isNotNull()).select("row_id", stamp.alias("held"))
-    offered = deciding_updates(updates).join(held, "row_id", "left")
-    return offered.where(F.col("held").isNull() | (stamp > F.col("held"))).select(*ledger.columns)
-
-
 def next_records(features: DataFrame, added: DataFrame) -> DataFrame:
     """Per name in ``features``, the ``row_id`` and ``label`` of its first added record dated after all it has."""
     served_until = materialize(features.groupBy("dba").agg(F.max("inspection_date").alias("served_until")), "served")

@@ -1,5 +1,6 @@
 """The tables behind the analysts' charts. Each takes the exploratory feature table."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,13 @@ from forkcast.plans.features import CODE_FREQUENCY, is_critical
 from forkcast.schemas import CRITICAL, NOT_CRITICAL
 
 OUTCOME_CODES = {NOT_CRITICAL: 0, CRITICAL: 1}
-_DIMENSIONS = ("boro", "inspection_year", "inspection_month", "prev_critical", "critical_flag")
+DIMENSIONS = ("boro", "inspection_year", "inspection_month", "prev_critical")
+CRITICAL_RATIO = "critical_to_non_critical_ratio"
 
 
-def outcome_counts(features: DataFrame) -> DataFrame:
-    """``num_rows`` by borough, year, month, previous and current outcome: one scan for all bar charts."""
-    return features.groupBy(*_DIMENSIONS).agg(F.count("*").alias("num_rows"))
+def outcome_counts(features: DataFrame, by: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """``num_rows`` by outcome and the given dimensions. With all of them, one scan serves every bar chart."""
+    return features.groupBy(*by, "critical_flag").agg(F.count("*").alias("num_rows"))
 
 
 def _roll_up(counts: DataFrame, *by: str) -> DataFrame:
@@ -82,7 +84,7 @@ def _with_outcome(features: DataFrame) -> DataFrame:
 
 
 def ratio_boxes(features: DataFrame) -> DataFrame:
-    return box_stats(_with_outcome(features), "critical_to_non_critical_ratio", "outcome", list(OUTCOME_CODES.values()))
+    return box_stats(_with_outcome(features), CRITICAL_RATIO, "outcome", list(OUTCOME_CODES.values()))
 
 
 def frequency_violins(features: DataFrame) -> DataFrame:

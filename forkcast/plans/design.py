@@ -9,9 +9,13 @@ from forkcast.operators.oversampling import smote
 from forkcast.operators.profiles import last_n, latest_record
 from forkcast.operators.splits import hold_out, holdout_latest, split_name, train_rows
 from forkcast.plans.features import is_critical
-from forkcast.presets import Preset
+from forkcast.presets import TARGET, Preset
+from forkcast.schemas import RESTAURANT_ORDER
 from forkcast.scratch import materialize
 
+# The feature columns that ``label_and_split`` reads.
+SPLIT_COLUMNS = (*RESTAURANT_ORDER, "dba", TARGET)
+
 
 def label_and_split(features: DataFrame, preset: Preset) -> DataFrame:
     """Adds ``label`` and ``split``. Each name's last record is held out, so a whole chain has one."""

@@ -21,7 +21,7 @@ from forkcast.operators.history import (
 from forkcast.operators.running import Past
 from forkcast.operators.trimming import Bounds, trim_outliers
 from forkcast.presets import Preset
-from forkcast.schemas import CRITICAL, NOT_CRITICAL, TIME_ORDER
+from forkcast.schemas import CRITICAL, NOT_CRITICAL, RESTAURANT_ORDER, TIME_ORDER
 from forkcast.scratch import materialize
 
 OUTLIER_COLUMNS = ("num_inspections", "score", "critical_to_non_critical_ratio", "num_critical")
@@ -102,27 +102,29 @@ def without_extreme_codes(rows: DataFrame) -> Features:
 
 
 def derive_history(records: DataFrame, preset: Preset) -> Features:
-    """All feature columns and ``num_critical``, before outliers are trimmed.
+    """The preset's columns and the ``OUTLIER_COLUMNS``, stored, before outliers are trimmed.
 
     If the preset trims by code frequency, the code share and the previous record see only the survivors,
     so restaurants are passed over twice. Otherwise one pass serves all restaurant features.
     """
-    wanted = [*preset.columns, "num_critical"]
-    records = with_code_frequency(records)
+    wanted = list(dict.fromkeys([*preset.columns, *OUTLIER_COLUMNS]))
+    if preset.trims_code_frequency or CODE_FREQUENCY in wanted:
+        records = with_code_frequency(records)
+    past, bounds = restaurant_past(records), {}
+    pending = violation_columns(past, preset) | critical_columns(past)
     if preset.trims_code_frequency:
-        tracked = with_track_record(records, preset)
-        needed = [column for column in tracked.columns if column in (*wanted, "violation_code")]
-        survivors, bounds = without_extreme_codes(tracked.select(*needed))
-        past = restaurant_past(survivors)
-        track_record = {}
-    else:
-        past, bounds = restaurant_past(records), {}
-        track_record = {**violation_columns(past, preset), **critical_columns(past)}
-    rows = past.attach({**track_record, **previous_columns(past), **code_share_columns(past)}).select(*wanted)
-    if preset.fills_last:
-        # Only the score can be null among the numbers, and such rows fail the trim.
-        rows = final_fill(rows, text_columns(rows))
-    return Features(materialize(rows, "history"), bounds)
+        carried = {*wanted, *RESTAURANT_ORDER, "violation_code", "critical_flag", CODE_FREQUENCY}
+        tracked = past.attach(pending)
+        records, bounds = without_extreme_codes(tracked.select(*(col for col in tracked.columns if col in carried)))
+        past, pending = restaurant_past(records), {}
+    if "prev_violation_code" in wanted or "prev_critical" in wanted:
+        pending |= previous_columns(past)
+    if CODE_SHARE in wanted:
+        pending |= code_share_columns(past)
+
+    rows = materialize(past.attach(pending).select(*wanted), "history") if pending else records.select(*wanted)
+    # Only the score can be null among the numbers, and such rows fail the trim.
+    return Features(final_fill(rows, text_columns(rows)) if preset.fills_last else rows, bounds)
 
 
 def select_features(rows: DataFrame, preset: Preset) -> DataFrame:

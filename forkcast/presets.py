@@ -1,6 +1,8 @@
 """The two feature builds: the one that production serves and the one that analysts explore."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 
 from forkcast.schemas import RECORD_FIELDS, RESTAURANT_ORDER, TIME_ORDER
 
@@ -31,6 +33,10 @@ COLUMN_TYPES = {
 
 TARGET = "critical_flag"
 
+# The raw fields that every build needs for its trim, and the columns that also need the violation code.
+_CORE_FIELDS = ("camis", "inspection_date", "action", "critical_flag", "score")
+_FROM_CODES = ("prev_violation_code", "prev_critical", "violation_code_freq", "violation_code_freq_by_camis")
+
 
 @dataclass(frozen=True)
 class Preset:
@@ -49,16 +55,19 @@ class Preset:
     """Whether missing-value tokens are replaced once more at the end."""
     holdout_order: tuple[str, ...]
     """Each name's last row in this order is held out for testing."""
-    unused_column: str
+    columns: tuple[str, ...]
 
-    @property
-    def columns(self) -> list[str]:
-        return [column for column in COLUMN_TYPES if column != self.unused_column]
+    def only(self, *columns: str) -> Preset:
+        """The same build with the same rows, but without the work that these ``columns`` do not need."""
+        return replace(self, columns=tuple(column for column in self.columns if column in columns))
 
     @property
     def source_fields(self) -> list[str]:
-        """The raw fields that the features are made from."""
-        return [field for field in RECORD_FIELDS if field in (*self.columns, "action", "violation_code")]
+        """The raw fields that the build reads."""
+        needed = {*_CORE_FIELDS, *self.columns}
+        if self.trims_code_frequency or needed.intersection(_FROM_CODES):
+            needed.add("violation_code")
+        return [field for field in RECORD_FIELDS if field in needed]
 
     @property
     def schema(self) -> str:
@@ -91,7 +100,7 @@ DEPLOYED = Preset(
     trims_code_frequency=False,
     fills_last=True,
     holdout_order=TIME_ORDER,
-    unused_column="zipcode",
+    columns=tuple(column for column in COLUMN_TYPES if column != "zipcode"),
 )
 
 EXPLORATORY = Preset(
@@ -102,7 +111,7 @@ EXPLORATORY = Preset(
     trims_code_frequency=True,
     fills_last=False,
     holdout_order=RESTAURANT_ORDER,
-    unused_column="action",
+    columns=tuple(column for column in COLUMN_TYPES if column != "action"),
 )
 
 PRESETS = (DEPLOYED, EXPLORATORY)

@@ -55,11 +55,15 @@ def new_folder(parent: Location, prefix: str) -> Location:
 
 
 class Table:
-    """A snapshot, and the change sets merged into it since. Only merging needs the ``key``, which has no nulls."""
+    """A snapshot, and the change sets merged into it since.
 
-    def __init__(self, location: Location, key: Sequence[str] = ()):
+    Merging needs a ``key`` without nulls. A key's rows with the greatest ``precedence`` columns stand, and
+    among equals those merged last. So changes may be merged in any order, without reading the table.
+    """
+
+    def __init__(self, location: Location, key: Sequence[str] = (), precedence: Sequence[str] = ()):
         self.location = location
-        self._key = list(key)
+        self._rules = {"key": list(key), "precedence": list(precedence)}
         self._journal = Journal(location / "_versions")
 
     def exists(self) -> bool:
@@ -76,8 +80,13 @@ class Table:
         snapshot = self._scan(StructType.fromJson(version["schema"]), [version["snapshot"]])
         if not version["changes"]:
             return snapshot
-        untouched = snapshot.join(self._changes(version), version["key"], "left_anti")
-        changed = self._latest_changes(version).where(~F.col(DELETED))
+        contenders = self._changes(version)
+        untouched = snapshot.join(contenders, version["key"], "left_anti")
+        if version["precedence"]:
+            defending = snapshot.where(F.col(version["precedence"][0]).isNotNull())
+            defending = defending.join(contenders, version["key"], "left_semi")
+            contenders = contenders.unionByName(defending.withColumns({DELETED: F.lit(False), "_version": F.lit(0)}))
+        changed = _standing(contenders, version).where(~F.col(DELETED))
         return untouched.select(*snapshot.columns).union(changed.select(*snapshot.columns))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -92,7 +101,7 @@ class Table:
         Only the changes are written. They are folded together once there are many sets of them, and into
         the snapshot once they are a fair share of its size.
         """
-        if not self._key:
+        if not self._rules["key"]:
             raise ValueError(f"Merging into {self.location.path} needs a key.")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
@@ -101,7 +110,7 @@ class Table:
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED), batch)
             return
         change_set = self._write(changes.withColumn("_version", F.lit(len(self._journal))), "changes")
-        version = {**version, "key": self._key, "changes": [*version["changes"], change_set], "batch": batch}
+        version = {**version, **self._rules, "changes": [*version["changes"], change_set], "batch": batch}
         self._journal.append(version)
         if len(version["changes"]) >= MAX_CHANGE_SETS:
             self._compact(version)
@@ -117,16 +126,13 @@ class Table:
         if 4 * changed_bytes >= (self.location / version["snapshot"]).size():
             self.replace(self.read(), version["batch"])
         else:
-            self._journal.append({**version, "changes": [self._write(self._latest_changes(version), "changes")]})
+            folded = self._write(_standing(self._changes(version), version), "changes")
+            self._journal.append({**version, "changes": [folded]})
 
     def _changes(self, version: dict) -> DataFrame:
         schema = StructType.fromJson(version["schema"]).add(DELETED, "boolean").add("_version", "integer")
         return self._scan(schema, version["changes"])
 
-    def _latest_changes(self, version: dict) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*version["key"]).orderBy(F.desc("_version")))
-        return self._changes(version).withColumn("_age", age).where("_age = 1").drop("_age")
-
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.location.spark.read.schema(schema).parquet(*(f"{self.location.path}/{name}" for name in folders))
 
@@ -136,14 +142,19 @@ class Table:
         return folder.name
 
 
+def _standing(contenders: DataFrame, version: dict) -> DataFrame:
+    strongest_first = Window.partitionBy(*version["key"]).orderBy(*map(F.desc, [*version["precedence"], "_version"]))
+    return contenders.withColumn("_rank", F.rank().over(strongest_first)).where("_rank = 1").drop("_rank")
+
+
 class Outputs:
     """The folder that a job publishes its tables and reports in."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.location = Location(spark, out_dir or scratch_path(spark, "outputs"))
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.location / name, key)
+    def table(self, name: str, key: Sequence[str] = (), precedence: Sequence[str] = ()) -> Table:
+        return Table(self.location / name, key, precedence)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replaces the table ``name``, and returns it as read back."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from forkcast.plans.changes import ledger_changes
+from forkcast.plans.changes import deciding_updates
 from forkcast.plans.feed import PAGE, bad_responses, counted_pages, decode_responses, summaries_of
 from forkcast.plans.live_history import build_history, history_changes, history_records
 from forkcast.plans.serving import distinct_requests, match_requests, prediction_text
@@ -14,20 +14,16 @@ from forkcast.streaming.sink import merge_into
 
 
 def land_pages(table: Table, faults: Table, responses: DataFrame) -> DataStreamWriter:
-    """Keeps the records of each page's last good response in ``table``, which is keyed by page.
+    """Keeps the records of each page's last good response in ``table``, and bad responses in ``faults``.
 
-    Bad responses go to ``faults``, keyed by ``response_id``. An empty page leaves a row without a position,
-    so that an earlier response that arrives after it is recognised as outdated.
+    ``table`` is keyed by page, with ``response_id`` as its precedence. An empty page leaves a row without a
+    position, so that it still outranks an earlier response that arrives after it.
     """
 
     def replaced_pages(decoded: DataFrame) -> DataFrame:
         summaries = summaries_of(decoded)
         faults.merge(bad_responses(summaries))
-        winners = counted_pages(summaries)
-        if table.exists():
-            landed = summaries_of(table.read()).join(winners, PAGE, "left_semi")
-            winners = counted_pages(winners.unionByName(landed))
-        return decoded.join(winners, "response_id", "left_semi")
+        return decoded.join(counted_pages(summaries), "response_id", "left_semi")
 
     return merge_into(table, decode_responses(responses), replaced_pages)
 
@@ -37,8 +33,8 @@ def landed_records(table: Table) -> DataFrame:
 
 
 def maintain_ledger(ledger: Table, updates: DataFrame) -> DataStreamWriter:
-    """Applies changes that come twice and out of order to a stored ledger, which is keyed by ``row_id``."""
-    return merge_into(ledger, updates, lambda batch: ledger_changes(ledger.read(), batch))
+    """Applies changes that come twice and out of order to a ledger, whose precedence is the order of changes."""
+    return merge_into(ledger, updates, deciding_updates)
 
 
 def maintain_history(table: Table, raw: DataFrame) -> DataStreamWriter:

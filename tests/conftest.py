@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from forkcast.jobs import _inputs
+from forkcast.presets import PRESETS
 from forkcast.session import build_session
+from forkcast.sources.tables import read_inspections
 from tests import samples
 
 pytest.register_assert_rewrite("tests.support")
@@ -65,3 +68,19 @@ def as_if_large(settings):
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )
+
+
+@pytest.fixture(scope="session")
+def full_features(spark, data_dir):
+    return {preset: _inputs.feature_rows(spark, data_dir, preset) for preset in PRESETS}
+
+
+@pytest.fixture
+def features_built_once(spark, data_dir, full_features, monkeypatch):
+    """Lets the many jobs that start from a full feature table of the sample data share the two builds."""
+    build, sample = _inputs.features_of, read_inspections(spark, data_dir).inputFiles()
+
+    def shared(raw, preset):
+        return full_features[preset] if preset in full_features and raw.inputFiles() == sample else build(raw, preset)
+
+    monkeypatch.setattr(_inputs, "features_of", shared)

@@ -32,7 +32,7 @@ def check(spark, folder, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, data_dir, name):
+def test_on_sample_tables(spark, data_dir, features_built_once, name):
     check(spark, data_dir, name)
 
 

@@ -13,6 +13,8 @@ from forkcast.sources.published import Outputs
 from tests.samples import SMALL_LEARNERS
 from tests.support import mean_recall, run_sql, true_distances
 
+pytestmark = pytest.mark.usefixtures("features_built_once")
+
 
 def expected(data_dir, name):
     return run_sql(data_dir, expected_sql(name)).to_pandas()

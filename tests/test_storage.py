@@ -67,6 +67,15 @@ def test_change_sets_are_folded_without_rewriting_a_large_snapshot(spark, table,
     assert rows(table.read().where("id < 4")) == [(1, "b"), (2, "c"), (3, "old")]
 
 
+@pytest.mark.parametrize("fold_after", [1, 2, 16])
+def test_a_change_with_less_precedence_never_wins_however_late_it_comes(spark, table, monkeypatch, fold_after):
+    monkeypatch.setattr(published, "MAX_CHANGE_SETS", fold_after)
+    ranked = Table(table.location, ["id"], precedence=["stamp"])
+    for change in ([(1, None), (2, 5)], [(1, 3), (2, 4)], [(1, 2)], [(1, 3)]):
+        ranked.merge(spark.createDataFrame(change, "id int, stamp int"))
+    assert rows(ranked.read()) == [(1, 3), (2, 5)]
+
+
 def test_text_survives_a_trip_through_csv(spark, tmp_path):
     texts = [*ODD_NAMES, "", " ", " padded\t", '""', "\\", "\\N", "null", "NaN"]
     texts += ["a\rb", "\n", "#x", "\ufeffx", "a\x00b"]
