@@ -34,16 +34,24 @@ def is_small(table: DataFrame) -> bool:
     return fits_broadcast(table.sparkSession, table.agg(F.sum(row_bytes(table))).first()[0])
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: Names, identity: Names, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Names,
+    identity: Names,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Joins ``facts`` to a ``table`` that has at most one row per key.
 
     The table is measured, and broadcast if it is small. Otherwise the facts of each very common key are
-    spread over tasks by the columns ``identity``, which must tell them apart. Both inputs are scanned more
-    than once. ``how`` is inner, left, left_semi or left_anti.
+    spread over tasks by the columns ``identity``, which must tell them apart. Finding those keys scans the
+    facts, or ``keys_from`` if that has them more cheaply. ``how`` is inner, left, left_semi or left_anti.
     """
     if is_small(table):
         return facts.join(F.broadcast(table), as_list(on), how)
-    return salted_join(facts, table, on, identity, hot_keys(facts, on, identity), how)
+    hot = hot_keys(facts if keys_from is None else keys_from, on, identity)
+    return salted_join(facts, table, on, identity, hot, how)
 
 
 def salted_join(facts: DataFrame, table: DataFrame, on: Names, identity: Names, hot: DataFrame, how: str) -> DataFrame:

@@ -5,7 +5,10 @@ window inside each slice, and adds what the key's earlier slices hold. The rows
 way, and without a large key the plan is the plain window.
 """
 
+from __future__ import annotations
+
 from collections.abc import Mapping
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,24 +35,39 @@ class Past:
         self._keys = as_list(keys)
         self._order = as_list(order)
         self._summed: dict[str, Column] = {}
-        self._lagged: dict[str, Column] = {}
+        self._latest: dict[str, Column] = {}
         self._matched: dict[str, Column] = {}
+        self._condition: Column | None = None
+
+    def where(self, condition: Column) -> Past:
+        """A view that sees only the past rows that meet ``condition``, for use on rows that meet it too.
+
+        Its expressions are attached together with this one's, so the filter costs no second shuffle.
+        """
+        view = copy(self)
+        view._condition = condition if self._condition is None else self._condition & condition
+        return view
 
     def count(self) -> Column:
         """The number of past rows."""
-        return F.col("_count")
+        return F.col("_count") if self._condition is None else self.sum(F.lit(1))
 
     def count_equal(self, value: Column) -> Column:
         """The number of past rows that have this row's ``value``."""
-        return _register(self._matched, "_equal", value)
+        return self._request(self._matched, "_equal", _boxed(value))
 
     def sum(self, value: Column) -> Column:
         """The sum of ``value`` over the past rows; 0 if there are none."""
-        return _register(self._summed, "_sum", value)
+        return self._request(self._summed, "_sum", value)
 
     def previous(self, value: Column) -> Column:
         """``value`` on the last past row; null if there is none."""
-        return _register(self._lagged, "_previous", value)
+        return self._request(self._latest, "_latest", _boxed(value))["value"]
+
+    def _request(self, requests: dict[str, Column], prefix: str, value: Column) -> Column:
+        name = f"{prefix}_{len(requests)}"
+        requests[name] = value if self._condition is None else F.when(self._condition, value)
+        return F.col(name)
 
     def attach(self, columns: Mapping[str, Column]) -> DataFrame:
         """The input with ``columns`` added."""
@@ -61,7 +79,7 @@ class Past:
             rows = self._add_earlier_slices(self._within(sliced, [*self._keys, "_slice"]), sliced.where(is_large))
             for name in self._matched:
                 rows = self._add_earlier_matches(rows, sliced.where(is_large), name)
-        return rows.withColumns(dict(columns)).drop("_slice", "_count", *self._summed, *self._lagged, *self._matched)
+        return rows.withColumns(dict(columns)).drop("_slice", "_count", *self._summed, *self._latest, *self._matched)
 
     def _within(self, df: DataFrame, partition: list[str]) -> DataFrame:
         def window(*narrowing: Column) -> WindowSpec:
@@ -72,7 +90,7 @@ class Past:
             {
                 "_count": _count_before(window()),
                 **{name: _sum_before(value, window()) for name, value in self._summed.items()},
-                **{name: F.lag(value).over(window()) for name, value in self._lagged.items()},
+                **{name: _latest_before(value, window()) for name, value in self._latest.items()},
             }
         ).withColumns({name: _count_before(window(value)) for name, value in self._matched.items()})
 
@@ -84,23 +102,23 @@ class Past:
 
     def _add_earlier_slices(self, rows: DataFrame, large: DataFrame) -> DataFrame:
         """Corrects the counts, sums and previous values within a slice by the slices before it."""
-        added = ["_count", *self._summed]
+        added, place = ["_count", *self._summed], F.struct(*self._order)
         totals = large.groupBy(self._slice_id().alias("_slice_id")).agg(
             F.count("*").alias("_count"),
             *(F.sum(value).alias(name) for name, value in self._summed.items()),
-            *(F.max_by(value, F.struct(*self._order)).alias(name) for name, value in self._lagged.items()),
+            *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in self._latest.items()),
         )
         before = F.struct(
             *(_sum_before(F.col(name), _slices_in_order()).alias(name) for name in added),
-            *(F.lag(name).over(_slices_in_order()).alias(name) for name in self._lagged),
+            *(_latest_before(F.col(name), _slices_in_order()).alias(name) for name in self._latest),
         )
         # Each cut borders two slices, so the broadcast holds at most 2 * MAX_CUTS rows.
         carried = F.broadcast(totals.select("_slice_id", before.alias("_earlier")))
 
-        earlier, opens_slice = F.col("_earlier"), F.col("_count") == 0
+        earlier = F.col("_earlier")
         corrected = {
             **{name: F.col(name) + F.coalesce(earlier[name], F.lit(0)) for name in added},
-            **{name: F.when(opens_slice, earlier[name]).otherwise(F.col(name)) for name in self._lagged},
+            **{name: F.coalesce(name, earlier[name]) for name in self._latest},
         }
         joined = rows.join(carried, self._slice_id() == F.col("_slice_id"), "left")
         return joined.withColumns(corrected).drop("_slice_id", "_earlier")
@@ -117,10 +135,9 @@ class Past:
         return joined.withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0))).drop("_slice_id", "_earlier")
 
 
-def _register(requests: dict[str, Column], prefix: str, value: Column) -> Column:
-    name = f"{prefix}_{len(requests)}"
-    requests[name] = value
-    return F.col(name)
+def _boxed(value: Column) -> Column:
+    """Tells a row whose value is null from a row that does not count."""
+    return F.struct(value.alias("value"))
 
 
 def _slices_in_order() -> WindowSpec:
@@ -135,6 +152,10 @@ def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
+def _latest_before(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def number_rows(df: DataFrame, order: Names, name: str, keys: Names = (), start: int = 0) -> DataFrame:
     """Numbers the rows in ``order`` without gaps, over the whole table or within ``keys``."""
     past = Past(df, keys, order)

@@ -46,7 +46,7 @@ def quantile_bounds(
 
 def within_bounds(bounds: Mapping[str, Bounds]) -> Column:
     """Whether every bounded column lies within its bounds, ends included."""
-    return reduce(operator.and_, (in_range(F.col(col), *ends) for col, ends in bounds.items()))
+    return reduce(operator.and_, (in_range(F.col(col), *ends) for col, ends in bounds.items()), F.lit(True))
 
 
 def trim_outliers(

@@ -19,9 +19,9 @@ from forkcast.operators.history import (
     prior_value_share,
 )
 from forkcast.operators.running import Past
-from forkcast.operators.trimming import Bounds, trim_outliers
+from forkcast.operators.trimming import Bounds, quantile_bounds, trim_outliers, within_bounds
 from forkcast.presets import Preset
-from forkcast.schemas import CRITICAL, NOT_CRITICAL, RESTAURANT_ORDER, TIME_ORDER
+from forkcast.schemas import CRITICAL, NOT_CRITICAL, TIME_ORDER
 from forkcast.scratch import materialize
 
 OUTLIER_COLUMNS = ("num_inspections", "score", "critical_to_non_critical_ratio", "num_critical")
@@ -104,27 +104,29 @@ def without_extreme_codes(rows: DataFrame) -> Features:
 def derive_history(records: DataFrame, preset: Preset) -> Features:
     """The preset's columns and the ``OUTLIER_COLUMNS``, stored, before outliers are trimmed.
 
-    If the preset trims by code frequency, the code share and the previous record see only the survivors,
-    so restaurants are passed over twice. Otherwise one pass serves all restaurant features.
+    The rows are shuffled once by code and once by restaurant. If the preset trims by code frequency, the
+    records that this drops still count towards the track record, but not as code share or previous record.
     """
     wanted = list(dict.fromkeys([*preset.columns, *OUTLIER_COLUMNS]))
-    if preset.trims_code_frequency or CODE_FREQUENCY in wanted:
-        records = with_code_frequency(records)
-    past, bounds = restaurant_past(records), {}
-    pending = violation_columns(past, preset) | critical_columns(past)
+    bounds = {}
     if preset.trims_code_frequency:
-        carried = {*wanted, *RESTAURANT_ORDER, "violation_code", "critical_flag", CODE_FREQUENCY}
-        tracked = past.attach(pending)
-        records, bounds = without_extreme_codes(tracked.select(*(col for col in tracked.columns if col in carried)))
-        past, pending = restaurant_past(records), {}
+        records = materialize(with_code_frequency(records).drop("prior_uses"), "code-frequency")
+        bounds = quantile_bounds(records, [CODE_FREQUENCY])
+    elif CODE_FREQUENCY in wanted:
+        records = with_code_frequency(records)
+
+    past = restaurant_past(records)
+    surviving_past = past.where(within_bounds(bounds)) if bounds else past
+    columns = violation_columns(past, preset) | critical_columns(past)
     if "prev_violation_code" in wanted or "prev_critical" in wanted:
-        pending |= previous_columns(past)
+        columns |= previous_columns(surviving_past)
     if CODE_SHARE in wanted:
-        pending |= code_share_columns(past)
-
-    rows = materialize(past.attach(pending).select(*wanted), "history") if pending else records.select(*wanted)
-    # Only the score can be null among the numbers, and such rows fail the trim.
-    return Features(final_fill(rows, text_columns(rows)) if preset.fills_last else rows, bounds)
+        columns |= code_share_columns(surviving_past)
+    rows = past.attach(columns).where(within_bounds(bounds)).select(*wanted)
+    if preset.fills_last:
+        # Only the score can be null among the numbers, and such rows fail the trim.
+        rows = final_fill(rows, text_columns(rows))
+    return Features(materialize(rows, "history"), bounds)
 
 
 def select_features(rows: DataFrame, preset: Preset) -> DataFrame:

@@ -47,6 +47,12 @@ def test_sliced_history_equals_the_plain_window(events, as_if_large, keys):
     assert_same_rows(with_history(Past(events, keys, ORDER)), expected)
 
 
+@pytest.mark.parametrize("condition", ["amount <> 3", "id % 500 < 4"])
+def test_a_filtered_view_of_the_past_equals_filtering_first(events, as_if_large, condition):
+    viewed = with_history(Past(events, "key", ORDER).where(F.expr(condition))).where(condition)
+    assert_same_rows(viewed, with_history(Past(events.where(condition), "key", ORDER)))
+
+
 def test_no_slice_holds_much_of_the_data_even_on_a_crowded_day(events, as_if_large):
     sliced, _ = with_ordered_slices(events, ["key"], ORDER)
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 6000 / 8
