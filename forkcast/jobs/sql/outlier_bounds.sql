@@ -9,5 +9,7 @@ WITH cells AS (
     GROUP BY column_name
 )
 SELECT column_name, low, high, count(*) FILTER (value < low) AS rows_below, count(*) FILTER (value > high) AS rows_above
-FROM cells JOIN bounds USING (column_name)
+FROM unnest(['num_inspections', 'score', 'critical_to_non_critical_ratio', 'num_critical']) AS trimmed(column_name)
+LEFT JOIN cells USING (column_name)
+LEFT JOIN bounds USING (column_name)
 GROUP BY column_name, low, high

@@ -5,5 +5,9 @@ SELECT column_name,
     count(value) AS num_distinct,
     first(value ORDER BY num_rows DESC, value) FILTER (value IS NOT NULL) AS mode_value,
     coalesce(max(num_rows) FILTER (value IS NOT NULL), 0) AS mode_rows
-FROM raw_value_counts
+FROM unnest([
+    'camis', 'dba', 'boro', 'zipcode', 'cuisine_description', 'inspection_date', 'action', 'violation_code',
+    'critical_flag', 'score', 'grade'
+]) AS fields(column_name)
+LEFT JOIN raw_value_counts USING (column_name)
 GROUP BY column_name
