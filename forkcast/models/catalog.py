@@ -14,6 +14,7 @@ DEEP_BOOSTING = Boosting()
 GRADIENT_BOOSTING = Boosting(
     trees_per_step=10,
     max_depth=8,
+    feature_share=1.0,
     features_per_split=4,
     min_split_rows=50,
     min_leaf_rows=25,
