@@ -50,9 +50,10 @@ def history_changes(history: DataFrame, arriving: DataFrame, leaving: DataFrame
     leaving = (history.limit(0) if leaving is None else leaving).select(*_RECORD)
     first_changes = leaving.unionByName(arriving).groupBy("camis").agg(F.min(place).alias("first_change"))
     touched = lookup(history, materialize(first_changes, "first-changes"), "camis", "row_id", "inner")
-    touched = materialize(touched, "touched-history")
-    stale = touched.where(place >= F.col("first_change"))
-    seeds = latest_record(touched.where(place < F.col("first_change")), "camis", TIME_ORDER)
+    # Each stale row is a group of its own, while a restaurant's earlier rows shrink to their last one.
+    grouped = touched.withColumn("stale_id", F.when(place >= F.col("first_change"), F.col("row_id")))
+    needed = materialize(latest_record(grouped, ["camis", "stale_id"], TIME_ORDER), "touched-history")
+    stale, seeds = needed.where(F.col("stale_id").isNotNull()), needed.where(F.col("stale_id").isNull())
 
     records = (
         stale.join(leaving, "row_id", "left_anti")

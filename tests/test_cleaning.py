@@ -49,7 +49,7 @@ def test_without_any_score_every_record_fails_the_trim(spark):
 def test_an_empty_snapshot_gives_empty_features_and_a_blank_profile(spark):
     nothing = ten_records(spark).limit(0)
     features = build_features(clean_records(nothing).records, EXPLORATORY).rows
-    assert features.isEmpty() and features.columns == EXPLORATORY.columns
+    assert features.isEmpty() and features.columns == list(EXPLORATORY.columns)
     assert rows(field_profile(nothing, ["dba"])) == [("dba", 0, 0, 0, 0, None, 0)]
 
 
