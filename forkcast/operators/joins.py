@@ -55,12 +55,17 @@ def lookup(
 
 
 def salted_join(facts: DataFrame, table: DataFrame, on: Names, identity: Names, hot: DataFrame, how: str) -> DataFrame:
-    """A shuffle join in which only the table rows of the ``hot_keys`` are copied, once for each salt."""
+    """A shuffle join in which only the table rows of the ``hot_keys`` are copied, once for each salt.
+
+    A null key matches nothing, but its rows are spread like those of any other hot key.
+    """
     on = as_list(on)
     salts = F.coalesce(F.col("num_slices"), F.lit(1))
+    # Inside a struct, null equals null.
+    hot = F.broadcast(hot.select(F.struct(*on).alias("_hot"), "num_slices"))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
-        return df.join(F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("num_slices")
+        return df.join(hot, F.struct(*on) == F.col("_hot"), "left").withColumn("_salt", salt).drop(*hot.columns)
 
     spread = salted(facts, F.pmod(F.xxhash64(*as_list(identity)), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
