@@ -25,17 +25,7 @@ from pyspark.sql import functions as F
 from forkcast.llm.anchors import Ranges, anchor_runs, complement, substrings
 from forkcast.llm.bwt import repeated_starts
 from forkcast.llm.frames import ROW, arrow_function, store, unwrap, whole_text, wrap
-from forkcast.llm.texts import (
-    as_lists,
-    as_numpy,
-    bounds_of,
-    byte_view,
-    changes,
-    from_bytes,
-    list_bounds,
-    members,
-    owners,
-)
+from forkcast.llm.texts import as_lists, as_numpy, byte_view, changes, from_bytes, list_bounds, members, owners
 from forkcast.operators.joins import lookup
 from forkcast.scratch import distill
 from forkcast.session import send_code_with_tasks
