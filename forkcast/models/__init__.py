@@ -1 +1 @@
-"""Classifiers, trained and applied with MLlib."""
+"""Classifiers: training, scoring, saving and loading."""

@@ -1,124 +1,95 @@
-"""Boosted trees with logistic loss and Newton steps (LogitBoost; Friedman, Hastie and Tibshirani, 2000).
-
-Each level of a tree is one pass over the data, so 300 trees of depth 15, grown one after another, take
-4,500 passes. MLlib grows all trees of a forest in the same passes. Boosting here therefore advances in
-steps: several trees, each on its own sample of the rows, are fitted to the same residuals, which are
-then brought up to date. One tree per step is classic boosting.
-"""
-
-from __future__ import annotations
+"""Boosted trees with logistic loss and Newton steps (Friedman et al., 2000; Chen and Guestrin, 2016)."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from forkcast.models.examples import Examples, example_draw
-from forkcast.models.scoring import VECTOR, Member, Model, sigmoid, with_member_sum
-from forkcast.models.trees import grow_groves, leaf_floor
-from forkcast.operators.splits import class_sizes
-from forkcast.scratch import scratch_folder, write_and_scan
-from forkcast.sources.locations import TemporaryFolder
+import numpy as np
+from pyspark.ml.classification import GBTClassifier
 
-MIN_CURVATURE = 1e-6
+from forkcast.models.ensembles import Ensemble, bin_edges, grow_in_tasks, logistic, to_bins
+from forkcast.models.examples import MAX_FIT_ROWS, Examples
+from forkcast.models.growing import SplitRules, Tree
+from forkcast.models.scoring import Model
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The defaults are those of the production model."""
+    """Each round fits one tree to what the trees before it left. The defaults are those of the production model.
 
-    trees: int = 300
-    trees_per_step: int = 30
+    The rounds follow one another, so they run in one task, on at most ``max_rows`` examples that are binned once.
+    Every draw comes from the seed and the round's number.
+    """
+
+    rounds: int = 300
     learning_rate: float = 0.05
-    max_depth: int = 15
+    rules: SplitRules = SplitRules(max_depth=15, min_split_gain=0.2, penalty=1.0)
     row_share: float = 0.8
     feature_share: float = 0.8
     """The share of the features that a tree may use at all."""
-    features_per_split: int | None = None
-    """How many of those are candidates at each split; by default all."""
-    min_split_rows: int = 2
-    min_leaf_rows: int = 1
-    min_split_gain: float = 0.2
-    """In summed loss. MLlib bounds the mean gain, so this is exact at the root and laxer below it."""
-    min_leaf_curvature: float = 5.0
-    """The least sum of p * (1 - p) in a leaf. It stops the small splits that ``min_split_gain`` lets pass."""
-    max_bins: int = 32
     patience: int | None = None
-    """Stop after this many trees without a gain of ``tolerance`` on the rows kept for validation."""
+    """Stop after this many rounds without a gain of ``tolerance`` on the rows kept for validation."""
     validation_share: float = 0.1
     tolerance: float = 1e-4
+    max_bins: int = 64
+    max_rows: int = MAX_FIT_ROWS
     seed: int = 42
 
     def fit(self, examples: Examples) -> Model:
-        sizes = class_sizes(examples.rows)
-        base_log_odds = math.log((sizes[1] + 0.5) / (sizes[0] + 0.5))
-        held_back = example_draw(self.seed, "validation") < (self.validation_share if self.patience else 0.0)
-        state = _State.of(examples.rows.withColumns({"held_back": held_back, "log_odds": F.lit(base_log_odds)}))
-        members: list[Member] = []
-        best_loss, trees_at_best, grown = state.validation_loss, 0, 0
-        while True:
-            size = min(self.trees_per_step, self.trees - grown)
-            step = self._grow_step(examples, state, size, seed=self.seed * self.trees + grown)
-            members += step
-            grown += size
-            if grown == self.trees:
-                break
-            state = state.after(step)
-            if state.validation_loss is None or state.validation_loss < best_loss - self.tolerance:
-                best_loss, trees_at_best = state.validation_loss, grown
-            elif grown - trees_at_best >= self.patience:
-                break
-        state.folder.remove()
-        return Model(examples.features, tuple(members), base_log_odds)
-
-    def _grow_step(self, examples: Examples, state: _State, trees: int, seed: int) -> list[Member]:
-        # One after another, each tree would close ``learning_rate`` of what the ones before it left.
-        total_weight = 1 - (1 - self.learning_rate) ** trees
-        return grow_groves(
-            examples.with_rows(state.rows.where(~F.col("held_back"))),
-            trees,
-            total_weight,
-            seed,
-            self.feature_share,
-            labelCol="newton_step",
-            weightCol="curvature",
-            bootstrap=False,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(self.features_per_split or "all"),
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            minInstancesPerNode=leaf_floor(self.min_split_rows, self.min_leaf_rows),
-            minInfoGain=self.min_split_gain / (self.row_share * state.curvature),
-            minWeightFractionPerNode=min(self.min_leaf_curvature / state.curvature, 0.49),
-        )
+        values, labels = examples.sample(self.max_rows)
+        edges = bin_edges(values, self.max_bins)
+        trees = grow_in_tasks(examples.rows.sparkSession, to_bins(values, edges), labels, self.boost, jobs=1)
+        return Model(examples.features, Ensemble(edges, trees, _base_log_odds(labels)))
+
+    def boost(self, bins: np.ndarray, labels: np.ndarray, _job: int = 0) -> Iterator[Tree]:
+        """The trees in turn, their values already scaled by the learning rate."""
+        share = self.validation_share if self.patience else 0.0
+        held_back = np.random.default_rng(self.seed).permutation(len(labels)) < math.ceil(share * len(labels))
+        log_odds = np.full(len(labels), _base_log_odds(labels))
+        best_loss, best_round = math.inf, 0
+        for number in range(1, self.rounds + 1):
+            draws = np.random.default_rng([self.seed, number])
+            features = np.sort(draws.permutation(len(bins))[: max(1, round(self.feature_share * len(bins)))])
+            drawn = (draws.random(len(labels)) < self.row_share) & ~held_back
+            expected = logistic(log_odds)
+            tree = self.rules.grow(bins, labels - expected, expected * (1 - expected) * drawn, features, draws)
+            tree = tree._replace(value=tree.value * np.float32(self.learning_rate))
+            log_odds += tree.predict(bins)
+            yield tree
+
+            if self.patience:
+                loss = np.logaddexp(0, (1 - 2.0 * labels[held_back]) * log_odds[held_back]).mean()
+                if loss < best_loss - self.tolerance:
+                    best_loss, best_round = loss, number
+                elif number - best_round >= self.patience:
+                    return
+
+
+def _base_log_odds(labels: np.ndarray) -> float:
+    return math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
 
 
 @dataclass(frozen=True)
-class _State:
-    """The examples with their current log-odds, stored so that no step depends on an earlier one's executors."""
-
-    folder: TemporaryFolder
-    rows: DataFrame
-    curvature: float
-    validation_loss: float | None
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> _State:
-        label, log_odds, held_back = F.col("label"), F.col("log_odds"), F.col("held_back")
-        probability = sigmoid(log_odds)
-        curvature = F.greatest(probability * (1 - probability), F.lit(MIN_CURVATURE))
-        residuals = rows.select(label, VECTOR, held_back, log_odds).withColumns(
-            {"curvature": curvature, "newton_step": (label - probability) / curvature}
+class DistributedBoosting:
+    """MLlib's boosted trees, for when every one of very many examples has to be used.
+
+    Each level of each tree is a Spark job. MLlib draws its features per split, and has no least gain in summed loss.
+    """
+
+    rounds: int = 300
+    learning_rate: float = 0.05
+    max_depth: int = 15
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    seed: int = 42
+
+    def fit(self, examples: Examples) -> Model:
+        estimator = GBTClassifier(
+            maxIter=self.rounds,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            seed=self.seed,
         )
-        folder = scratch_folder(rows.sparkSession, "residuals")
-        stored = write_and_scan(residuals, f"{folder.path}/rows")
-        loss = F.log1p(F.exp((1 - 2 * label) * log_odds))
-        totals = stored.agg(F.sum(F.when(~held_back, F.col("curvature"))), F.avg(F.when(held_back, loss)))
-        return cls(folder, stored, *totals.first())
-
-    def after(self, step: list[Member]) -> _State:
-        moved = with_member_sum(step, self.rows, "move")
-        following = self.of(moved.withColumn("log_odds", F.col("log_odds") + F.col("move")))
-        self.folder.remove()
-        return following
+        return Model(examples.features, estimator.fit(examples.rows))

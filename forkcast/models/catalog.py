@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from forkcast.models.boosting import Boosting
+from forkcast.models.growing import SplitRules
 from forkcast.models.linear import Logistic
 from forkcast.models.stacking import Stacking
 from forkcast.models.trees import DecisionTree, RandomForest
@@ -12,14 +13,8 @@ DECISION_TREE = DecisionTree()
 RANDOM_FOREST = RandomForest()
 DEEP_BOOSTING = Boosting()
 GRADIENT_BOOSTING = Boosting(
-    trees_per_step=10,
-    max_depth=8,
+    rules=SplitRules(max_depth=8, min_split_rows=50, min_leaf_rows=25, features_per_split=4, penalty=1.0),
     feature_share=1.0,
-    features_per_split=4,
-    min_split_rows=50,
-    min_leaf_rows=25,
-    min_split_gain=0.0,
-    min_leaf_curvature=0.0,
     patience=10,
 )
 
@@ -35,7 +30,7 @@ STACKING = Stacking(
     bases=(
         replace(LOGISTIC, balanced=False),
         replace(DECISION_TREE, impurity="gini", max_depth=10),
-        replace(RANDOM_FOREST, trees=500, max_depth=15),
-        replace(GRADIENT_BOOSTING, patience=None, trees_per_step=30),
+        replace(RANDOM_FOREST, trees=500, rules=replace(RANDOM_FOREST.rules, max_depth=15)),
+        replace(GRADIENT_BOOSTING, patience=None),
     )
 )

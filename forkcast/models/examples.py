@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
+import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions.numbers import uniform_draw
+from forkcast.models.ensembles import as_matrix
 from forkcast.models.scoring import VECTOR, Model, assemble_features
 from forkcast.scratch import materialize
-from forkcast.session import parallelism
 
 # Tree learners exchange statistics per partition and node, so small partitions cost more than they gain.
 ROWS_PER_PARTITION = 250_000
+# The default bound on the examples that a tree ensemble is fitted to.
+MAX_FIT_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,7 @@ class Examples:
         size = train.count()
         if not size:
             raise ValueError("There are no rows to train on.")
-        partitions = max(2, min(math.ceil(size / ROWS_PER_PARTITION), parallelism(train.sparkSession)))
+        partitions = max(2, math.ceil(size / ROWS_PER_PARTITION))
         identified = train.withColumn("example_id", F.xxhash64(*train.columns))
         arranged = identified.repartition(partitions, "example_id").sortWithinPartitions("example_id")
         rows = assemble_features(arranged, features).select("example_id", "label", VECTOR)
@@ -41,8 +45,17 @@ class Examples:
 
     @property
     def fits_at_once(self) -> int:
-        """How many fits it takes to keep the cluster busy: one, unless the data is small."""
-        return max(1, min(self.rows.sparkSession.sparkContext.defaultParallelism // self.partitions, 16))
+        """How many fits it takes to keep the cluster busy. It only schedules them; no model depends on it."""
+        return max(2, min(2 * self.rows.sparkSession.sparkContext.defaultParallelism // self.partitions, 8))
+
+    def sample(self, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """The feature values and labels of the ``max_rows`` examples with the lowest hashes; of all, if fewer."""
+        rows = self.rows.select("example_id", "label", vector_to_array(F.col(VECTOR)).alias("values"))
+        if (size := rows.count()) > max_rows:
+            draw = example_draw(0, "sample")
+            rows = rows.where(draw < 1.1 * (max_rows + 1000) / size).orderBy(draw).limit(max_rows)
+        table = rows.toArrow().sort_by("example_id")
+        return as_matrix(table["values"], len(self.features)), table["label"].to_numpy()
 
     def with_rows(self, rows: DataFrame) -> Examples:
         return replace(self, rows=rows)

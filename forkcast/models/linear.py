@@ -31,10 +31,10 @@ class Logistic:
             fitted = estimator.setWeightCol("weight").fit(balanced_weights(examples.rows))
         else:
             fitted = estimator.fit(examples.rows)
-        return Model(examples.features, ((fitted, 1.0),))
+        return Model(examples.features, fitted)
 
 
 def coefficients(model: Model) -> dict[str, float]:
     """What one unit of each feature adds to the log-odds of a fitted ``Logistic``, and the intercept."""
-    ((fitted, _),) = model.members
+    fitted = model.fitted
     return {**dict(zip(model.features, fitted.coefficients.toArray().tolist())), "intercept": fitted.intercept}

@@ -12,34 +12,34 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VECTOR = "features"
-_OUTPUT_COLUMNS = ("rawPrediction", "probability", "prediction")
+from forkcast.models.ensembles import Ensemble
 
-Member = tuple[Transformer, float]
-"""An MLlib model, and the weight of its output."""
+VECTOR = "features"
 
 
 @dataclass(frozen=True)
 class Model:
-    """A weighted sum of MLlib models' outputs.
+    """A tree ensemble or an MLlib classifier, with the names of its inputs.
 
-    The sum is the probability of label 1, or, given a ``base_log_odds``, is added to those log-odds. A
-    stacked model has ``bases``; its members then see the bases' probabilities in place of the features.
+    A stacked model has ``bases``; what was ``fitted`` then sees their probabilities in place of the features.
     """
 
     features: tuple[str, ...]
-    members: tuple[Member, ...]
-    base_log_odds: float | None = None
+    fitted: Ensemble | Transformer
     bases: tuple[Model, ...] = ()
 
     def with_probability(self, vectors: DataFrame, name: str) -> DataFrame:
         """Adds the probability of label 1 to rows that have their feature vector."""
         if self.bases:
             vectors = base_probabilities(self.bases, vectors)
-        summed = with_member_sum(self.members, vectors, name)
-        if self.base_log_odds is None:
-            return summed.withColumn(name, F.least(F.col(name), F.lit(1.0)))
-        return summed.withColumn(name, sigmoid(self.base_log_odds + F.col(name)))
+        fitted, values = self.fitted, vector_to_array(F.col(VECTOR))
+        if isinstance(fitted, Ensemble):
+            return vectors.withColumn(name, fitted.probability(values))
+        if isinstance(fitted, LogisticRegressionModel):
+            # Its own transform would send the training summary, and with it the session, to every task.
+            terms = (values[i] * float(coefficient) for i, coefficient in enumerate(fitted.coefficients.toArray()))
+            return vectors.withColumn(name, sigmoid(sum(terms, F.lit(fitted.intercept))))
+        return fitted.transform(vectors).select(*vectors.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
 def sigmoid(log_odds: Column) -> Column:
@@ -51,26 +51,6 @@ def assemble_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=VECTOR).transform(df)
 
 
-def _with_output(member: Transformer, vectors: DataFrame, name: str) -> DataFrame:
-    """Adds a classifier's probability of label 1, or a regressor's value."""
-    if isinstance(member, LogisticRegressionModel):
-        # Its own transform would send the training summary, and with it the session, to every task.
-        values = vector_to_array(F.col(VECTOR))
-        terms = (values[i] * float(coefficient) for i, coefficient in enumerate(member.coefficients.toArray()))
-        return vectors.withColumn(name, sigmoid(sum(terms, F.lit(member.intercept))))
-    output = vector_to_array(F.col("probability"))[1] if member.hasParam("probabilityCol") else F.col("prediction")
-    return member.transform(vectors).withColumn(name, output).drop(*_OUTPUT_COLUMNS)
-
-
-def with_member_sum(members: Sequence[Member], vectors: DataFrame, name: str) -> DataFrame:
-    """Adds the weighted sum of the members' outputs."""
-    kept, total = vectors.columns, F.lit(0.0)
-    for number, (member, weight) in enumerate(members):
-        vectors = _with_output(member, vectors, f"_member_{number}")
-        total += weight * F.col(f"_member_{number}")
-    return vectors.select(*kept, total.alias(name))
-
-
 def base_probabilities(bases: Sequence[Model], vectors: DataFrame) -> DataFrame:
     """Replaces the feature vector by the vector of the ``bases``' probabilities."""
     names = [f"_base_{number}" for number in range(len(bases))]

@@ -1,47 +1,37 @@
-"""Saving and loading models: each member in MLlib's own format, and a JSON file that ties them together."""
+"""Saving and loading models: the fitted part as Parquet or in MLlib's format, and a JSON file that describes it."""
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
-from pyspark.ml.regression import RandomForestRegressionModel
+import numpy as np
+from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel, LogisticRegressionModel
 
-from forkcast.models.scoring import Member, Model
-from forkcast.session import map_concurrently
+from forkcast.models.ensembles import TREE_TABLE, Ensemble, trees_of_table, trees_to_table
+from forkcast.models.scoring import Model
 from forkcast.sources.locations import Location
 
-_MEMBER_KINDS = {
-    kind.__name__: kind
-    for kind in (LogisticRegressionModel, DecisionTreeClassificationModel, RandomForestRegressionModel)
+_MLLIB_KINDS = {
+    kind.__name__: kind for kind in (LogisticRegressionModel, DecisionTreeClassificationModel, GBTClassificationModel)
 }
 
 
 def save_model(model: Model, folder: Location) -> None:
     """Saves into a new folder. The description is written last, so half a model cannot be loaded."""
-
-    def save_member(number: int) -> None:
-        model.members[number][0].save(f"{folder.path}/member-{number}")
-
-    map_concurrently(folder.spark, save_member, range(len(model.members)))
+    fitted, path = model.fitted, (folder / "fitted").path
+    described = {"features": model.features, "kind": type(fitted).__name__, "bases": len(model.bases)}
+    if isinstance(fitted, Ensemble):
+        folder.spark.createDataFrame(trees_to_table(enumerate(fitted.trees))).write.parquet(path)
+        described |= {"edges": [cuts.tolist() for cuts in fitted.edges], "base_log_odds": fitted.base_log_odds}
+    else:
+        fitted.save(path)
     for number, base in enumerate(model.bases):
         save_model(base, folder / f"base-{number}")
-    (folder / "model.json").write_json(
-        {
-            "features": model.features,
-            "members": [{"kind": type(member).__name__, "weight": weight} for member, weight in model.members],
-            "base_log_odds": model.base_log_odds,
-            "bases": len(model.bases),
-        }
-    )
+    (folder / "model.json").write_json(described)
 
 
 def load_model(folder: Location) -> Model:
-    described = (folder / "model.json").read_json()
-
-    def load_member(number: int) -> Member:
-        member = described["members"][number]
-        return _MEMBER_KINDS[member["kind"]].load(f"{folder.path}/member-{number}"), member["weight"]
-
-    return Model(
-        features=tuple(described["features"]),
-        members=tuple(map_concurrently(folder.spark, load_member, range(len(described["members"])))),
-        base_log_odds=described["base_log_odds"],
-        bases=tuple(load_model(folder / f"base-{number}") for number in range(described["bases"])),
-    )
+    described, path = (folder / "model.json").read_json(), (folder / "fitted").path
+    if described["kind"] == Ensemble.__name__:
+        trees = trees_of_table(folder.spark.read.schema(TREE_TABLE).parquet(path).toArrow())
+        fitted = Ensemble(list(map(np.array, described["edges"])), trees, described["base_log_odds"])
+    else:
+        fitted = _MLLIB_KINDS[described["kind"]].load(path)
+    bases = tuple(load_model(folder / f"base-{number}") for number in range(described["bases"]))
+    return Model(tuple(described["features"]), fitted, bases)

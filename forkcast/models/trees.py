@@ -1,23 +1,17 @@
 """Decision trees and random forests."""
 
-import math
-import random
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.models.examples import Examples
-from forkcast.models.scoring import VECTOR, Member, Model
-from forkcast.operators.splits import balanced_weights
+from forkcast.models.ensembles import Ensemble, bin_edges, grow_in_tasks, to_bins
+from forkcast.models.examples import MAX_FIT_ROWS, Examples
+from forkcast.models.growing import SplitRules, Tree
+from forkcast.models.scoring import Model
 from forkcast.scratch import scratch_path
-from forkcast.session import map_concurrently
-
-MAX_GROVE_TREES = 30
 
 
 @dataclass(frozen=True)
@@ -40,7 +34,7 @@ class DecisionTree:
         ).fit(examples.rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}}))
         if self.min_split_rows > 2 * self.min_leaf_rows:
             tree = _undo_small_splits(examples.rows.sparkSession, tree, self.min_split_rows)
-        return Model(examples.features, ((tree, 1.0),))
+        return Model(examples.features, tree)
 
 
 def _undo_small_splits(
@@ -60,75 +54,38 @@ def _undo_small_splits(
     return DecisionTreeClassificationModel.load(pruned)
 
 
-def grow_groves(
-    examples: Examples, trees: int, total_weight: float, seed: int, feature_share: float = 1.0, **settings: object
-) -> list[Member]:
-    """Grows ``trees`` regression trees of equal weight, as several small MLlib forests.
-
-    Each grove is trained and broadcast on its own, which keeps every serialised piece small and lets
-    groves grow side by side when one would leave cores idle. Each sees a random ``feature_share`` of the
-    features. ``settings`` go to ``RandomForestRegressor``.
-    """
-    at_once = examples.fits_at_once
-    groves = min(trees, at_once * math.ceil(trees / (at_once * MAX_GROVE_TREES)))
-
-    def grow(grove: int) -> Member:
-        size, draws = len(range(grove, trees, groves)), random.Random(f"{seed}/{grove}")
-        forest = RandomForestRegressor(numTrees=size, seed=draws.getrandbits(62), **settings)
-        return forest.fit(_with_some_features(examples, feature_share, draws)), total_weight * size / trees
-
-    return map_concurrently(examples.rows.sparkSession, grow, range(groves), at_once)
-
-
-def _with_some_features(examples: Examples, share: float, draws: random.Random) -> DataFrame:
-    """Sets the other features to zero. No tree splits on a constant, so it still scores whole vectors."""
-    if share == 1:
-        return examples.rows
-    count = len(examples.features)
-    shown = draws.sample(range(count), math.ceil(share * count))
-    mask = Vectors.dense([float(feature in shown) for feature in range(count)])
-    whole = examples.rows.withColumnRenamed(VECTOR, "_whole")
-    return ElementwiseProduct(scalingVec=mask, inputCol="_whole", outputCol=VECTOR).transform(whole)
-
-
 @dataclass(frozen=True)
 class RandomForest:
     """The mean probability of trees grown on bootstrap samples, with balanced class weights.
 
-    On a 0/1 label, regression trees split exactly as Gini trees do and their leaves hold the share of
-    label 1. MLlib sends them to each executor once, where it would send classification trees with each task.
+    On a 0/1 label, regression trees split exactly as Gini trees do, and their leaves hold the share of label 1.
+    The trees are spread over the cluster's tasks, which share a sample of at most ``max_rows`` examples. Every
+    draw comes from the seed and the tree's number.
     """
 
     trees: int = 300
-    features_per_split: int = 4
-    max_depth: int = 20
-    min_split_rows: int = 10
-    min_leaf_rows: int = 4
-    max_bins: int = 32
+    rules: SplitRules = SplitRules(max_depth=20, min_split_rows=10, min_leaf_rows=4, features_per_split=4)
+    max_bins: int = 64
+    max_rows: int = MAX_FIT_ROWS
     seed: int = 42
 
     def fit(self, examples: Examples) -> Model:
-        groves = grow_groves(
-            examples.with_rows(balanced_weights(examples.rows)),
-            self.trees,
-            total_weight=1.0,
-            seed=self.seed,
-            weightCol="weight",
-            featureSubsetStrategy=str(self.features_per_split),
-            maxDepth=self.max_depth,
-            minInstancesPerNode=leaf_floor(self.min_split_rows, self.min_leaf_rows),
-            maxBins=self.max_bins,
-            cacheNodeIds=True,
-        )
-        return Model(examples.features, tuple(groves))
-
+        values, labels = examples.sample(self.max_rows)
+        edges = bin_edges(values, self.max_bins)
+        trees = grow_in_tasks(examples.rows.sparkSession, to_bins(values, edges), labels, self.grow, self.trees)
+        return Model(examples.features, Ensemble(edges, trees))
 
-def leaf_floor(min_split_rows: int, min_leaf_rows: int) -> int:
-    """The smallest leaf size that guarantees both minimums."""
-    return max(min_leaf_rows, math.ceil(min_split_rows / 2))
+    def grow(self, bins: np.ndarray, labels: np.ndarray, number: int) -> list[Tree]:
+        """The tree with this number, its values already divided by the number of trees."""
+        draws = np.random.default_rng([self.seed, number])
+        copies = np.bincount(draws.integers(len(labels), size=len(labels)), minlength=len(labels))
+        weight = copies * len(labels) / (2 * np.bincount(labels)[labels])
+        tree = self.rules.grow(bins, weight * labels, weight, np.arange(len(bins)), draws)
+        return [tree._replace(value=tree.value / np.float32(self.trees))]
 
 
 def split_importances(model: Model) -> dict[str, float]:
-    """Each feature's share of the gain of a tree model's splits, averaged over its trees."""
-    gains = sum(weight * member.featureImportances.toArray() for member, weight in model.members)
-    return dict(zip(model.features, (gains / (gains.sum() or 1.0)).tolist()))
+    """Each feature's share of the gain of all of a tree model's splits."""
+    fitted = model.fitted
+    shares = fitted.importances() if isinstance(fitted, Ensemble) else fitted.featureImportances.toArray()
+    return dict(zip(model.features, shares.tolist()))

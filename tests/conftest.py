@@ -32,6 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -50,12 +52,15 @@ def settings(spark):
 
     def apply(options):
         for key, value in options.items():
-            changed.append(key)
+            changed.append((key, spark.conf.get(key, None)))
             spark.conf.set(key, str(value))
 
     yield apply
-    for key in reversed(changed):
-        spark.conf.unset(key)
+    for key, before in reversed(changed):
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 @pytest.fixture

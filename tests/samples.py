@@ -21,9 +21,9 @@ START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 # The standard learners, with ensembles that suit a few hundred rows.
 SMALL_LEARNERS = {
     **catalog.CANDIDATES,
-    "random_forest": replace(catalog.RANDOM_FOREST, trees=12, max_depth=6),
-    "gradient_boosting": replace(catalog.GRADIENT_BOOSTING, trees=20, max_depth=4),
-    "deep_boosting": replace(catalog.DEEP_BOOSTING, trees=12, trees_per_step=6, max_depth=5),
+    "random_forest": replace(catalog.RANDOM_FOREST, trees=12),
+    "gradient_boosting": replace(catalog.GRADIENT_BOOSTING, rounds=20),
+    "deep_boosting": replace(catalog.DEEP_BOOSTING, rounds=12, rules=replace(catalog.DEEP_BOOSTING.rules, max_depth=5)),
 }
 
 

@@ -77,8 +77,9 @@ def test_coefficients_are_the_minimum_that_newtons_method_finds(spark, data_dir,
     assert [found[term] for term in (*EXPLORATORY.features, "intercept")] == pytest.approx(best, rel=1e-3)
 
 
-def test_a_fit_scores_exactly_the_held_out_rows_and_reports_on_both_splits(spark, data_dir, tmp_path, train, held_out):
-    scored = modelling.fit_logistic(spark, data_dir, str(tmp_path))
+@pytest.mark.parametrize("model", ["logistic", "decision_tree", "random_forest", "gradient_boosting", "stacking"])
+def test_a_fit_scores_just_the_held_out_rows_and_reports_both_splits(spark, data_dir, tmp_path, train, held_out, model):
+    scored = getattr(modelling, f"fit_{model}")(spark, data_dir, str(tmp_path))
     assert dict(scored.select("row_id", "label").collect()) == dict(zip(held_out.row_id, held_out.label))
     assert mean_recall(scored) >= 0.65
     outputs = Outputs(spark, str(tmp_path))

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from forkcast.models import catalog
+from forkcast.models.boosting import Boosting, DistributedBoosting
 from forkcast.models.examples import Examples
+from forkcast.models.growing import SplitRules
 from forkcast.models.scoring import predict
 from forkcast.models.stacking import Stacking
 from forkcast.models.storage import load_model, save_model
@@ -18,7 +20,11 @@ from tests.samples import SMALL_LEARNERS
 from tests.support import assert_same_rows, mean_recall
 
 FEATURES = ("signal", "weak", "noise", "constant")
-LEARNERS = {**SMALL_LEARNERS, "stacking": Stacking((catalog.LOGISTIC, SMALL_LEARNERS["random_forest"]), folds=2)}
+LEARNERS = {
+    **SMALL_LEARNERS,
+    "distributed_boosting": DistributedBoosting(rounds=3, max_depth=3),
+    "stacking": Stacking((catalog.LOGISTIC, SMALL_LEARNERS["random_forest"]), folds=2),
+}
 
 
 def problem(spark, seed, size=1500):
@@ -34,10 +40,6 @@ def examples(spark):
     return Examples.of(problem(spark, 0), FEATURES)
 
 
-def tree_count(model):
-    return sum(member.getNumTrees for member, _ in model.members)
-
-
 @pytest.mark.parametrize("name", LEARNERS)
 def test_a_model_generalises_and_scores_the_same_once_reloaded(spark, examples, tmp_path, name):
     model, unseen = LEARNERS[name].fit(examples), problem(spark, 1)
@@ -49,10 +51,55 @@ def test_a_model_generalises_and_scores_the_same_once_reloaded(spark, examples,
     assert_same_rows(predict(load_model(Location(spark, tmp_path)), reordered).select(*scored.columns), scored)
 
 
-def test_a_seed_gives_the_same_model_whatever_the_layout_of_the_rows(spark, examples):
+@pytest.mark.parametrize("name", ["random_forest", "gradient_boosting", "deep_boosting"])
+def test_a_seed_gives_the_same_model_whatever_the_layout_and_the_cores(spark, examples, settings, monkeypatch, name):
+    first = LEARNERS[name].fit(examples)
+    settings({"spark.sql.shuffle.partitions": 7})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     shuffled = Examples.of(problem(spark, 0).repartition(5).sortWithinPartitions(F.desc("noise")), FEATURES)
-    models = [LEARNERS["deep_boosting"].fit(rows) for rows in (examples, shuffled)]
-    assert_same_rows(*(predict(model, problem(spark, 1)) for model in models))
+    assert_same_rows(*(predict(model, problem(spark, 1)) for model in (first, LEARNERS[name].fit(shuffled))))
+
+
+def test_an_ensemble_is_fitted_to_a_bounded_sample_but_scores_every_row(spark, examples):
+    values, _ = examples.sample(100)
+    assert values.shape == (100, 4) and len(examples.sample(1500)[1]) == 1500
+    assert np.array_equal(examples.with_rows(examples.rows.repartition(3)).sample(100)[0], values)
+    model = replace(LEARNERS["random_forest"], max_rows=100).fit(examples)
+    assert all(len(tree.value) < 2 * 100 / 4 for tree in model.fitted.trees)
+    assert predict(model, problem(spark, 0)).where("probability IS NOT NULL").count() == 1500
+
+
+def test_the_combiner_never_sees_a_row_scored_by_a_model_that_trained_on_it(spark):
+    seen = []
+
+    class Watched:
+        def fit(self, examples):
+            seen.append(examples.sample(10_000))
+            return catalog.LOGISTIC.fit(examples)
+
+    coins = problem(spark, 0).withColumn("label", F.pmod(F.hash("row_id"), F.lit(2)))
+    by_heart = Boosting(rounds=1, learning_rate=1.0, rules=SplitRules(max_depth=60), row_share=1.0, feature_share=1.0)
+    model = Stacking((by_heart,), Watched(), folds=3).fit(Examples.of(coins, FEATURES))
+    ((probabilities, labels),) = seen
+    assert mean_recall(predict(model.bases[0], coins)) > 0.98
+    assert len(labels) == 1500 and ((probabilities[:, 0] > 0.5) == labels).mean() < 0.56
+
+
+def test_the_catalog_has_the_standard_settings():
+    deep, shallow, forest = catalog.DEEP_BOOSTING, catalog.GRADIENT_BOOSTING, catalog.RANDOM_FOREST
+    for boosting in (deep, shallow):
+        assert (boosting.rounds, boosting.learning_rate, boosting.row_share, boosting.seed) == (300, 0.05, 0.8, 42)
+    assert (deep.rules, deep.feature_share, deep.patience) == (SplitRules(15, 2, 1, 0.2, None, 1.0), 0.8, None)
+    assert (shallow.rules, shallow.feature_share) == (SplitRules(8, 50, 25, 0.0, 4, 1.0), 1.0)
+    assert (shallow.patience, shallow.validation_share) == (10, 0.1)
+    assert (forest.trees, forest.rules) == (300, SplitRules(20, 10, 4, 0.0, 4))
+    assert catalog.DECISION_TREE == DecisionTree("entropy", 20, 50, 20)
+    assert catalog.STACKING.folds == 5 and catalog.STACKING.bases == (
+        replace(catalog.LOGISTIC, balanced=False),
+        DecisionTree("gini", 10, 50, 20),
+        replace(forest, trees=500, rules=SplitRules(15, 10, 4, 0.0, 4)),
+        replace(shallow, patience=None),
+    )
 
 
 @pytest.mark.parametrize(("min_split_rows", "leaves"), [(1500, 2), (1501, 1)])
@@ -64,24 +111,21 @@ def test_a_node_with_too_few_rows_is_not_split(spark, examples, min_split_rows,
 
 
 def test_one_boosted_tree_takes_a_shrunken_newton_step(spark, examples):
-    stump = replace(catalog.DEEP_BOOSTING, trees=1, max_depth=1, row_share=1.0, feature_share=1.0)
-    model = stump.fit(examples)
-    start = 1 / (1 + np.exp(-model.base_log_odds))
+    model = Boosting(rounds=1, rules=SplitRules(max_depth=1), row_share=1.0, feature_share=1.0).fit(examples)
+    base = model.fitted.base_log_odds
+    start = 1 / (1 + np.exp(-base))
     for probability, share in predict(model, problem(spark, 0)).groupBy("probability").agg(F.avg("label")).collect():
         step = (share - start) / (start * (1 - start))
-        assert np.log(probability / (1 - probability)) == pytest.approx(model.base_log_odds + 0.05 * step)
+        assert np.log(probability / (1 - probability)) == pytest.approx(base + 0.05 * step)
 
 
 def test_boosting_grows_all_its_trees_unless_validation_stops_it(spark):
     pure_noise = Examples.of(problem(spark, 0), ["noise"])
-    learner = replace(catalog.GRADIENT_BOOSTING, trees=9, trees_per_step=2, learning_rate=0.5, max_depth=4, patience=4)
-    assert tree_count(learner.fit(pure_noise)) == 4
-    assert tree_count(replace(learner, patience=None).fit(pure_noise)) == 9
-
-
-def test_a_tree_uses_only_its_share_of_the_features(examples):
-    model = replace(catalog.DEEP_BOOSTING, trees=4, max_depth=6, feature_share=0.5).fit(examples)
-    assert all(1 <= grove.featureImportances.numNonzeros() <= 2 for grove, _ in model.members)
+    # No round can gain this much, so the first is the best and patience runs out four rounds later.
+    learner = replace(catalog.GRADIENT_BOOSTING, rounds=9, patience=4, tolerance=1.0)
+    assert len(learner.fit(pure_noise).fitted.trees) == 5
+    assert len(replace(learner, patience=None).fit(pure_noise).fitted.trees) == 9
+    assert len(catalog.GRADIENT_BOOSTING.fit(pure_noise).fitted.trees) < 60
 
 
 def test_importances_add_up_to_one_and_find_the_signal(examples):
