@@ -44,8 +44,4 @@ def feed_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the JSON keys of the ingested objects, to show where the feed departs from the declared schema."""
-    responses = read_responses(spark, data_dir)
-    summaries = materialize(feed.summarize_responses(responses), "responses")
-    taken = materialize(feed.taken_pages(summaries), "taken-pages")
-    audit = materialize(feed.audit_pulls(summaries, taken), "audit")
-    return feed.key_census(responses, feed.usable_pages(taken, audit))
+    return feed.key_census(read_responses(spark, data_dir))

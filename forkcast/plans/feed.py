@@ -13,7 +13,7 @@ from forkcast.operators.profiles import latest_record
 from forkcast.operators.running import Past
 from forkcast.schemas import RECORD_FIELDS
 from forkcast.scratch import materialize
-from forkcast.sources.pages import HTTP_OK, page_records, page_size
+from forkcast.sources.pages import HTTP_OK, page_keys, page_records, page_size
 
 PAGE = ["pull_id", "page_offset"]
 _RESPONSE = ["response_id", *PAGE, "page_limit", "status_code"]
@@ -101,25 +101,27 @@ def number_records(decoded: DataFrame, pages: DataFrame) -> DataFrame:
     return records.select(row_id.alias("row_id"), *PAGE, "position", *RECORD_FIELDS)
 
 
-def key_census(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """For each JSON key in the objects of ``pages``: how often it occurs, is null and is unquoted."""
-    objects = F.explode(F.from_json(_delivered_body(), "array<map<string, variant>>"))
-    kind = F.coalesce(F.schema_of_variant(F.element_at("object", F.col("json_key"))), F.lit("VOID"))
-    counts = {
-        "num_objects": F.count("*"),
-        "num_nulls": F.count_if(F.col("kind") == "VOID"),
-        "num_unquoted": F.count_if(~F.col("kind").isin("VOID", "STRING")),
-    }
-    per_response = (
-        responses.select("response_id", objects.alias("object"))
-        .withColumn("json_key", F.explode(F.array_distinct(F.map_keys("object"))))
-        .withColumn("kind", kind)
-        .groupBy("response_id", "json_key")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
+def key_census(responses: DataFrame) -> DataFrame:
+    """For each JSON key in the objects of the usable pages: how often it occurs, is null and is unquoted.
+
+    One parse both judges a page and counts its keys, so no page can be usable and yet uncounted.
+    """
+    pages = responses.select(*_RESPONSE, page_keys(_delivered_body()).alias("page"))
+    parsed = materialize(pages.select(*_RESPONSE, "page.*"), "page-keys")
+    taken = materialize(taken_pages(parsed.drop("keys")), "taken-pages")
+    usable = usable_pages(taken, materialize(audit_pulls(parsed, taken), "audit"))
+
+    def objects(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("objects")).otherwise(0))
+
     return (
-        per_response.join(pages, "response_id", "left_semi")
+        parsed.join(usable.select("response_id"), "response_id", "left_semi")
+        .select(F.inline("keys"))
         .groupBy("json_key")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(
+            F.sum("objects").alias("num_objects"),
+            objects(F.col("is_null")).alias("num_nulls"),
+            objects(~F.col("is_null") & ~F.col("is_text")).alias("num_unquoted"),
+        )
         .withColumn("declared", F.col("json_key").isin(*RECORD_FIELDS))
     )

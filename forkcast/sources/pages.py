@@ -5,7 +5,8 @@ a lone object or text after the closing bracket. So bodies pass through a strict
 """
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,10 +22,13 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def page_objects(body: str | None) -> list[dict] | None:
-    """The objects of a body that is exactly one JSON array of objects, else None. Numbers stay as written."""
+def page_objects(body: str | None, number: Callable[[str], object] = str) -> list[dict] | None:
+    """The objects of a body that is exactly one JSON array of objects, else None.
+
+    ``number`` gets each number as it was written.
+    """
     try:
-        page = json.loads(body or "", parse_int=str, parse_float=str, parse_constant=_reject_constant)
+        page = json.loads(body or "", parse_int=number, parse_float=number, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return None
     return page if isinstance(page, list) and all(isinstance(item, dict) for item in page) else None
@@ -64,3 +68,23 @@ def page_size(body: Column) -> Column:
         return pa.array([None if page is None else len(page) for page in pages], pa.int32())
 
     return F.arrow_udf(count, "int")(body)
+
+
+def page_keys(body: Column) -> Column:
+    """The page's ``num_records``, and its ``keys``: how many objects have each, by whether null or text.
+
+    Null for a malformed body.
+    """
+    send_code_with_tasks()
+    entry = pa.struct({"json_key": pa.string(), "is_null": pa.bool_(), "is_text": pa.bool_(), "objects": pa.int64()})
+    summary = pa.struct({"num_records": pa.int32(), "keys": pa.list_(entry)})
+
+    def summarize(page: list[dict]) -> tuple:
+        seen = Counter((key, value is None, isinstance(value, str)) for item in page for key, value in item.items())
+        return len(page), [(_as_text(key), *kind, count) for (key, *kind), count in seen.items()]
+
+    def count(bodies: pa.Array) -> pa.Array:
+        pages = (page_objects(text.as_py(), number=len) for text in bodies)
+        return pa.array([None if page is None else summarize(page) for page in pages], summary)
+
+    return F.arrow_udf(count, from_arrow_type(summary))(body)

@@ -74,8 +74,14 @@ def test_only_complete_pulls_give_records(spark, tmp_path):
 
 def test_the_census_tells_nulls_and_unquoted_values_from_text(spark):
     body = r'[{"score": 1, "a": {}}, {"score": "1", "a": "null"}, {"score": null, "Score": "x", "Score": "y"}]'
-    log = responses(spark, (1, 0, 200, body))
-    assert rows(key_census(log, log)) == [("Score", 1, 0, 0, False), ("a", 2, 0, 1, False), ("score", 3, 1, 1, True)]
+    log = responses(spark, (1, 0, 200, body), (1, 2, 200, "[]"))
+    assert rows(key_census(log)) == [("Score", 1, 0, 0, False), ("a", 2, 0, 1, False), ("score", 3, 1, 1, True)]
+
+
+def test_the_census_counts_every_page_that_is_ingested(spark):
+    repeated_key, long_number = '[{"camis":"1"},{"camis":"2","x":{"a":1,"a":2}}]', f'[{{"x":{"9" * 5000}}}]'
+    log = responses(spark, (1, 0, 200, repeated_key), (1, 2, 200, long_number), (1, 4, 200, "[]"), (1, 4, 200, "["))
+    assert rows(key_census(log)) == [("camis", 2, 0, 0, True), ("x", 2, 0, 2, False)]
 
 
 def feed_of_files(folder, pages):
