@@ -75,12 +75,18 @@ def _by_box(indexes: np.ndarray, boxes: np.ndarray) -> Iterator[tuple[int, np.nd
 
 
 def search(
-    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, limits: np.ndarray, k: int
+    points: np.ndarray,
+    ids: np.ndarray,
+    queries: np.ndarray,
+    query_ids: np.ndarray,
+    limits: np.ndarray,
+    k: int,
+    slack: float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids and squared distances of each query's ``k`` nearest other points within its squared limit.
 
     Both sets carry the tie-breaker. Of equally distant points the smaller id wins, and places that stay
-    empty have an infinite distance.
+    empty have an infinite distance. Boxes that could improve on a distance by no more than ``slack`` are skipped.
     """
     tree = KdTree(points, LEAF_POINTS)
     residents = dict(_by_box(np.arange(len(points)), tree.box_of(points)))
@@ -107,7 +113,7 @@ def search(
     for batch in np.array_split(np.argsort(home, kind="stable"), len(queries) // QUERIES_AT_ONCE + 1):
         for box, asking in _by_box(batch, home[batch]):
             visit(residents[box], asking)
-        query, boxes = tree.reach(queries[batch], limits[batch])
+        query, boxes = tree.reach(queries[batch], limits[batch] / (1 + slack) ** 2)
         away = boxes != home[batch[query]]
         for box, asking in _by_box(batch[query[away]], boxes[away]):
             visit(residents[box], asking)

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.numbers import uniform_draw
@@ -25,7 +25,7 @@ CELL_ROWS = 250_000
 SAMPLES_PER_CELL = 24
 
 _HOME_SCHEMA = (
-    "id bigint, vector array<double>, cell bigint, "
+    "id bigint, vector array<double>, "
     "neighbours array<bigint>, squares array<double>, limit double, nearby_cells array<bigint>"
 )
 
@@ -50,18 +50,23 @@ def _plan_cells(points: DataFrame, num_points: int) -> KdTree:
     return KdTree(_unpack(sample)[0] if sample.num_rows else np.empty((0, 1)), SAMPLES_PER_CELL)
 
 
-def _search_own_cell(points: DataFrame, cells: KdTree, k: int, slack: float) -> DataFrame:
+def _locate(points: DataFrame, cells: KdTree) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("cell", pa.array(cells.box_of(_unpack(batch)[0])))
 
+    return points.mapInArrow(locate, "id bigint, vector array<double>, asks boolean, cell bigint")
+
+
+def _search_own_cell(located: DataFrame, cells: KdTree, k: int, slack: float) -> DataFrame:
     def search_cell(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
-        vectors, ids = _unpack(rows)
-        neighbours, squares = search(vectors, ids, vectors, ids, np.full(len(ids), np.inf), k)
+        residents, own_cell = rows.sort_by("id"), rows["cell"][0].as_py()
+        rows = residents.filter(residents["asks"]).drop_columns(["asks", "cell"])
+        vectors, ids = (side[residents["asks"].to_numpy()] for side in _unpack(residents))
+        neighbours, squares = search(*_unpack(residents), vectors, ids, np.full(len(ids), np.inf), k, slack)
         limits = squares[:, -1]
         row, cell = cells.reach(vectors, limits / (1 + slack) ** 2)
-        elsewhere = np.flatnonzero(cell != rows["cell"][0].as_py())
+        elsewhere = np.flatnonzero(cell != own_cell)
         elsewhere = elsewhere[np.argsort(row[elsewhere])]
         added = {
             "neighbours": _lists(neighbours, np.full(len(ids), k)),
@@ -71,42 +76,53 @@ def _search_own_cell(points: DataFrame, cells: KdTree, k: int, slack: float) ->
         }
         return pa.table({**dict(zip(rows.column_names, rows.columns)), **added})
 
-    located = points.mapInArrow(locate, "id bigint, vector array<double>, cell bigint")
     return located.groupBy("cell").applyInArrow(search_cell, _HOME_SCHEMA)
 
 
-def _search_nearby_cells(home: DataFrame, k: int) -> DataFrame:
+def _search_nearby_cells(home: DataFrame, located: DataFrame, k: int, slack: float) -> DataFrame:
     def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         ids, neighbours, squares = np.empty(0, np.int64), np.empty((0, k), np.int64), np.empty((0, k))
         if visitors.num_rows and residents.num_rows:
             queries, ids = _unpack(visitors)
             limits = visitors["limit"].to_numpy()
-            neighbours, squares = search(*_unpack(residents.sort_by("id")), queries, ids, limits, k)
+            neighbours, squares = search(*_unpack(residents.sort_by("id")), queries, ids, limits, k, slack)
         row, place = np.nonzero(np.isfinite(squares))
         return pa.table({"id": ids[row], "neighbour": neighbours[row, place], "square": squares[row, place]})
 
-    visitors = home.select("id", "vector", "limit", F.explode("nearby_cells").alias("cell")).groupBy("cell")
-    # Without fresh aliases, Spark prunes the columns that both sides of a cogroup take from one scan.
-    residents = home.select(*(F.col(col).alias(col) for col in ("id", "vector", "cell"))).groupBy("cell")
-    return visitors.cogroup(residents).applyInArrow(search_cell, "id bigint, neighbour bigint, square double")
+    # A cell with many visitors is searched once for each party of them. There is at most a row per cell to broadcast.
+    visitors = home.select("id", "vector", "limit", F.explode("nearby_cells").alias("cell"))
+    parties = F.broadcast(visitors.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).alias("parties")))
+    visitors = visitors.join(parties, "cell").withColumn("party", F.pmod(F.xxhash64("id"), "parties"))
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    residents = located.join(parties, "cell").select("id", "vector", "cell", every_party.alias("party"))
+    groups = visitors.drop("parties").groupBy("cell", "party").cogroup(residents.groupBy("cell", "party"))
+    return groups.applyInArrow(search_cell, "id bigint, neighbour bigint, square double")
 
 
 def nearest_neighbours(
-    df: DataFrame, cols: Sequence[str], k: int = 5, identity: str = "row_id", slack: float = 0.0
+    df: DataFrame,
+    cols: Sequence[str],
+    k: int = 5,
+    identity: str = "row_id",
+    slack: float = 0.0,
+    asks: Column | None = None,
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows by Euclidean distance over the finite, non-null ``cols``.
 
     Returns ``identity``, ``rank`` from 1, ``neighbour_<identity>`` and ``distance``. A positive ``slack``
-    visits fewer cells; the distance at each rank is then at most ``1 + slack`` times the true one.
+    visits fewer cells; the distance at each rank is then at most ``1 + slack`` times the true one. With
+    ``asks``, only the rows that meet it are searched for, though any row can be found.
     """
     send_code_with_tasks()
     vector = F.array(*(F.col(col).cast("double") for col in cols))
-    points = df.select(F.col(identity).cast("bigint").alias("id"), vector.alias("vector"))
+    asks = F.lit(True) if asks is None else asks
+    points = df.select(F.col(identity).cast("bigint").alias("id"), vector.alias("vector"), asks.alias("asks"))
     cells = _plan_cells(points, points.count())
-    home = materialize(_search_own_cell(points, cells, k, slack), "cell-neighbours")
+    home = materialize(_search_own_cell(_locate(points, cells), cells, k, slack), "cell-neighbours")
 
     at_home = home.select("id", F.inline(F.arrays_zip("neighbours", "squares")).alias("neighbour", "square"))
-    candidates = at_home.where(F.col("square") < math.inf).unionByName(_search_nearby_cells(home, k))
+    nearby = _search_nearby_cells(home, _locate(points, cells), k, slack)
+    candidates = at_home.where(F.col("square") < math.inf).unionByName(nearby)
     return candidates.select(
         F.col("id").alias(identity),
         F.row_number().over(Window.partitionBy("id").orderBy("square", "neighbour")).alias("rank"),

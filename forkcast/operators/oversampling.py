@@ -13,6 +13,7 @@ from forkcast.functions.numbers import uniform_draw
 from forkcast.operators.neighbours import nearest_neighbours
 from forkcast.operators.running import number_rows
 from forkcast.operators.splits import class_sizes
+from forkcast.scratch import materialize
 from forkcast.session import parallelism
 
 NEIGHBOURS = 5
@@ -33,28 +34,28 @@ def _synthesize(
     number = F.col("id")
     draws = spark.range(0, wanted, 1, parallelism(spark)).select(
         F.floor(uniform_draw(number, seed, "base") * size).alias("place"),
-        F.floor(uniform_draw(number, seed, "neighbour") * k).cast("int").alias("pick"),
+        (F.floor(uniform_draw(number, seed, "neighbour") * k) + 1).cast("int").alias("rank"),
         uniform_draw(number, seed, "gap").alias("gap"),
     )
 
-    def side(name: str) -> DataFrame:
-        return members.select(F.col("row_id").alias(f"{name}_row_id"), F.struct(*cols).alias(name))
+    # Only the rows that were drawn as a base need their neighbours.
+    drawn = draws.select("place", F.lit(True).alias("drawn")).distinct()
+    placed = number_rows(members.select("row_id", *cols), "row_id", "place").join(drawn, "place", "left")
+    placed = materialize(placed, "class-members")
+
+    def side(name: str, key: str) -> DataFrame:
+        return placed.select("place", "row_id", F.struct(*cols)).toDF(key, f"{name}_row_id", name)
 
     def between(col: str) -> Column:
         base = F.col("base")[col]
         value = base + F.col("gap") * (F.col("neighbour")[col] - base)
         return (value.cast("bigint") if col in whole else value).cast("double").alias(col)
 
-    # Rows are matched up by their ids first, so the feature values travel only for the last two joins.
-    places = number_rows(members.select("row_id"), "row_id", "place")
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "neighbour_row_id")))["neighbour_row_id"]
-    nearest = nearest_neighbours(members, cols, k).groupBy("row_id").agg(ranked.alias("nearest"))
+    nearest = nearest_neighbours(placed, cols, k, "place", asks=F.col("drawn").isNotNull())
     return (
-        draws.join(places, "place")
-        .join(nearest, "row_id")
-        .select(F.col("row_id").alias("base_row_id"), F.get("nearest", F.col("pick")).alias("neighbour_row_id"), "gap")
-        .join(side("base"), "base_row_id")
-        .join(side("neighbour"), "neighbour_row_id")
+        draws.join(nearest, ["place", "rank"])
+        .join(side("base", "place"), "place")
+        .join(side("neighbour", "neighbour_place"), "neighbour_place")
         .select("base_row_id", "neighbour_row_id", "gap", *map(between, cols))
     )
 

@@ -42,6 +42,12 @@ def test_neighbours_equal_a_comparison_of_all_pairs(spark, as_if_large, size):
     np.testing.assert_allclose(found_distances(spark, points), true_distances(points), rtol=1e-12)
 
 
+def test_a_cell_with_many_visitors_takes_them_in_parties(spark, monkeypatch):
+    monkeypatch.setattr("forkcast.operators.neighbours.CELL_ROWS", 50)
+    points = np.random.default_rng(0).random((600, 5))
+    np.testing.assert_allclose(found_distances(spark, points), true_distances(points), rtol=1e-12)
+
+
 def test_tiny_differences_count_beside_huge_coordinates(spark):
     points = np.full((900, 5), 1e9)
     points[:, 0] += np.arange(900) % 7 * 1e6

@@ -89,6 +89,14 @@ def test_only_large_keys_are_salted(events, as_if_large):
     assert {key for key, _ in rows(hot_keys(events, "key", "id"))} == {None, 'hot "key"'}
 
 
+def test_rows_with_a_null_key_are_spread_over_tasks(spark, as_if_large, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 8})
+    requests = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    joined = lookup(requests, spark.range(9000).selectExpr("id AS key", "1 AS found"), "key", "id")
+    nulls = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("found").isNull())).collect()
+    assert sum(count for _, count in nulls) == 3000 and max(count for _, count in nulls) < 1500
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(events, settings):
     table = events.select("id", F.array_repeat("kind", 50).alias("padding"))
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.forkcast.broadcastBytes": 1_000_000})
