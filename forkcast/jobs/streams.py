@@ -35,14 +35,14 @@ def stream_apply_updates(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_history_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keeps every record's history features current, correcting later rows when a late one comes."""
-    table = Outputs(spark, out_dir).table("live_history", ["row_id"])
+    table = Outputs(spark, out_dir).table("live_history", ["row_id"], bucket_by="camis")
     catch_up(records.maintain_history(table, stream_table(spark, data_dir, "inspections")))
     return table.read().select("row_id", *HISTORY_COLUMNS)
 
 
 def stream_name_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keeps each name's recency-weighted profile current between refreshes."""
-    table = Outputs(spark, out_dir).table("live_profiles", ["dba"])
+    table = Outputs(spark, out_dir).table("live_profiles", ["dba"], bucket_by="dba")
     catch_up(profiles.maintain_profiles(table, stream_table(spark, data_dir, "inspections")))
     return table.read().select(*profiles.PROFILE_COLUMNS)
 
@@ -53,9 +53,9 @@ def stream_request_answers(spark: SparkSession, data_dir: str, out_dir: str | No
     release = current_release(spark, data_dir, outputs)
     predictions = predict_next(release.features, release.encoders, release.model)
     predictions = materialize(predictions.select("dba", "num_records", "prediction"), "predictions")
-    table = outputs.table("answers", ["request_id"])
+    table = outputs.table("answers", ["request_id"], precedence=[records.SENIORITY])
     catch_up(records.answer_as_asked(table, stream_table(spark, data_dir, "name_requests"), predictions))
-    return table.read()
+    return table.read().drop(records.SENIORITY)
 
 
 def _keep_totals(

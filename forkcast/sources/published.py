@@ -13,17 +13,20 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forkcast.scratch import scratch_path
+from forkcast.session import parallelism
 from forkcast.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 MAX_CHANGE_SETS = 16
+MIN_BUCKETS = 16
+_BUCKET = "_bucket"
 
 
 class Journal:
@@ -59,10 +62,15 @@ class Table:
 
     Merging needs a ``key`` without nulls. A key's rows with the greatest ``precedence`` columns stand, and
     among equals those merged last. So changes may be merged in any order, without reading the table.
+
+    With ``bucket_by``, the snapshot has a folder per hash bucket of that column, as many as the session has tasks.
     """
 
-    def __init__(self, location: Location, key: Sequence[str] = (), precedence: Sequence[str] = ()):
+    def __init__(
+        self, location: Location, key: Sequence[str] = (), precedence: Sequence[str] = (), bucket_by: str | None = None
+    ):
         self.location = location
+        self._bucket_by = bucket_by
         self._rules = {"key": list(key), "precedence": list(precedence)}
         self._journal = Journal(location / "_versions")
 
@@ -73,11 +81,20 @@ class Table:
         """The stream batch that was merged last."""
         return (self._journal.latest() or {}).get("batch")
 
-    def read(self) -> DataFrame:
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """All rows, or only the buckets that the rows ``around`` fall in; no file of another bucket is opened."""
         version = self._journal.latest()
         if version is None:
             raise FileNotFoundError(f"No table has been published at {self.location.path}")
-        snapshot = self._scan(StructType.fromJson(version["schema"]), [version["snapshot"]])
+        snapshot = self._scan(StructType.fromJson(version["schema"]).add(_BUCKET, "integer"), [version["snapshot"]])
+        if around is None or not version.get("layout"):
+            return self._with_changes(snapshot.drop(_BUCKET), version)
+        bucket = _bucket(**version["layout"])
+        touched = [row[0] for row in around.select(bucket).distinct().collect()]
+        snapshot = snapshot.where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
+        return self._with_changes(snapshot, version).where(bucket.isin(touched))
+
+    def _with_changes(self, snapshot: DataFrame, version: dict) -> DataFrame:
         if not version["changes"]:
             return snapshot
         contenders = self._changes(version)
@@ -91,8 +108,11 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Publishes ``rows`` as the whole table, and returns them as read back."""
-        snapshot = self._write(rows, "snapshot")
-        self._journal.append({"schema": rows.schema.jsonValue(), "snapshot": snapshot, "changes": [], "batch": batch})
+        version = {"schema": rows.schema.jsonValue(), "changes": [], "batch": batch}
+        if self._bucket_by:
+            version["layout"] = {"column": self._bucket_by, "buckets": max(MIN_BUCKETS, parallelism(rows.sparkSession))}
+            rows = rows.withColumn(_BUCKET, _bucket(**version["layout"])).hint("rebalance", _BUCKET)
+        self._journal.append({**version, "snapshot": self._write(rows, "snapshot")})
         return self.read()
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
@@ -138,10 +158,14 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         folder = new_folder(self.location, kind)
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, partitionBy=_BUCKET if _BUCKET in rows.columns else None)
         return folder.name
 
 
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
 def _standing(contenders: DataFrame, version: dict) -> DataFrame:
     strongest_first = Window.partitionBy(*version["key"]).orderBy(*map(F.desc, [*version["precedence"], "_version"]))
     return contenders.withColumn("_rank", F.rank().over(strongest_first)).where("_rank = 1").drop("_rank")
@@ -153,8 +177,10 @@ class Outputs:
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.location = Location(spark, out_dir or scratch_path(spark, "outputs"))
 
-    def table(self, name: str, key: Sequence[str] = (), precedence: Sequence[str] = ()) -> Table:
-        return Table(self.location / name, key, precedence)
+    def table(
+        self, name: str, key: Sequence[str] = (), precedence: Sequence[str] = (), bucket_by: str | None = None
+    ) -> Table:
+        return Table(self.location / name, key, precedence, bucket_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replaces the table ``name``, and returns it as read back."""

@@ -51,7 +51,7 @@ def maintain_profiles(table: Table, raw: DataFrame) -> DataStreamWriter:
     def changed_profiles(records: DataFrame) -> DataFrame:
         summaries = _summarize(records)
         if table.exists():
-            stored = table.read().join(records.select("dba").distinct(), "dba", "left_semi")
+            stored = table.read(around=records).join(records.select("dba").distinct(), "dba", "left_semi")
             summaries = summaries.union(stored.select(*summaries.columns))
         return _combine(summaries)
 

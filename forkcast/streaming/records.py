@@ -12,6 +12,8 @@ from forkcast.schemas import RECORD_FIELDS
 from forkcast.sources.published import Table
 from forkcast.streaming.sink import merge_into
 
+SENIORITY = "seniority"
+
 
 def land_pages(table: Table, faults: Table, responses: DataFrame) -> DataStreamWriter:
     """Keeps the records of each page's last good response in ``table``, and bad responses in ``faults``.
@@ -43,7 +45,7 @@ def maintain_history(table: Table, raw: DataFrame) -> DataStreamWriter:
     def new_and_corrected(records: DataFrame) -> DataFrame:
         if not table.exists():
             return build_history(records)
-        return history_changes(table.read(), records).drop("change")
+        return history_changes(table.read(around=records), records).drop("change")
 
     return merge_into(table, history_records(raw), new_and_corrected)
 
@@ -51,11 +53,14 @@ def maintain_history(table: Table, raw: DataFrame) -> DataStreamWriter:
 def answer_as_asked(table: Table, requests: DataFrame, predictions: DataFrame) -> DataStreamWriter:
     """Adds each request's answer from the stored ``predictions`` to ``table``, keyed by ``request_id``.
 
-    Copies of a request can arrive any time apart, so the ids that were seen stay in the state store.
+    Copies of a request can arrive any time apart. The table's precedence is ``SENIORITY``, by which the first
+    answer stands, so the stream has no ids to remember.
     """
 
     def answers(asked: DataFrame) -> DataFrame:
         text = prediction_text(F.col("prediction")).alias("prediction_text")
-        return match_requests(asked, predictions).select("request_id", "dba_input", "num_records", text)
+        seniority = F.lit(-1 - table.last_batch() if table.exists() else 0).cast("bigint").alias(SENIORITY)
+        matched = match_requests(distinct_requests(asked), predictions)
+        return matched.select("request_id", "dba_input", "num_records", text, seniority)
 
-    return merge_into(table, distinct_requests(requests), answers)
+    return merge_into(table, requests, answers)

@@ -11,7 +11,7 @@ from forkcast.sources import published
 from forkcast.sources.published import DELETED, Outputs, Table
 from forkcast.sources.text_files import read_features_csv, read_json_records, write_features_csv
 from tests.samples import ODD_NAMES
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 @pytest.fixture
@@ -40,6 +40,19 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, table):
     assert len(table.superseded_folders()) == 1
 
 
+def test_reading_around_one_key_opens_only_its_bucket(spark, tmp_path):
+    table = Outputs(spark, str(tmp_path)).table("things", ["id"], bucket_by="value")
+    table.replace(spark.range(1000).selectExpr("id", "string(id % 100) AS value"))
+    one = things(spark, (0, "7"))
+    files = [side.select(F.input_file_name()).distinct().count() for side in (table.read(around=one), table.read())]
+    assert files == [1, published.MIN_BUCKETS]
+    assert "PartitionFilters: [isnotnull(_bucket" in physical_plan(table.read(around=one))
+
+    table.merge(things(spark, (7, "8"), (8, "7"), (107, None)))
+    found = table.read(around=one).where("value = '7'").select("id")
+    assert rows(found) == [(8,), *((number,) for number in range(207, 1000, 100))]
+
+
 def test_an_unpublished_table_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table.read()

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from forkcast.jobs import streams, updates
 from forkcast.jobs.sql import expected_sql
@@ -44,6 +45,25 @@ def test_late_rows_and_a_crash_after_a_merge_change_nothing(spark, tmp_path, mon
     assert_same_rows(job(spark, data_dir, out_dir), run_sql(data_dir, expected_sql(expected)))
 
 
+@pytest.mark.parametrize("job", [streams.stream_history_features, streams.stream_name_profiles])
+def test_a_batch_of_one_record_reads_a_small_part_of_the_stored_table(spark, tmp_path, monkeypatch, job):
+    data_dir, out_dir, whole = str(tmp_path / "data"), str(tmp_path / "out"), awkward_tables()["inspections"]
+    add_file(data_dir, "inspections", whole)
+    job(spark, data_dir, out_dir)
+    read, opened = Table.read, []
+
+    def watched_read(table, around=None):
+        if table.last_batch() == 0:
+            opened.append(read(table, around).select(F.input_file_name()).distinct().count())
+        return read(table, around)
+
+    late = {"row_id": -1, "camis": "1", "dba": "LATE", "inspection_date": "2021-01-01T00:00:00.000"}
+    add_file(data_dir, "inspections", whole.from_pylist([late], whole.schema))
+    monkeypatch.setattr(Table, "read", watched_read)
+    job(spark, data_dir, out_dir)
+    assert opened == [1]
+
+
 def test_bad_responses_are_reported_as_they_land(spark, awkward_dir, tmp_path):
     streams.stream_feed_ingest(spark, awkward_dir, str(tmp_path))
     expected = sum(run_sql(awkward_dir, expected_sql("feed_pull_audit"))["bad_responses"].to_pylist())
