@@ -20,6 +20,7 @@ from forkcast.session import send_code_with_tasks
 from forkcast.sources.pages import HTTP_OK, page_objects
 
 RESPONSE_IDS_PER_PULL = 10**10
+RESPONSE_SCHEMA = f"{TABLE_SCHEMAS['feed_pages']}, num_records int, gave_up boolean"
 
 PageFetcher = Callable[[int, int], tuple[int | None, str | None]]
 """Takes an offset and a limit; returns the status code and the body, or Nones if the connection broke."""
@@ -90,7 +91,7 @@ def read_paged_json(spark: SparkSession, feed: PagedFeed, pull_id: int = 0) -> D
     Each wave is stored as it completes, so no later failure makes Spark request its pages again.
     """
     send_code_with_tasks()
-    schema = StructType.fromDDL(f"{TABLE_SCHEMAS['feed_pages']}, num_records int, gave_up boolean")
+    schema = StructType.fromDDL(RESPONSE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
