@@ -1,11 +1,12 @@
 """The steps that many jobs start with."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.operators.encoding import fit_encoders
 from forkcast.operators.trimming import Bounds
+from forkcast.plans.changes import next_snapshot
 from forkcast.plans.cleaning import clean_records
 from forkcast.plans.design import build_design
 from forkcast.plans.features import build_features
@@ -13,7 +14,8 @@ from forkcast.presets import DEPLOYED, Preset
 from forkcast.schemas import RECORD_FIELDS
 from forkcast.scratch import distill, materialize, scratch_scope
 from forkcast.sources.published import Outputs
-from forkcast.sources.tables import read_inspections
+from forkcast.sources.releases import Releases
+from forkcast.sources.tables import read_inspections, read_updates
 
 
 def cleaned_records(spark: SparkSession, data_dir: str, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -21,6 +23,11 @@ def cleaned_records(spark: SparkSession, data_dir: str, fields: Sequence[str] =
     return clean_records(read_inspections(spark, data_dir), fields).records
 
 
+def updated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next snapshot: the raw inspections with all updates applied."""
+    return materialize(next_snapshot(read_inspections(spark, data_dir), read_updates(spark, data_dir)), "snapshot")
+
+
 def features_of(raw: DataFrame, preset: Preset) -> DataFrame:
     return build_features(clean_records(raw, preset.source_fields, preset).records, preset).rows
 
@@ -48,6 +55,22 @@ def publish_features(raw: DataFrame, outputs: Outputs) -> DataFrame:
         return outputs.publish("features", audited_features(raw, DEPLOYED, outputs))
 
 
+def served_features(spark: SparkSession, data_dir: str, outputs: Outputs, preset: Preset = DEPLOYED) -> DataFrame:
+    """The current release's features, or else the published ones. Only if there are neither are they built."""
+    release, table = Releases(outputs).current(), outputs.table("features")
+    if release or table.exists():
+        return (release.features if release else table.read()).select(*preset.columns)
+    return feature_rows(spark, data_dir, preset)
+
+
+def served_encoders(outputs: Outputs, features: Callable[[], DataFrame]) -> DataFrame:
+    """The current release's encoders. Before the first release, the published ones, fitted if there are none."""
+    if release := Releases(outputs).current():
+        return release.encoders
+    table = outputs.table("encoders")
+    return table.read() if table.exists() else table.replace(fit_encoders(features(), DEPLOYED.text_features))
+
+
 def design_of(features: DataFrame, preset: Preset) -> DataFrame:
     """The design matrix, with encoders fitted on all of ``features``."""
     return build_design(features, materialize(fit_encoders(features, preset.text_features), "encoders"), preset)

@@ -8,19 +8,21 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.jobs._inputs import audited_features
+from forkcast.jobs._inputs import audited_features, publish_features, updated_records
 from forkcast.jobs._reports import report_scores, report_split
 from forkcast.jobs.feed import ingest
 from forkcast.models.catalog import DEEP_BOOSTING
 from forkcast.models.examples import Learner
+from forkcast.models.scoring import predict
 from forkcast.operators.encoding import fit_encoders
-from forkcast.operators.metrics import accuracy
+from forkcast.operators.metrics import accuracy, calibration
 from forkcast.operators.splits import held_out_rows, split_proportions
 from forkcast.plans.design import build_design
 from forkcast.plans.experiment import Experiment
 from forkcast.presets import DEPLOYED
 from forkcast.scratch import materialize, scratch_scope
-from forkcast.sources.published import Outputs
+from forkcast.sources.locations import Location
+from forkcast.sources.published import Outputs, Table
 from forkcast.sources.releases import Release, Releases
 from forkcast.sources.tables import read_inspections, read_responses
 
@@ -60,15 +62,52 @@ def train_deployed_model(
     return held_out_rows(train_release(outputs, stored, learner).scored)
 
 
+def train_from_table(
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, learner: Learner = DEEP_BOOSTING
+) -> Release:
+    """Trains on the feature table published at ``table_dir``, and releases it with the new encoders and model."""
+    outputs = Outputs(spark, out_dir)
+    releases = Releases(outputs)
+    train_release(outputs, releases.store_features(Table(Location(spark, table_dir)).read()), learner)
+    return releases.current()
+
+
+def retrain_from_published(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = DEEP_BOOSTING
+) -> DataFrame:
+    """Publishes the features of the updated records and trains on that table, so the updates reach the model.
+
+    Returns every feature row as the new release, loaded again, encodes and scores it.
+    """
+    outputs = Outputs(spark, out_dir)
+    publish_features(updated_records(spark, data_dir), outputs)
+    release = train_from_table(spark, outputs.table("features").location.path, outputs.location.path, learner)
+    scored = predict(release.model, build_design(release.features, release.encoders, DEPLOYED))
+    dba_code = F.col("dba").cast("bigint").alias("dba_code")
+    return scored.select("row_id", "split", "label", dba_code, "probability", "prediction")
+
+
 def current_release(spark: SparkSession, data_dir: str, outputs: Outputs) -> Release:
-    """The release that was last published in ``outputs``. If there is none yet, one is trained first."""
+    """The release that was last published in ``outputs``. If there is none with a model, one is trained first."""
     releases = Releases(outputs)
-    if releases.current() is None:
+    release = releases.current()
+    if release is None:
         log.info("No release in %s; training one.", outputs.location.path)
         train_deployed_model(spark, data_dir, outputs.location.path)
+    elif release.parts["model"] is None:
+        log.info("The release in %s has no model; training one.", outputs.location.path)
+        train_release(outputs, release.parts["features"], DEEP_BOOSTING)
     return releases.current()
 
 
+def model_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compares the released model's probabilities on its test rows with the observed critical rates, by decile."""
+    release = current_release(spark, data_dir, Outputs(spark, out_dir))
+    scored = predict(release.model, held_out_rows(build_design(release.features, release.encoders, DEPLOYED)))
+    deciles = calibration(materialize(scored.select("row_id", "label", "probability"), "scored"), groups=10)
+    return deciles.withColumnsRenamed({"group": "decile", "positives": "critical_rows", "rate": "critical_rate"})
+
+
 def _source_state(spark: SparkSession, data_dir: str) -> dict:
     """Tells one state of the download log from another. The log only grows."""
     responses, last = read_responses(spark, data_dir).agg(F.count("*"), F.max("response_id")).first()

@@ -1,14 +1,14 @@
 """Looking restaurants up by name, and predicting their next inspection.
 
-The predicting jobs serve from the release in ``out_dir``, and train one first if there is none.
+All jobs serve from the release in ``out_dir``, so their answers agree. Before the first release, lookups use the
+published feature table or build one, and the predicting jobs train a release.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.jobs._inputs import cleaned_records, feature_rows
+from forkcast.jobs._inputs import cleaned_records, features_of, served_encoders, served_features, updated_records
 from forkcast.jobs.refresh import current_release
-from forkcast.operators.encoding import fit_encoders
 from forkcast.operators.metrics import label_report
 from forkcast.operators.profiles import last_n, latest_record
 from forkcast.plans import serving
@@ -16,40 +16,41 @@ from forkcast.plans.changes import added_records, next_records
 from forkcast.plans.features import build_features
 from forkcast.presets import DEPLOYED
 from forkcast.schemas import TIME_ORDER
-from forkcast.scratch import materialize
+from forkcast.scratch import distill, materialize
 from forkcast.sources.published import Outputs
+from forkcast.sources.releases import Releases
 from forkcast.sources.tables import read_inspections, read_requests, read_updates
 
 _NAMES_ONLY = DEPLOYED.only("dba")
 
 
-def _served_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.served_names(feature_rows(spark, data_dir, _NAMES_ONLY))
+def _served_names(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    return serving.served_names(served_features(spark, data_dir, Outputs(spark, out_dir), _NAMES_ONLY))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(serving.distinct_requests(read_requests(spark, data_dir)), "requests")
 
 
-def name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lists every name in the production features with its place in sorted order, for users to search."""
-    return serving.directory(_served_names(spark, data_dir))
+    return serving.directory(_served_names(spark, data_dir, out_dir))
 
 
-def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts the records behind each typed name. It is upper-cased, and must then match exactly."""
-    matched = serving.match_requests(_requests(spark, data_dir), _served_names(spark, data_dir))
+    matched = serving.match_requests(_requests(spark, data_dir), _served_names(spark, data_dir, out_dir))
     return matched.select("request_id", "dba_input", "num_records", (F.col("num_records") > 0).alias("found"))
 
 
-def tolerant_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def tolerant_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Matches typed names regardless of case and padding, which also finds mixed-case restaurants."""
-    return serving.match_loosely(_requests(spark, data_dir), _served_names(spark, data_dir))
+    return serving.match_loosely(_requests(spark, data_dir), _served_names(spark, data_dir, out_dir))
 
 
-def partial_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_name_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For the requests that found nothing, finds the names that contain what was typed."""
-    return serving.suggest_names(_requests(spark, data_dir), _served_names(spark, data_dir))
+    return serving.suggest_names(_requests(spark, data_dir), _served_names(spark, data_dir, out_dir))
 
 
 def unreachable_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,36 +59,58 @@ def unreachable_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.unreachable(records, build_features(records, _NAMES_ONLY).rows)
 
 
-def latest_record_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_record_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gives every name the latest record that is shown beside its prediction."""
-    features = feature_rows(spark, data_dir, DEPLOYED.only("dba", *TIME_ORDER, *serving.DISPLAY_COLUMNS))
+    shown = DEPLOYED.only("dba", *TIME_ORDER, *serving.DISPLAY_COLUMNS)
+    features = served_features(spark, data_dir, Outputs(spark, out_dir), shown)
     return latest_record(features, "dba", TIME_ORDER).select("dba", "row_id", *serving.DISPLAY_COLUMNS)
 
 
-def recent_records_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_records_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lists every name's ten most recent records: the evidence behind the text part of its profile."""
     shown = ["row_id", "camis", "inspection_date", "score", *serving.PROFILE_TEXT]
-    features = feature_rows(spark, data_dir, DEPLOYED.only("dba", *shown))
+    features = served_features(spark, data_dir, Outputs(spark, out_dir), DEPLOYED.only("dba", *shown))
     return last_n(features, "dba", TIME_ORDER).select("dba", "recency", *shown)
 
 
-def name_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapses each name's history into the one recency-weighted row that the model scores."""
-    return serving.profile_names(feature_rows(spark, data_dir, DEPLOYED))
+    return serving.profile_names(served_features(spark, data_dir, Outputs(spark, out_dir)))
 
 
-def rolling_name_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_name_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replays serving through history: each record's outcome, with the profile its name had just before it."""
-    return serving.replay_profiles(feature_rows(spark, data_dir, DEPLOYED))
+    return serving.replay_profiles(served_features(spark, data_dir, Outputs(spark, out_dir)))
 
 
 def encoded_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turns every name's profile into model input with the saved ``encoders``, which are fitted if absent."""
-    features = feature_rows(spark, data_dir, DEPLOYED)
-    encoders = Outputs(spark, out_dir).table("encoders")
-    if not encoders.exists():
-        encoders.replace(fit_encoders(features, DEPLOYED.text_features))
-    return serving.encode_profiles(serving.profile_names(features), encoders.read()).drop("num_records")
+    """Turns every name's profile into model input with the encoders in service."""
+    outputs = Outputs(spark, out_dir)
+    features = served_features(spark, data_dir, outputs)
+    encoders = served_encoders(outputs, lambda: features)
+    return serving.encode_profiles(serving.profile_names(features), encoders).drop("num_records")
+
+
+def serve_requests(requests: DataFrame, out_dir: str) -> DataFrame:
+    """Answers raw ``requests`` with every kind of lookup, from the current release in ``out_dir`` and nothing else."""
+    release = Releases(Outputs(requests.sparkSession, out_dir)).current()
+    if release is None:
+        raise FileNotFoundError(f"No release has been published in {out_dir}")
+    distinct = materialize(serving.distinct_requests(requests), "requests")
+    return serving.look_up_fully(distinct, release.features, release.encoders)
+
+
+def serve_from_published(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Releases the snapshot's features and then the updated ones, and answers all requests from each ``release``."""
+    outputs = Outputs(spark, out_dir)
+
+    def answer_from(raw: DataFrame) -> DataFrame:
+        Releases(outputs).publish_for_lookups(features_of(raw, DEPLOYED))
+        return serve_requests(read_requests(spark, data_dir), outputs.location.path)
+
+    first = distill(spark, "answers", lambda: answer_from(read_inspections(spark, data_dir)))
+    second = distill(spark, "answers", lambda: answer_from(updated_records(spark, data_dir)))
+    return first.select(F.lit(1).alias("release"), "*").union(second.select(F.lit(2), "*"))
 
 
 def predict_all_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

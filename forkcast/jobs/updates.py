@@ -6,11 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.jobs._inputs import features_of, publish_features
-from forkcast.jobs.design import fit_encoders
+from forkcast.jobs._inputs import feature_rows, features_of, publish_features, served_encoders, updated_records
 from forkcast.operators.columns import value_counts
 from forkcast.operators.encoding import ENTRY, apply_encoders, compare_encoders, number_values
-from forkcast.plans.changes import CHANGE_ORDER, as_ledger, deciding_updates, next_snapshot, standing_records
+from forkcast.plans.changes import CHANGE_ORDER, as_ledger, compare_snapshots, deciding_updates, standing_records
 from forkcast.plans.live_history import HISTORY_COLUMNS, build_history, history_changes, history_records
 from forkcast.presets import DEPLOYED, Preset
 from forkcast.scratch import materialize
@@ -47,8 +46,9 @@ def incremental_history_update(spark: SparkSession, data_dir: str, out_dir: str
     return changes.where(F.col("change").isNotNull()).select("row_id", "change", *HISTORY_COLUMNS)
 
 
-def _next_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(next_snapshot(read_inspections(spark, data_dir), read_updates(spark, data_dir)), "snapshot")
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds the records that were added, removed or corrected between two snapshots, by their content alone."""
+    return compare_snapshots(read_inspections(spark, data_dir), updated_records(spark, data_dir))
 
 
 def rebuild_with_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,18 +59,18 @@ def rebuild_with_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs = Outputs(spark, out_dir)
     if not outputs.table("features").exists():
         publish_features(read_inspections(spark, data_dir), outputs)
-    return publish_features(_next_snapshot(spark, data_dir), outputs)
+    return publish_features(updated_records(spark, data_dir), outputs)
 
 
 def _encoders_and_next_rows(spark: SparkSession, data_dir: str, outputs: Outputs, preset: Preset) -> list[DataFrame]:
-    """The saved ``encoders``, fitted on the first snapshot if absent, and the features of the next snapshot."""
+    """The encoders in service, fitted on the first snapshot if there are none, and the next snapshot's features."""
 
     def saved_encoders() -> DataFrame:
-        table = outputs.table("encoders")
-        return table.read() if table.exists() else fit_encoders(spark, data_dir, outputs.location.path)
+        text_only = DEPLOYED.only(*DEPLOYED.text_features)
+        return served_encoders(outputs, lambda: feature_rows(spark, data_dir, text_only))
 
     def next_features() -> DataFrame:
-        return features_of(_next_snapshot(spark, data_dir), preset)
+        return features_of(updated_records(spark, data_dir), preset)
 
     return run_concurrently(spark, saved_encoders, next_features)
 

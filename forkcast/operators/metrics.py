@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forkcast.functions.numbers import safe_ratio
 from forkcast.operators.columns import Names, as_list
 from forkcast.operators.running import Past
+from forkcast.operators.running import number_rows
 from forkcast.operators.splits import LABELS
 from forkcast.scratch import materialize
 
@@ -156,3 +157,23 @@ def threshold_sweep(df: DataFrame, score: str) -> DataFrame:
         "balanced_accuracy": counts.mean_recall(),
     }
     return higher.attach(columns).select("threshold", *columns)
+
+
+def calibration(scored: DataFrame, groups: int = 10, identity: str = "row_id") -> DataFrame:
+    """Predicted probability against the observed ``rate`` of label 1, in ``groups`` of rising probability.
+
+    The groups' sizes differ by one at most, larger ones first. A positive ``gap`` means the model expects too much.
+    """
+    size, larger = divmod(scored.count(), groups)
+    place, probability = F.col("place"), F.col("probability")
+    group = F.greatest(F.floor(place / (size + 1)), F.floor(F.try_divide(place - larger, F.lit(size)))) + 1
+    ranked = number_rows(scored, ["probability", identity], "place")
+    return ranked.groupBy(group.cast("int").alias("group")).agg(
+        F.count("*").alias("num_rows"),
+        F.sum("label").alias("positives"),
+        F.min(probability).alias("min_probability"),
+        F.avg(probability).alias("mean_probability"),
+        F.max(probability).alias("max_probability"),
+        F.avg("label").alias("rate"),
+        (F.avg(probability) - F.avg("label")).alias("gap"),
+    )

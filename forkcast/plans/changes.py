@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from forkcast.operators.joins import lookup
 from forkcast.operators.profiles import latest_record
+from forkcast.operators.running import number_rows
 from forkcast.plans.cleaning import observed_records
 from forkcast.plans.features import is_critical
 from forkcast.schemas import RECORD_FIELDS, TIME_ORDER
 from forkcast.scratch import materialize
 
 CHANGE_ORDER = ("changed_at", "update_id")
+# Two records that agree in these fields are versions of one citation.
+CITATION = ("camis", "inspection_date", "violation_code")
 
 
 def deciding_updates(updates: DataFrame) -> DataFrame:
@@ -33,6 +36,40 @@ def added_records(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     return standing_records(deciding_updates(updates)).join(snapshot, "row_id", "left_anti")
 
 
+def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per record whose ``change`` is 'added', 'removed' or 'corrected'. ``row_id`` only orders a snapshot.
+
+    Records with equal raw fields pair off one to one, first with first, and are unchanged. The others pair off in the
+    same way by ``CITATION``. A row shows the new record, or the old one if it was removed.
+    """
+    record, is_new = F.struct(*RECORD_FIELDS).alias("record"), F.col("is_new")
+    both = old.select("row_id", record, F.lit(False).alias("is_new")).union(new.select("row_id", record, F.lit(True)))
+    counts = both.groupBy("record").agg(F.count_if(~is_new).alias("before"), F.count_if(is_new).alias("after"))
+    uneven = counts.where("before <> after").select("record", F.least("before", "after").alias("unchanged"))
+    suspects = materialize(lookup(both, materialize(uneven, "uneven"), "record", "row_id", "inner"), "suspects")
+    left_over = number_rows(suspects, "row_id", "place", ["record", "is_new"]).where("place >= unchanged")
+
+    citation = F.struct(*(f"record.{field}" for field in CITATION)).alias("citation")
+    left_over = materialize(left_over.select("row_id", "record", "is_new", citation), "left-over")
+    version = F.struct("row_id", "record")
+    pairs = (
+        number_rows(left_over, "row_id", "place", ["citation", "is_new"])
+        .groupBy("citation", "place")
+        .agg(F.max(F.when(~is_new, version)).alias("old"), F.max(F.when(is_new, version)).alias("new"))
+    )
+    before, after, shown = F.col("old"), F.col("new"), F.coalesce("new", "old")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("corrected")
+    differing = (F.when(~before["record"][name].eqNullSafe(after["record"][name]), name) for name in RECORD_FIELDS)
+    changed_fields = F.when(change == "corrected", F.array_compact(F.array(*differing))).otherwise(F.array())
+    return pairs.select(
+        change.alias("change"),
+        shown["row_id"].alias("row_id"),
+        before["row_id"].alias("old_row_id"),
+        changed_fields.alias("changed_fields"),
+        *(shown["record"][field].alias(field) for field in RECORD_FIELDS),
+    )
+
+
 def as_ledger(snapshot: DataFrame) -> DataFrame:
     """A snapshot as a ledger: each record with the change that last decided it, which is none so far.
 

@@ -8,7 +8,7 @@ from forkcast.models.scoring import Model, predict
 from forkcast.operators.cleaning import most_frequent
 from forkcast.operators.encoding import apply_encoders
 from forkcast.operators.joins import lookup
-from forkcast.operators.profiles import latest_record, recency_profiles, record_counts, rolling_profiles
+from forkcast.operators.profiles import last_n, latest_record, recency_profiles, record_counts, rolling_profiles
 from forkcast.operators.running import number_rows
 from forkcast.operators.search import containing_texts
 from forkcast.plans.design import model_inputs
@@ -16,6 +16,7 @@ from forkcast.plans.features import is_critical
 from forkcast.presets import DEPLOYED, TARGET
 from forkcast.schemas import TIME_ORDER
 from forkcast.scratch import materialize
+from forkcast.session import run_concurrently
 
 # The answers as users read them.
 CRITICAL_TEXT = "Critical Violation"
@@ -159,3 +160,40 @@ def suggest_names(requests: DataFrame, names: DataFrame) -> DataFrame:
     )
     found = fragments.join(counts, "fragment", "left").join(first_few, "fragment", "left")
     return found.na.fill({"num_names": 0}).withColumn("names", F.coalesce("names", F.array()))
+
+
+def look_up_fully(requests: DataFrame, features: DataFrame, encoders: DataFrame) -> DataFrame:
+    """Per request: its exact, loose and partial matches, and the exact name's place, last records and model input.
+
+    Only the names that were asked for are profiled.
+    """
+    names = served_names(features)
+
+    def describe_names() -> DataFrame:
+        asked = materialize(lookup_by_name(features, requests), "requested-rows")
+        newest_first = F.sort_array(F.collect_list(F.struct("recency", "row_id")))["row_id"]
+        recent = last_n(asked, "dba", TIME_ORDER).groupBy(F.col("dba").alias("name")).agg(newest_first.alias("recent"))
+        described = encode_profiles(profile_names(asked), encoders).join(recent, "name")
+        return materialize(described.withColumnRenamed("name", "dba_input"), "described-names")
+
+    described, loose, partial = run_concurrently(
+        requests.sparkSession,
+        describe_names,
+        lambda: match_loosely(requests, names).select("request_id", "best_dba"),
+        lambda: materialize(suggest_names(requests, names).select("fragment", "num_names"), "partial-matches"),
+    )
+    exact = lookup(requests, described, "dba_input", "request_id")
+    fragment = F.when(F.col("num_records").isNull(), strip(F.col("dba_input")))
+    matched = lookup(exact.withColumn("fragment", fragment), partial, "fragment", "request_id")
+    return matched.join(loose, "request_id").select(
+        "request_id",
+        "dba_input",
+        F.coalesce("num_records", F.lit(0)).alias("num_records"),
+        "best_dba",
+        F.col("num_names").alias("partial_matches"),
+        # Codes and the directory both number the names in code point order.
+        (F.col("dba").cast("bigint") + 1).alias("position"),
+        F.col("recent")[0].alias("latest_row_id"),
+        F.col("recent").alias("recent_row_ids"),
+        *DEPLOYED.features,
+    )

@@ -1,7 +1,8 @@
 """Releases: a feature table, its encoders and its model, published together or not at all.
 
 One new category shifts the codes after it, so a model is only right with the encoders it was trained with.
-Each part is stored in a new folder, and a release exists once one journal entry names all three.
+Each part is stored in a new folder, and a release exists once one journal entry names them all. A release
+without a model serves lookups, but no predictions.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from forkcast.models.scoring import Model
 from forkcast.models.storage import load_model, save_model
+from forkcast.operators.encoding import fit_encoders
 from forkcast.presets import DEPLOYED
 from forkcast.sources.locations import Location
 from forkcast.sources.published import Journal, Outputs, new_folder
@@ -75,11 +77,16 @@ class Releases:
         save_model(model, folder)
         return folder.name
 
-    def publish(self, features: str, encoders: str, model: str) -> "Release":
+    def publish(self, features: str, encoders: str, model: str | None = None) -> "Release":
         parts = {"features": features, "encoders": encoders, "model": model}
         self._journal.append(parts)
         return Release(self, parts)
 
+    def publish_for_lookups(self, features: DataFrame) -> "Release":
+        """Publishes a feature table with its own encoders, and no model yet."""
+        stored = self.store_features(features)
+        return self.publish(stored, self.store_encoders(fit_encoders(self.features(stored), DEPLOYED.text_features)))
+
     def current(self) -> "Release | None":
         parts = self._journal.latest()
         return Release(self, parts) if parts else None

@@ -22,6 +22,7 @@ SENSITIVE_TO_SKEW = [
     "rolling_name_profiles",
     "partial_name_search",
     "incremental_history_update",
+    "snapshot_changes",
 ]
 
 

@@ -1,5 +1,6 @@
 """Training, publishing and serving the production model."""
 
+import numpy as np
 import pytest
 
 from forkcast.jobs import refresh, serving, streams, updates
@@ -12,7 +13,7 @@ from forkcast.presets import DEPLOYED
 from forkcast.sources.published import Outputs
 from forkcast.sources.releases import Releases
 from tests.samples import SMALL_LEARNERS, add_file, awkward_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows, run_sql
 
 LEARNER = SMALL_LEARNERS["deep_boosting"]
 
@@ -74,10 +75,40 @@ def test_streamed_requests_are_answered_once_and_as_in_a_batch(spark, out_dir, t
 def test_the_backtest_checks_each_name_against_its_next_record(spark, awkward_dir, out_dir, predictions):
     checked = serving.forecast_backtest(spark, awkward_dir, out_dir)
     assert_same_rows(checked.select("dba", "row_id", "label"), run_sql(awkward_dir, expected_sql("next_records")))
-    rows = checked.collect()
-    assert rows and all(row.probability == predictions[row.dba].probability for row in rows)
+    found = checked.collect()
+    assert found and all(row.probability == predictions[row.dba].probability for row in found)
     reported = Outputs(spark, out_dir).read_report("backtest")[0]["accuracy"]
-    assert reported == pytest.approx(sum(row.correct for row in rows) / len(rows))
+    assert reported == pytest.approx(sum(row.correct for row in found) / len(found))
+
+
+def test_calibration_cuts_the_scored_test_rows_into_deciles(spark, awkward_dir, trained):
+    folder, scored = trained
+    ordered = scored.orderBy("probability", "row_id").select("label", "probability").toPandas().to_numpy()
+    expected = [
+        (decile, len(p), label.sum(), p.min(), p.mean(), p.max(), label.mean(), p.mean() - label.mean())
+        for decile, (label, p) in enumerate((part.T for part in np.array_split(ordered, 10)), start=1)
+    ]
+    np.testing.assert_allclose(rows(refresh.model_calibration(spark, awkward_dir, folder)), expected)
+
+
+@pytest.mark.parametrize("name", ["name_directory", "latest_record_by_name", "recent_records_by_name", "name_profiles"])
+def test_lookups_need_nothing_but_the_release(spark, awkward_dir, out_dir, tmp_path, name):
+    assert_same_rows(getattr(serving, name)(spark, str(tmp_path), out_dir), run_sql(awkward_dir, expected_sql(name)))
+
+
+def test_after_retraining_the_updates_are_served_with_the_new_codes(spark, awkward_dir, tmp_path):
+    folder, releases = str(tmp_path), Releases(Outputs(spark, str(tmp_path)))
+    assert "AARDVARK" not in dict(serving.encoded_profiles(spark, awkward_dir, folder).select("name", "dba").collect())
+    scored = refresh.retrain_from_published(spark, awkward_dir, folder, LEARNER)
+
+    features = run_sql(awkward_dir, expected_sql("rebuild_with_updates"))
+    assert_same_rows(releases.current().features, features)
+    codes = {name: code for code, name in enumerate(sorted(set(features["dba"].to_pylist())))}
+    assert "AARDVARK" in codes
+    assert dict(serving.encoded_profiles(spark, awkward_dir, folder).select("name", "dba").collect()) == codes
+    expected = {row["row_id"]: codes[row["dba"]] for row in features.to_pylist()}
+    assert dict(scored.select("row_id", "dba_code").collect()) == expected
+    assert scored.where("split = 'test'").count() == len(codes)
 
 
 class Faulty:
