@@ -108,10 +108,9 @@ def hamming_links(
     flips = (chosen for radius in range(max_distance // segments + 1) for chosen in combinations(range(bits), radius))
     ball = F.explode(F.array(*(F.lit(sum(1 << bit for bit in chosen)).cast("long") for chosen in flips)))
     probes = table.select(bucket.alias("home"), F.col("entries").alias("probing"), ball.alias("flip"))
-    probes = probes.withColumn("bucket", F.col("home").bitwiseXOR(F.col("flip")))
+    probes = lookup(probes.withColumn("bucket", F.col("home").bitwiseXOR(F.col("flip"))), crowded, "bucket", "probing")
     # Each of two buckets lies in the other's ball, so only the higher one probes. A lone entry need not probe itself.
-    probes = probes.where((bucket < F.col("home")) | (F.col("flip") == 0) & (F.size("probing") > 1))
-    probes = lookup(probes.select("bucket", "probing"), crowded, "bucket", "probing")
+    probes = probes.where((bucket < F.col("home")) | (F.col("flip") == 0) & (F.greatest(F.size("probing"), blocks) > 1))
     fetched = probes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).join(table, ["bucket", "block"])
 
     def verify(matches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +119,8 @@ def hamming_links(
                 yield pa.record_batch(_stars(a, b), ["a", "b"])
 
     send_code_with_tasks()
-    return fetched.select("probing", "entries").mapInArrow(verify, "a long, b long")
+    # Which stars a task finds depends on the order of its rows. Storing them keeps two attempts from being mixed.
+    return store(fetched.select("probing", "entries").mapInArrow(verify, "a long, b long"), "stars")
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
