@@ -74,7 +74,7 @@ class _Split:
     def __init__(self, archive: pa.NativeFile, file: str, start: int, end: int):
         self._archive, self.size = archive, archive.size()
         self.file, self.start, self.end = file, start, min(end, self.size)
-        self.data = b""
+        self.data, self._last_blank_line = b"", -1
         self.read_to(self.end + len(_MAGIC))
 
     def read_to(self, offset: int) -> bool:
@@ -83,12 +83,13 @@ class _Split:
         missing = min(offset, self.size) - position
         if missing > 0:
             self.data += self._archive.read_at(missing, position)
+            self._last_blank_line = self.data.rfind(BLANK_LINE)
         return missing > 0
 
     def record_at(self, offset: int) -> tuple[bytes, int, int] | None:
         """The header lines, and the start and end of the block, if a well-formed header starts here."""
         place = offset - self.start
-        while self.data.rfind(BLANK_LINE, place) < 0 and self.read_to(offset + 2 * (len(self.data) - place) + 4096):
+        while self._last_blank_line < place and self.read_to(offset + 2 * (len(self.data) - place) + 4096):
             continue
         header = _HEADER.match(self.data, place)
         length = header and _CONTENT_LENGTH.search(header[1])
