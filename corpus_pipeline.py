@@ -12,7 +12,7 @@ from forkcast.llm.packing import pack_pieces
 from forkcast.llm.quality import apply_quality_rules
 from forkcast.llm.simhash import drop_near_duplicates
 from forkcast.llm.substring_dedup import kept_text, remove_repeats
-from forkcast.scratch import distill
+from forkcast.scratch import scratch_folder, scratch_scope, write_and_scan
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -60,7 +60,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to the ``documents`` in ``sf_dir``. Each result is written as Parquet and read again."""
-    docs = jobs.read_corpus_table(spark, sf_dir, "documents")
+    docs, consumed = jobs.read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = distill(spark, name, lambda: stage(spark, jobs.spread(docs), sf_dir))
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = write_and_scan(stage(spark, jobs.spread(docs), sf_dir), f"{folder.path}/rows")
+        if consumed:
+            consumed.remove()
+        consumed = folder
     return docs
