@@ -116,7 +116,9 @@ def pack_pieces(
         loose = packed.where(given_up).select(*loose.columns)
 
     places = reduce(DataFrame.union, settled, packed).select("serial", "sequence_id", "offset")
-    placed = unwrap(rows.join(places, "serial"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    # There is a place per piece, which is too many to broadcast, and a hash join need not sort the token ids.
+    joined = rows.join(places.hint("shuffle_hash"), "serial")
+    placed = unwrap(joined, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
     return Packing(placed, reduce(DataFrame.union, certificates).distinct())
 
 
