@@ -14,7 +14,9 @@ from forkcast.session import send_code_with_tasks
 Built = TypeVar("Built")
 
 ROW = "row"
-SLICE_BYTES = 4 << 20
+BATCH_BYTES = 4 << 20
+SLICE_BYTES = 2 * BATCH_BYTES
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,9 +48,19 @@ def store(df: DataFrame, label: str) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Readies the session for Python tasks. Its Arrow batches are made small unless it has a limit of its own.
+
+    A batch of texts is held several times over, in and outside the JVM, and what is made of it is larger still.
+    """
+    send_code_with_tasks()
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def arrow_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that runs ``kernel`` on Arrow arrays, once per row however often its result is used."""
-    send_code_with_tasks()
+    prepare_tasks(SparkSession.active())
     # Spark would evaluate a deterministic function again for each filter on its result.
     return F.arrow_udf(kernel, returns).asNondeterministic()
 

@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from forkcast.llm.anchors import Ranges, anchor_runs, complement, substrings
 from forkcast.llm.bwt import repeated_starts
-from forkcast.llm.frames import ROW, arrow_function, store, unwrap, whole_text, wrap
+from forkcast.llm.frames import ROW, arrow_function, prepare_tasks, store, unwrap, whole_text, wrap
 from forkcast.llm.texts import as_lists, as_numpy, byte_view, changes, from_bytes, list_bounds, members, owners
 from forkcast.operators.joins import lookup
 from forkcast.scratch import distill
-from forkcast.session import send_code_with_tasks
 
 FRAGMENTS_PER_BUCKET = 500
 # A document is known by its id and the hash of its text, so ids may repeat or be null.
@@ -130,7 +129,7 @@ def _runs(texts: DataFrame, window: int, length: int, with_bytes: bool = True) -
                     columns["bytes"] = substrings(batch["bytes"], runs, window - 1)
                 yield pa.record_batch(columns)
 
-    send_code_with_tasks()
+    prepare_tasks(texts.sparkSession)
     if "unique" not in texts.columns:
         texts = texts.withColumn("unique", F.lit(None).cast("array<long>"))
     returns = "id long, digest long, copies long, start int, end int, anchor long"

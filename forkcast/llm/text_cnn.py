@@ -38,9 +38,9 @@ class HashedTexts:
     @classmethod
     def of(cls, texts: pa.Array, buckets: int) -> "HashedTexts":
         words, sizes, hashes = [np.zeros(0, np.int32)], [np.zeros(0, int)], [np.zeros((0, _HASHES_PER_WORD), np.int32)]
-        for rows in slices(texts, 4 << 20):
+        for rows in slices(texts, 2 << 20):
             data, bounds = byte_view(texts[rows])
-            found, bounds = split_words(from_bytes(_PUNCTUATION_TO_SPACE.take(data), bounds))
+            found, bounds = split_words(from_bytes(_PUNCTUATION_TO_SPACE[data], bounds))
             coded = pc.ascii_lower(found).dictionary_encode()
             forms = pc.utf8_lower(pc.utf8_trim(coded.dictionary, _OTHER_PUNCTUATION))
             stems = pc.utf8_slice_codeunits(forms, 0, STEM_LETTERS).dictionary_encode()

@@ -64,9 +64,7 @@ def train_toxicity(
         texts = examples.where(F.col("label").isin(0, 1)).select(whole_text("text").alias("text"), "lang", "label")
         rows = store(texts.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")}), "examples")
         sample = F.broadcast(_draw_sample(rows, max_fit_rows // 2, max_fit_bytes // 2))
-        drawn = rows.join(sample, ["draw", "label"], "left_semi").select("draw", "label", "text").distinct()
-        fitted = drawn.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
-        network = learner.fit(fitted["text"].combine_chunks(), fitted["label"].to_numpy())
+        network = learner.fit(*_fetch(rows.join(sample, ["draw", "label"], "left_semi")))
 
         unseen = rows.join(sample, "draw", "left_anti").select("lang", "label", _score(spark, network).alias("score"))
         return ToxicityModel(network, write_and_scan(calibrate(unseen, min_calibration_rows), path))
@@ -109,6 +107,16 @@ def _draw_sample(rows: DataFrame, rows_per_label: int, bytes_per_label: int) ->
     return rows.sparkSession.createDataFrame(pa.table({"draw": np.int64(draws), "label": np.int32(labels)}))
 
 
+def _fetch(drawn: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The sample's texts and labels in a fixed order, without the copies that fetching and sorting make."""
+    table = drawn.select("draw", "label", "text").distinct().toArrow()
+    table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
+    texts, labels = table["text"].combine_chunks(), table["label"].to_numpy()
+    del table
+    pa.default_memory_pool().release_unused()
+    return texts, labels
+
+
 def _score(spark: SparkSession, network: TextCnn, text_col: str = "text") -> Column:
     shipped = per_worker(spark, vars(network), lambda arrays: TextCnn(**arrays))
     return map_texts(lambda texts: pa.array(shipped().score(texts)), text_col, "double")
