@@ -19,6 +19,7 @@ from forkcast.llm.texts import as_numpy, bounds_of, byte_view, changes, from_byt
 STEM_LETTERS = 4
 WORDS_AT_ONCE = 8192
 _HASHES_PER_WORD = 3
+_GATE_WEIGHT = 2
 _PUNCTUATION_TO_SPACE = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
 _OTHER_PUNCTUATION = "¡¿«»‹›“”„‘’…–—"
 
@@ -47,7 +48,9 @@ class HashedTexts:
             whole, stem = _hash(forms), _hash(stems.dictionary)[as_numpy(stems.indices)]
             words.append(as_numpy(coded.indices) + sum(map(len, hashes)))
             sizes.append(np.diff(bounds))
-            hashes.append((np.stack((whole, whole >> 32, stem >> 16), axis=1) % buckets).astype(np.int32))
+            slots = np.stack((whole, whole >> 32, stem >> 16), axis=1) % (buckets // _HASHES_PER_WORD)
+            # The table's rows go to the kinds of hash in turn.
+            hashes.append(slots.astype(np.int32) * _HASHES_PER_WORD + np.arange(_HASHES_PER_WORD, dtype=np.int32))
         return cls(np.concatenate(words), bounds_of(np.concatenate(sizes)), np.concatenate(hashes))
 
     def __len__(self) -> int:
@@ -118,7 +121,7 @@ class TextCnn:
 class CnnLearner:
     """Minimises the log loss by AdaGrad. The same texts in the same order give the same model."""
 
-    buckets: int = 1 << 18
+    buckets: int = _HASHES_PER_WORD << 17
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
@@ -144,16 +147,25 @@ class CnnLearner:
                 getattr(model, name)[rows] -= (self.learning_rate * gradient.T / np.sqrt(squares[name][rows])).T
         return model
 
+    def _one_word_filters(self) -> np.ndarray:
+        return np.flatnonzero(np.repeat(self.widths, self.filters_per_width) == 1)
+
+    def _learnt_dimensions(self) -> np.ndarray:
+        """All but the last few, which are fixed gates."""
+        gates = max(len(self._one_word_filters()) - 1, 0).bit_length()
+        return np.arange(self.dimensions) < max(self.dimensions - gates, 1)
+
     def _reach(self) -> np.ndarray:
-        """Which entries of the kernel lie within their filter's width."""
-        widths = np.repeat(self.widths, self.filters_per_width)
-        return np.arange(max(self.widths) * self.dimensions) < widths[:, None] * self.dimensions
+        """Which entries of the kernel are learnt: those within their filter's width, gates aside."""
+        within = np.arange(max(self.widths)) < np.repeat(self.widths, self.filters_per_width)[:, None]
+        return np.kron(within, self._learnt_dimensions())
 
     def _initial_model(self, texts: HashedTexts, labels: np.ndarray, draws: np.random.Generator) -> TextCnn:
         """Max pooling teaches only the words at a peak, and a rare word would seldom get there by chance.
 
         So the first dimension starts as each hash's evidence for label 1 (Li et al., 2017), and every filter starts
-        out responding to it.
+        out responding to it. A word's gates spell the number of a one-word filter, and the other one-word filters are
+        deaf to it. Several telling words then excite several filters, and so outweigh a lone one.
         """
         seen_in = np.zeros((2, self.buckets), np.float32)
         for text, label in enumerate(labels):
@@ -166,8 +178,16 @@ class CnnLearner:
         reach = self._reach()
         kernel = 0.1 * draws.standard_normal(reach.shape, np.float32) * reach
         kernel[:, 0] += 0.5
-        filters = np.ones(len(kernel), np.float32)
-        return TextCnn(embeddings, kernel, -0.5 * filters, filters / len(filters), np.float32([-2]))
+        kernel_bias, weights = (np.full(len(kernel), start, np.float32) for start in (-0.5, 1 / len(kernel)))
+
+        narrow, gates = self._one_word_filters(), np.flatnonzero(~self._learnt_dimensions())
+        signs = 2 * ((np.arange(len(narrow))[:, None] >> np.arange(len(gates))) & 1) - 1
+        embeddings[:, gates] = 0
+        first_hashes = embeddings[::_HASHES_PER_WORD]
+        first_hashes[:, gates] = np.resize(signs, (len(first_hashes), len(gates)))
+        kernel[narrow, 0], kernel[np.ix_(narrow, gates)] = 0.5, _GATE_WEIGHT * signs
+        kernel_bias[narrow], weights[narrow] = -0.75 - _GATE_WEIGHT * len(gates), 1
+        return TextCnn(embeddings, kernel, kernel_bias, weights, np.float32([-3]))
 
     def gradients(self, model: TextCnn, texts: HashedTexts, labels: np.ndarray) -> dict[str, tuple]:
         """For each parameter, the rows that the summed loss depends on, and its gradient there."""
@@ -186,7 +206,7 @@ class CnnLearner:
         by_row = np.zeros((len(rows), self.dimensions), np.float32)
         np.add.at(by_row, row_of_hash, np.repeat(by_vector[used], _HASHES_PER_WORD, axis=0))
         return {
-            "embeddings": (rows, by_row),
+            "embeddings": (rows, by_row * self._learnt_dimensions()),
             "kernel": (..., by_kernel * self._reach()),
             "kernel_bias": (..., np.bincount(filters, at_peak, len(model.kernel))),
             "weights": (..., error @ pooled),

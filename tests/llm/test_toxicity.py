@@ -45,6 +45,18 @@ def test_wider_filters_learn_word_order():
     assert ((model.score(pa.array(map(text, range(2000, 2200)))) >= 0.5) == np.arange(200) % 2).mean() > 0.95
 
 
+def test_two_telling_words_count_for_more_than_one():
+    draws, insults = random.Random(0), [f"{letter}orblat" for letter in "bcdfghjklmnpqrst"]
+
+    def text(n):
+        """Invented words stand in for abuse. A harmless text now and then has one of them."""
+        first, second = draws.sample(insults, 2)
+        return f"{first * (n % 2 or n % 8 == 0)} {prose(n, 10)} {second * (n % 2)}"
+
+    model = CnnLearner().fit(pa.array(map(text, range(2000))), np.arange(2000) % 2)
+    assert ((model.score(pa.array(map(text, range(2000, 2400)))) >= 0.5) == np.arange(400) % 2).mean() > 0.95
+
+
 def test_whole_texts_are_scored_whatever_else_the_row_holds(spark):
     model = train_toxicity(table(spark, [*made_up_examples(400), (None, None, 0), ("x", "en", None)], EXAMPLES), QUICK)
     filler = prose(0, 15) * 20_000
