@@ -1,6 +1,7 @@
 """DataFrame plumbing that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -37,15 +38,21 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name)), F.lit(""))
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Computes ``df`` into the shared checkpoint folder, and frees the shuffle files behind it at once."""
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A query that ends inside the block frees its shuffle files at once."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(df, label)
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Computes ``df`` into the shared checkpoint folder, and frees the shuffle files behind it."""
+    with freeing_shuffles(df.sparkSession):
+        return materialize(df, label)
 
 
 def prepare_tasks(spark: SparkSession) -> None:

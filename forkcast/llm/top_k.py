@@ -3,6 +3,8 @@
 Queries and candidates are cut into blocks, and each pair of blocks, a *tile*, is scored by one matrix product.
 Scores never leave their task. A pass counts them into a histogram per query, the histograms are added up, and the
 bin that holds the k-th score fixes its next ``BIN_BITS`` bits. Once it is known, a last pass emits what reaches it.
+
+The blocks of queries take turns. A pass therefore shuffles about twice the candidates, however many queries there are.
 """
 
 import math
@@ -14,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkcast.llm.frames import store
+from forkcast.llm.frames import freeing_shuffles, store
 from forkcast.llm.texts import as_numpy, list_bounds, members
-from forkcast.session import send_code_with_tasks
+from forkcast.scratch import scratch_path, scratch_scope
+from forkcast.session import parallelism, send_code_with_tasks
 
 BIN_BITS = 9
-QUERIES_PER_PRODUCT = 256
+BLOCK_COMPONENTS = 1 << 21
+MIN_ROWS_PER_TASK = 4096
+SCORES_AT_ONCE = 1 << 20
 _EXCLUDED = -1
 
 
@@ -34,71 +39,81 @@ def top_k_search(
     k: int,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    block_rows: int = 4096,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest inner products, or all if there are fewer.
 
     Ids and components are integers. A query does not find its own id, and ties go to the smaller id. Rows with a
     null id, vector or component take no part, and a short vector counts as padded with zeros. A repeated row is
     a query or candidate of its own. If either side is empty, so is the result. Vectors so large that a score
-    might not fit in 63 bits are refused.
+    might not fit in 63 bits are refused. ``block_rows`` changes no result; by default a block holds about
+    ``BLOCK_COMPONENTS`` numbers.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    asked, offered = (_Blocks.of(side, id_col, vector_col, block_rows) for side in (queries, candidates))
-    scorer = _Scorer(max(asked.width, offered.width), math.ceil(1.001 * asked.max_norm * offered.max_norm))
-    if scorer.bound >= 1 << 62:
-        raise ValueError("Scores of these vectors may not fit in a long.")
-
-    # Of the k-th score, ``prefix`` has the bits found so far, and ``wanted`` is its rank among those that share them.
-    state = asked.rows.select("serial", F.lit(0).cast("long").alias("prefix"), F.lit(k).cast("long").alias("wanted"))
-    for unknown_bits in range((2 * scorer.bound).bit_length(), 0, -BIN_BITS):
-        count = scorer.histograms(unknown_bits)
-        state = store(_narrow(_over_tiles(asked, offered, state, count, "serial prefix wanted n")), "thresholds")
-
-    found = _over_tiles(asked, offered, state, scorer.winners, "serial query_id vec_id score")
-    rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    spark = queries.sparkSession
+    path = scratch_path(spark, "top-k")
+    with scratch_scope(spark), freeing_shuffles(spark):
+        asked, offered = (_Vectors.of(side, id_col, vector_col) for side in (queries, candidates))
+        scorer = _Scorer(max(asked.width, offered.width), math.ceil(1.001 * asked.max_norm * offered.max_norm))
+        if scorer.bound >= 1 << 62:
+            raise ValueError("Scores of these vectors may not fit in a long.")
+        block_rows = block_rows or max(1, BLOCK_COMPONENTS // max(scorer.width, 32))
+        turns = max(1, math.ceil(asked.size / block_rows))
+        tiles = max(1, math.ceil(offered.size / block_rows), min(parallelism(spark), offered.size // MIN_ROWS_PER_TASK))
+        for turn in range(turns):
+            with scratch_scope(spark):
+                found = _search_block(asked.rows.where(_block(turns) == turn), offered.rows, tiles, scorer, k)
+                found.write.parquet(path, mode="append")
+    return spark.read.schema(found.schema).parquet(path)
 
 
 @dataclass(frozen=True)
-class _Blocks:
+class _Vectors:
     rows: DataFrame
-    count: int
+    size: int
     width: int
     max_norm: float
 
     @classmethod
-    def of(cls, df: DataFrame, id_col: str, vector_col: str, block_rows: int) -> "_Blocks":
+    def of(cls, df: DataFrame, id_col: str, vector_col: str) -> "_Vectors":
         named = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))
         usable = named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
         norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
         rows = store(usable.withColumns({"serial": F.monotonically_increasing_id(), "norm": norm}), "vectors")
         size, width, max_norm = rows.agg(F.count("*"), F.max(F.size("vector")), F.max("norm")).first()
-        return cls(rows.drop("norm"), max(1, math.ceil(size / block_rows)), width or 0, max_norm or 0.0)
+        return cls(rows.drop("norm"), size, width or 0, max_norm or 0.0)
 
-    def own_block(self) -> Column:
-        return F.pmod(F.xxhash64("serial"), F.lit(self.count)).cast("int")
 
-    def every_block(self) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(self.count - 1)))
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("serial"), F.lit(blocks)).cast("int")
 
 
 _TileKernel = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, ...]]]
 
 
-def _over_tiles(asked: _Blocks, offered: _Blocks, state: DataFrame, kernel: _TileKernel, columns: str) -> DataFrame:
-    names = columns.split()
+def _search_block(queries: DataFrame, candidates: DataFrame, tiles: int, scorer: "_Scorer", k: int) -> DataFrame:
+    def over_tiles(kernel: _TileKernel, *names: str) -> DataFrame:
+        def run(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            parts = [[np.zeros(0, np.int64)] * len(names), *kernel(asked, offered)]
+            return pa.table([np.concatenate(column) for column in zip(*parts)], names)
 
-    def run(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        parts = [[np.zeros(0, np.int64)] * len(names), *kernel(queries, candidates)]
-        return pa.table([np.concatenate(column) for column in zip(*parts)], names)
+        # The block is small but its copies are not, so many tasks have to make them.
+        asked = queries.join(state, "serial").repartition(min(tiles, parallelism(queries.sparkSession)), "serial")
+        asked = asked.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        paired = asked.groupBy("tile").cogroup(candidates.withColumn("tile", _block(tiles)).groupBy("tile"))
+        return paired.applyInArrow(run, ", ".join(f"{name} long" for name in names))
 
     send_code_with_tasks()
-    queries = asked.rows.join(state, "serial").withColumns({"down": asked.own_block(), "across": offered.every_block()})
-    candidates = offered.rows.withColumns({"down": asked.every_block(), "across": offered.own_block()})
-    tiles = queries.groupBy("down", "across").cogroup(candidates.groupBy("down", "across"))
-    return tiles.applyInArrow(run, ", ".join(f"{name} long" for name in names))
+    # Of the k-th score, ``prefix`` has the bits found so far, and ``wanted`` is its rank among those that share them.
+    state = queries.select("serial", F.lit(0).cast("long").alias("prefix"), F.lit(k).cast("long").alias("wanted"))
+    for unknown_bits in range((2 * scorer.bound).bit_length(), 0, -BIN_BITS):
+        histograms = over_tiles(scorer.histograms(unknown_bits), "serial", "prefix", "wanted", "n")
+        state = store(_narrow(histograms), "thresholds")
+
+    found = over_tiles(scorer.winners, "serial", "query_id", "vec_id", "score")
+    rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _narrow(histograms: DataFrame) -> DataFrame:
@@ -145,8 +160,9 @@ class _Scorer:
 
     def _scores(self, queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
         offered, ids = self._matrix(candidates), candidates["id"].to_numpy()
-        for first in range(0, len(queries), QUERIES_PER_PRODUCT):
-            some = queries.slice(first, QUERIES_PER_PRODUCT)
+        at_once = max(1, SCORES_AT_ONCE // max(len(ids), 1 << BIN_BITS))
+        for first in range(0, len(queries), at_once):
+            some = queries.slice(first, at_once)
             part = {name: some[name].to_numpy() for name in ("serial", "id", "prefix", "wanted")}
             scores = (self._matrix(some) @ offered.T).astype(np.int64) + self.bound
             scores[part["id"][:, None] == ids] = _EXCLUDED

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from forkcast.llm import jobs
+from forkcast.llm import jobs, top_k
 from forkcast.llm.expected import NEAREST_EMBEDDINGS_SQL
 from forkcast.llm.top_k import quantize, top_k_search
 from tests.llm.support import run_sql, table, with_clashes
@@ -35,6 +35,20 @@ def test_the_search_is_exact_across_tiles_with_ties_and_odd_rows(spark, spread):
     assert rows(top_k_search(*sides, k=5, block_rows=16)) == brute_force(queries, vectors, 5)
 
 
+def test_a_block_of_queries_is_bounded_however_many_there_are(spark, monkeypatch):
+    sizes, search = [], top_k._search_block
+
+    def watched(block, *rest):
+        sizes.append(block.count())
+        return search(block, *rest)
+
+    monkeypatch.setattr(top_k, "_search_block", watched)
+    vectors = [(i, [i % 3, 1]) for i in range(90)]
+    both = table(spark, vectors, VECTORS)
+    assert rows(top_k_search(both, both, 2, block_rows=30)) == brute_force(vectors, vectors, 2)
+    assert sum(sizes) == 90 and max(sizes) < 45
+
+
 def test_few_or_no_candidates(spark):
     vectors = [(1, [3, -4]), (2, [-3, 4]), (3, [0, 0])]
     few, none = table(spark, vectors, VECTORS), table(spark, [], VECTORS)
