@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC archives in parallel, however large each one is.
+"""Reading WARC archives in parallel, however large each one is. They may be plain, or gzipped record by record.
 
 A task that starts in the middle of an archive cannot tell a record from text in a payload that looks like one. So
 every task lists the *candidates* in its split, each with the offset at which its successor would start. The true
@@ -7,6 +7,7 @@ candidate the point at which its chain leaves the split, and then across splits,
 """
 
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
@@ -21,7 +22,8 @@ from forkcast.llm.frames import store
 from forkcast.session import parallelism, send_code_with_tasks
 
 BLANK_LINE = b"\r\n\r\n"
-_MAGIC = b"WARC/1."
+_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
+_INFLATE_BYTES = 1 << 14
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n){1,1000})\r\n")
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r$", re.IGNORECASE | re.MULTILINE)
 
@@ -42,7 +44,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20) -> Dat
 
     Header names are in lower case. The payload is what follows the HTTP headers, or the whole block of a record
     that is not HTTP. Empty files and folders have no records. An archive whose chain breaks before its end is an
-    error that names the offset. Tasks read byte ranges through PyArrow, which must be able to reach the files.
+    error that names the offset, and so is one that was gzipped as a whole. Tasks read byte ranges through PyArrow,
+    which must be able to reach the files.
     """
     files = store(spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length"), "archives")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long")))
@@ -71,6 +74,8 @@ def _reachable(origins: DataFrame, candidates: DataFrame, most_hops: int) -> Dat
 class _Split:
     """The bytes of an archive from ``start`` to the ``end`` of its split, and as many more as are asked for."""
 
+    magic = _MAGIC
+
     def __init__(self, archive: pa.NativeFile, file: str, start: int, end: int):
         self._archive, self.size = archive, archive.size()
         self.file, self.start, self.end = file, start, min(end, self.size)
@@ -86,14 +91,53 @@ class _Split:
             self._last_blank_line = self.data.rfind(BLANK_LINE)
         return missing > 0
 
-    def record_at(self, offset: int) -> tuple[bytes, int, int] | None:
-        """The header lines, and the start and end of the block, if a well-formed header starts here."""
+    def successor_of(self, offset: int) -> int | None:
+        """Where the next record would start, if a well-formed header starts here."""
         place = offset - self.start
         while self._last_blank_line < place and self.read_to(offset + 2 * (len(self.data) - place) + 4096):
             continue
-        header = _HEADER.match(self.data, place)
-        length = header and _CONTENT_LENGTH.search(header[1])
-        return length and (header[1], self.start + header.end(), self.start + header.end() + int(length[1]))
+        frame = _frame(self.data, place)
+        return frame and self.start + frame[2] + len(BLANK_LINE)
+
+    def record_at(self, offset: int) -> tuple[bytes, int]:
+        """The bytes that the record here claims as its own, none if there is no record, and where they end."""
+        successor = self.successor_of(offset) or offset
+        self.read_to(successor)
+        return self.data[offset - self.start : successor - self.start], successor
+
+
+class _GzipSplit(_Split):
+    """Each record is a gzip member. A payload that does not compress is stored as it is, with any members in it."""
+
+    magic = _GZIP_MAGIC
+
+    def successor_of(self, offset: int) -> int | None:
+        record, successor = self.record_at(offset)
+        return successor if record else None
+
+    def record_at(self, offset: int) -> tuple[bytes, int]:
+        inflater, record, frame, place = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray(), None, offset - self.start
+        while not inflater.eof:
+            if place == len(self.data) and not self.read_to(2 * (self.start + place) - offset + _INFLATE_BYTES):
+                return b"", offset
+            chunk = self.data[place : place + _INFLATE_BYTES]
+            try:
+                record += inflater.decompress(chunk)
+            except zlib.error:
+                return b"", offset
+            place += len(chunk) - len(inflater.unused_data)
+            frame = frame or _frame(record, 0)
+            # A member is given up as soon as it shows itself to be anything but one record.
+            if not _MAGIC.startswith(record[: len(_MAGIC)]) or frame and len(record) > frame[2] + len(BLANK_LINE):
+                return b"", offset
+        return bytes(record), self.start + place
+
+
+def _frame(data: bytes | bytearray, place: int) -> tuple[bytes, int, int] | None:
+    """The header lines, and the start and end of the block, if a well-formed header starts at ``place``."""
+    header = _HEADER.match(data, place)
+    length = header and _CONTENT_LENGTH.search(header[1])
+    return length and (header[1], header.end(), header.end() + int(length[1]))
 
 
 def _over_splits(starts: DataFrame, split_bytes: int, read: Callable[[_Split], dict], schema: pa.Schema) -> DataFrame:
@@ -102,7 +146,8 @@ def _over_splits(starts: DataFrame, split_bytes: int, read: Callable[[_Split], d
             for file, start in zip(batch["file"].to_pylist(), batch["offset"].to_pylist()):
                 files, name = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", file), safe="/:@"))
                 with files.open_input_file(name) as archive:
-                    columns = read(_Split(archive, file, start, (start // split_bytes + 1) * split_bytes))
+                    kind = _GzipSplit if archive.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC else _Split
+                    columns = read(kind(archive, file, start, (start // split_bytes + 1) * split_bytes))
                 yield pa.record_batch({"file": [file] * len(columns["offset"]), **columns}, schema)
 
     send_code_with_tasks()
@@ -112,10 +157,10 @@ def _over_splits(starts: DataFrame, split_bytes: int, read: Callable[[_Split], d
 
 def _find_candidates(split: _Split) -> dict:
     found = []
-    for magic in re.finditer(re.escape(_MAGIC), split.data):
+    for magic in re.finditer(re.escape(split.magic), split.data):
         offset = split.start + magic.start()
-        if offset < split.end and (record := split.record_at(offset)):
-            found.append((offset, record[2] + len(BLANK_LINE)))
+        if offset < split.end and (successor := split.successor_of(offset)):
+            found.append((offset, successor))
     offsets, successors = np.array(found, np.int64).reshape(-1, 2).T
 
     following = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
@@ -131,17 +176,17 @@ def _read_records(split: _Split) -> dict:
     columns: dict[str, list] = {name: [] for name in _RECORDS.names[1:]}
     offset = split.start
     while offset < split.end:
-        header, start, end = split.record_at(offset) or (None, offset, offset)
-        split.read_to(end + len(BLANK_LINE))
-        if header is None or not split.data.startswith(BLANK_LINE, end - split.start):
+        record, successor = split.record_at(offset)
+        header, start, end = _frame(record, 0) or (None, 0, 0)
+        if header is None or record[end:] != BLANK_LINE:
             raise ValueError(f"{split.file} has no whole record at offset {offset}.")
-        headers, payload, http_headers = _fields(header), split.data[start - split.start : end - split.start], None
+        headers, payload, http_headers = _fields(header), record[start:end], None
         if headers.get("content-type", "").startswith("application/http"):
             http, _, payload = payload.partition(BLANK_LINE)
             http_headers = _fields(http.partition(b"\r\n")[2])
         for column, value in zip(columns.values(), (offset, headers, http_headers, payload)):
             column.append(value)
-        offset = end + len(BLANK_LINE)
+        offset = successor
     return columns
 
 

@@ -1,4 +1,6 @@
+import gzip
 import hashlib
+import random
 
 import pytest
 from pyspark.errors import PythonException
@@ -45,6 +47,28 @@ def test_a_broken_chain_is_an_error(spark, tmp_path, damage):
         read_warc(spark, str(tmp_path), 50).collect()
 
 
+@pytest.mark.parametrize("split_bytes", [400, 10**6])
+def test_gzip_members_inside_payloads_are_not_taken_for_records(spark, tmp_path, split_bytes):
+    # A made-up archive that holds another one, stored without compression.
+    inner = b"".join(gzip.compress(record(block)) for block in (b"a", b"b")) * 9
+    blocks = [b"plain " * 50_000, inner, b"", random.Random(0).randbytes(40_000) + inner, b"\x1f\x8b\x08" * 50, b"last"]
+    archive = b"".join(gzip.compress(record(block), 0 if place else 9) for place, block in enumerate(blocks))
+    assert inner in archive
+    (tmp_path / "crawl.warc.gz").write_bytes(archive)
+    (tmp_path / "plain.warc").write_bytes(record(inner))
+    read = read_warc(spark, str(tmp_path), split_bytes).orderBy("file", "offset").collect()
+    assert [row.payload for row in read] == [*blocks, inner]
+
+
+@pytest.mark.parametrize("records, cut", [(2, None), (1, -3)])
+def test_a_gzip_member_must_be_one_whole_record(spark, tmp_path, records, cut):
+    # The damage is made up for the test.
+    good, damage = gzip.compress(record(b"good")), gzip.compress(record(b"lost") * records)[:cut]
+    (tmp_path / "damaged.warc.gz").write_bytes(good + damage)
+    with pytest.raises(PythonException, match=f"no whole record at offset {len(good)}"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_pages_come_back_and_large_copies_become_revisits(spark, tmp_path, as_if_large):
     large, small = "é" * 500, "x" * 999
     htmls = [*ODD_TEXTS, None, small, small, record(b"inner").decode() * 30, "long " * 400_000, *[large] * 100]
