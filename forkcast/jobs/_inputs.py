@@ -42,7 +42,7 @@ def report_bounds(outputs: Outputs, bounds: Mapping[str, Bounds]) -> None:
 
 def audited_features(raw: DataFrame, preset: Preset, outputs: Outputs) -> DataFrame:
     """``features_of`` that also quarantines the records without a valid date and reports the trim bounds."""
-    cleaned = clean_records(raw, preset=preset)
+    cleaned = clean_records(raw, preset.source_fields, preset, whole_rejects=True)
     outputs.publish("quarantined_dates", cleaned.rejected)
     features = build_features(cleaned.records, preset)
     report_bounds(outputs, features.bounds)

@@ -57,7 +57,9 @@ def trim_outliers(
     All bounds come from the untrimmed input, so the order of ``cols`` does not matter.
     """
     bounds = quantile_bounds(df, cols, probs)
-    return df.where(within_bounds(bounds)), bounds
+    for col, ends in bounds.items():
+        df = filter_range(df, col, *ends)
+    return df, bounds
 
 
 def trim_effects(df: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:

@@ -56,17 +56,20 @@ def _with_date_parts(records: DataFrame) -> DataFrame:
     return records.withColumns(date_parts(F.col("inspection_date"), "inspection"))
 
 
-def clean_records(raw: DataFrame, fields: Sequence[str] = RECORD_FIELDS, preset: Preset = DEPLOYED) -> Cleaned:
+def clean_records(
+    raw: DataFrame, fields: Sequence[str] = RECORD_FIELDS, preset: Preset = DEPLOYED, whole_rejects: bool = False
+) -> Cleaned:
     """Cleans the date and the given ``fields``; no field's result depends on which others are asked for.
 
     The order of the rules matters: modes are taken from unstripped text, and records with an invalid date
-    count towards medians and modes before they are set aside.
+    count towards medians and modes before they are set aside. With ``whole_rejects``, these keep their other
+    fields too.
     """
     fields = [field for field in RECORD_FIELDS if field in fields or field == "inspection_date"]
     text = [field for field in fields if field != "score"]
     defaults = {"action": preset.missing_action, "cuisine_description": OTHER_CUISINE}
 
-    rows = raw.withColumn("_raw", F.struct(*fields))
+    rows = raw.withColumn("_raw", F.struct(*(RECORD_FIELDS if whole_rejects else fields)))
     rows, modes = run_concurrently(
         raw.sparkSession,
         lambda: fill_scores(rows) if "score" in fields else rows,
