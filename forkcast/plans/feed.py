@@ -92,12 +92,13 @@ def usable_pages(taken: DataFrame, audit: DataFrame) -> DataFrame:
 def number_records(decoded: DataFrame, pages: DataFrame) -> DataFrame:
     """The records of ``pages``, with a gapless ``row_id`` in pull, offset and position order.
 
-    Only the pages are put in order; a record's number is its page's first number plus its position.
+    Only the pages are put in order; a record's number is its page's first number plus its position. While those
+    first numbers measure small, no record is shuffled.
     """
     past = Past(pages, [], PAGE)
     starts = past.attach({"first_row_id": past.sum(F.col("num_records"))}).select("response_id", "first_row_id")
-    row_id = F.col("first_row_id") + F.col("position")
-    records = decoded.where(F.col("position").isNotNull()).join(starts, "response_id")
+    row_id, listed = F.col("first_row_id") + F.col("position"), decoded.where(F.col("position").isNotNull())
+    records = lookup(listed, materialize(starts, "page-starts"), "response_id", "position", "inner")
     return records.select(row_id.alias("row_id"), *PAGE, "position", *RECORD_FIELDS)
 
 
