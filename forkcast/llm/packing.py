@@ -9,9 +9,11 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,7 +25,9 @@ from forkcast.operators.columns import Names, as_list
 from forkcast.session import send_code_with_tasks
 
 ID_BYTES = 4
-_PROBE = " It's two  Words,\tone\ncafé: 12.5 "
+_PROBE = " It's two  Words,\tone\ncafé: 12.5 Mr. NO! why? so; "
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = ".,:;!?"
 
 
 def cut_pieces(
@@ -61,20 +65,36 @@ def cut_pieces(
 
 
 class _Tokenize:
-    """A tokenizer that drops white space gives a word the same ids everywhere, so it is asked once per word."""
+    """A tokenizer that drops white space and case gives a word the same ids everywhere, so it is asked once per word.
+
+    Any other gets the whole texts.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        drops_white_space = self._encode([_PROBE])[0] == sum(self._encode(_PROBE.split()), [])
-        self._cache = WordCache(self._encode) if drops_white_space else None
+        self._cache = WordCache(self._encode)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        adds_words = not all(token.content.strip(f"{_LATIN_LETTERS}{_CLOSING_MARKS} ") for token in added)
+        self._by_words = not adds_words and self._word_by_word(pa.array([_PROBE])).to_pylist() == self._encode([_PROBE])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._cache:
-            return self._cache.encode(*split_words(texts))
+        if self._by_words:
+            return self._word_by_word(texts)
         return pa.array([self._encode([text.as_py()])[0] for text in texts], pa.list_(pa.int32()))
 
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        """A plain word is looked up without its capitals and its closing mark, so that its forms share one entry."""
+        words, bounds = split_words(texts)
+        coded = words.dictionary_encode()
+        forms = coded.dictionary
+        stems, marks = pc.ascii_lower(pc.ascii_rtrim(forms, _CLOSING_MARKS)), pc.utf8_ltrim(forms, _LATIN_LETTERS)
+        is_plain = pc.is_in(marks, pa.array(["", *_CLOSING_MARKS]))
+        parted = pc.if_else(is_plain, pc.binary_join_element_wise(stems, marks, " "), forms)
+        ids = self._cache.encode(*split_words(parted)).take(coded.indices)
+        return as_lists(ids.values, as_numpy(ids.offsets)[bounds])
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 

@@ -77,6 +77,7 @@ def test_partitions_with_gaps_exchange_pieces_and_save_sequences(spark):
 @pytest.mark.parametrize("file", [jobs.PACKING_TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, file):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "a " * 64, " \u0301a 's ' s", prose(1, 50_000)]
+    texts += ["End. end.. . ,Ça, J\u030c. IT'S. ß? 7. a-B; <|ENDOFTEXT|>. <|endoftext|>. İ! ×."]
     pieces = cut_pieces(with_clashes(documents(spark, texts)), jobs.tokenizer_path(file), 64, end_id=1)
     assert rows(pieces) == list(true_pieces(enumerate(texts), file, 64))
 
