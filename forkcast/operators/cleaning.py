@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forkcast.functions.numbers import parse_number
 from forkcast.functions.text import map_values, strip
 from forkcast.operators.columns import numeric_columns, text_columns, value_counts
-from forkcast.operators.quantiles import medians
+from forkcast.operators.quantiles import Ranking, medians
 from forkcast.operators.trimming import in_range
 
 MISSING = "N/A"
@@ -30,31 +30,48 @@ def coerce_numeric(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, parse_number(F.col(col)))
 
 
+def _values_by_band(value: Column, bands: Bands) -> dict[str, Column]:
+    ranges = {**bands, OVERALL: (-math.inf, math.inf)}
+    return {name: F.when(in_range(value, *ends, "left"), value) for name, ends in ranges.items()}
+
+
 def band_medians(df: DataFrame, col: str, bands: Bands) -> dict[str, float | None]:
     """The exact median of the values inside each band, and of all values under ``OVERALL``."""
-    value = F.col(col)
-    ranges = {**bands, OVERALL: (-math.inf, math.inf)}
-    return medians(df, {name: F.when(in_range(value, *ends, "left"), value) for name, ends in ranges.items()})
+    return medians(df, _values_by_band(F.col(col), bands))
 
 
 def impute_by_band(
-    df: DataFrame, col: str, by: str, bands: Bands, unbanded: Sequence[str] = (), origin: str | None = None
+    df: DataFrame,
+    col: str,
+    by: str,
+    bands: Bands,
+    unbanded: Sequence[str] = (),
+    origin: str | None = None,
+    fill_rest: bool = False,
 ) -> DataFrame:
     """Fills nulls in ``col`` with the median of the band that ``by`` names.
 
-    Rows whose ``by`` is null or one of ``unbanded`` take the overall median; any other row stays null.
-    The optional column ``origin`` says where a value is from: 'given', 'band', 'overall' or null.
+    Rows whose ``by`` is null or one of ``unbanded`` take the overall median. Any other row stays null or, with
+    ``fill_rest``, takes the median of the column once those are filled, which costs no scan of its own.
+    The optional column ``origin`` says where a value is from: 'given', 'band', 'overall', 'rest' or null.
     """
-    found = band_medians(df, col, bands)
-    label = F.col(by)
+    value, label = F.col(col), F.col(by)
+    takers = {**{band: label == band for band in bands}, OVERALL: label.isNull() | label.isin(*unbanded)}
+    gaps = {(name, "gaps"): F.when(value.isNull() & takes, 0) for name, takes in takers.items() if fill_rest}
+    ranking = Ranking(df, _values_by_band(value, bands) | gaps)
+    found = {name: median for name, (median,) in ranking.quantiles([0.5]).items()}
     sources = {
-        "given": F.col(col),
+        "given": value,
         "band": map_values(label, {band: found[band] for band in bands}),
-        OVERALL: F.when(label.isNull() | label.isin(*unbanded), found[OVERALL]),
+        OVERALL: F.when(takers[OVERALL], found[OVERALL]),
     }
     columns = {col: F.coalesce(*sources.values())}
     if origin:
-        columns[origin] = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in sources.items()))
+        columns[origin] = F.coalesce(*(F.when(source.isNotNull(), name) for name, source in sources.items()))
+    if fill_rest:
+        filled_in = ((found[name], ranking.sizes[name, "gaps"]) for name in takers if found[name] is not None)
+        rest = {col: ranking.median_with(OVERALL, filled_in), origin: "rest"}
+        columns = {name: F.coalesce(column, F.lit(rest[name])) for name, column in columns.items()}
     return df.withColumns(columns)
 
 

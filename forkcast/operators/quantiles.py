@@ -6,7 +6,8 @@ scores are settled by the first pass; no column of doubles needs more than six.
 """
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -91,26 +92,55 @@ def _values_at_ranks(
         bins = _subdivide(values, sorted(unsettled))
 
 
-def exact_quantiles(df: DataFrame, series: Series, probs: Sequence[float]) -> Quantiles:
-    """Each series' quantiles, interpolated linearly at rank ``p * (n - 1)``; None without values."""
-    columns = _named(series)
-    if not columns:
-        return {}
-    values = df.select(*(column.alias(f"series_{i}") for i, column in enumerate(columns.values())))
-    bins = _subdivide(values, [_Bin(i, -math.inf, math.inf, 0, 0) for i in range(len(columns))])
-    sizes = {part.series: part.first + part.size for part in bins}
-    positions = {(i, p): p * (size - 1) for i, size in sizes.items() for p in probs}
-    wanted = {(i, rank(at)) for (i, _), at in positions.items() for rank in (math.floor, math.ceil)}
-    found = _values_at_ranks(values, bins, wanted)
-
-    def quantile(i: int, p: float) -> float | None:
-        if i not in sizes:
+def _interpolate(below: float, above: float, at: float) -> float:
+    return below if below == above else below + (above - below) * (at - math.floor(at))
+
+
+class Ranking:
+    """Answers questions about the sorted values of several series. All of them share the first pass."""
+
+    def __init__(self, df: DataFrame, series: Series):
+        columns = _named(series)
+        self._numbers = {name: i for i, name in enumerate(columns)}
+        self._values = df.select(*(column.alias(f"series_{i}") for i, column in enumerate(columns.values())))
+        whole = [_Bin(i, -math.inf, math.inf, 0, 0) for i in range(len(columns))]
+        self._bins = _subdivide(self._values, whole) if whole else []
+        ends = {part.series: part.first + part.size for part in self._bins}
+        self.sizes = {name: ends.get(i, 0) for name, i in self._numbers.items()}
+
+    def quantiles(self, probs: Sequence[float]) -> Quantiles:
+        """Each series' quantiles, interpolated linearly at rank ``p * (n - 1)``; None without values."""
+        positions = {(i, p): p * (size - 1) for i, size in enumerate(self.sizes.values()) if size for p in probs}
+        wanted = {(i, rank(at)) for (i, _), at in positions.items() for rank in (math.floor, math.ceil)}
+        found = _values_at_ranks(self._values, self._bins, wanted)
+
+        def quantile(i: int, at: float | None) -> float | None:
+            return None if at is None else _interpolate(found[i, math.floor(at)], found[i, math.ceil(at)], at)
+
+        return {name: [quantile(i, positions.get((i, p))) for p in probs] for name, i in self._numbers.items()}
+
+    def median_with(self, name: Hashable, added: Iterable[tuple[float, int]]) -> float | None:
+        """The median that a series would have if each ``(value, copies)`` were added to it."""
+        i, size = self._numbers[name], self.sizes[name]
+        values, copies = zip((-math.inf, 0), *sorted(added))
+        taken = list(accumulate(copies))
+        if (at := (size + taken[-1] - 1) / 2) < 0:
             return None
-        at = positions[i, p]
-        below, above = found[i, math.floor(at)], found[i, math.ceil(at)]
-        return below if below == above else below + (above - below) * (at - math.floor(at))
+        middle = math.floor(at), math.ceil(at)
+        wanted = {(i, rank - n) for rank in middle for n in taken if 0 <= rank - n < size}
+        found = _values_at_ranks(self._values, self._bins, wanted)
+
+        def value_at(rank: int) -> float:
+            # The lowest added values fill some of the ranks up to this one, and the series has to fill the others.
+            own = (found.get((i, rank - n), -math.inf if rank < n else math.inf) for n in taken)
+            return min(map(max, values, own))
+
+        return _interpolate(*map(value_at, middle), at)
 
-    return {name: [quantile(i, p) for p in probs] for i, name in enumerate(columns)}
+
+def exact_quantiles(df: DataFrame, series: Series, probs: Sequence[float]) -> Quantiles:
+    """Each series' quantiles, interpolated linearly at rank ``p * (n - 1)``; None without values."""
+    return Ranking(df, series).quantiles(probs)
 
 
 def quantile_sketches(df: DataFrame, series: Series, probs: Sequence[float], rank_error: float) -> DataFrame:

@@ -12,7 +12,6 @@ from forkcast.operators.cleaning import (
     coerce_numeric,
     column_modes,
     fill_constants,
-    fill_median,
     impute_by_band,
     normalize_missing,
     recode_values,
@@ -43,8 +42,7 @@ def fill_scores(raw: DataFrame) -> DataFrame:
     scores ('overall'), and any other the median of the column once those are filled ('rest').
     """
     parsed = coerce_numeric(raw, "score")
-    by_grade = impute_by_band(parsed, "score", "grade", GRADE_BANDS, PENDING_GRADES, origin="origin")
-    return fill_constants(fill_median(by_grade, ["score"]), {"origin": "rest"})
+    return impute_by_band(parsed, "score", "grade", GRADE_BANDS, PENDING_GRADES, origin="origin", fill_rest=True)
 
 
 def merge_non_critical(records: DataFrame) -> DataFrame:

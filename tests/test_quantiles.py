@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forkcast.operators.quantiles import approx_quantiles, exact_quantiles
+from forkcast.operators.quantiles import Ranking, approx_quantiles, exact_quantiles
 
 PROBS = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
 
@@ -34,3 +34,15 @@ def test_nulls_and_nan_are_not_values(spark):
     df = spark.createDataFrame([(None, 1.0), (float("nan"), None), (None, 2.0)], "x double, y double")
     assert exact_quantiles(df, ["x", "y"], [0.5]) == {"x": [None], "y": [1.5]}
     assert approx_quantiles(df, ["x", "y"], [1.0], 0.01) == {"x": [None], "y": [2.0]}
+
+
+def test_a_median_with_added_values_is_that_of_the_longer_list(spark):
+    rng = np.random.default_rng(2)
+    given = {"many": rng.integers(20, size=30).astype(float).tolist(), "one": [7.0], "none": []}
+    padded = {name: pa.array(values + [None] * (30 - len(values)), pa.float64()) for name, values in given.items()}
+    ranking = Ranking(spark.createDataFrame(pa.table(padded)), list(given))
+    for name, values in given.items():
+        for _ in range(300):
+            added = [(rng.integers(-5, 50) / 2, int(rng.integers(25))) for _ in range(rng.integers(5))]
+            longer = values + [value for value, copies in added for _ in range(copies)]
+            assert ranking.median_with(name, added) == (np.median(longer) if longer else None)
