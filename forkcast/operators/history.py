@@ -14,6 +14,7 @@ from forkcast.functions.numbers import inverse_decay, safe_ratio
 from forkcast.functions.text import equals_flag
 from forkcast.operators.columns import Names
 from forkcast.operators.running import Past
+from forkcast.operators.skew import Slices
 
 
 def prior_count(past: Past, offset: int = 0) -> Column:
@@ -53,7 +54,9 @@ def previous_values(past: Past, cols: Sequence[str], default: str = "Unknown") -
     return [F.coalesce(past.previous(F.col(col)), F.lit(default)) for col in cols]
 
 
-def prior_value_frequency(df: DataFrame, col: str, order: Names, count_as: str, frequency_as: str) -> DataFrame:
+def prior_value_frequency(
+    df: DataFrame, col: str, order: Names, count_as: str, frequency_as: str, slices: Slices | None = None
+) -> DataFrame:
     """Adds how many earlier rows of the whole table have this row's value, plain and decayed."""
-    past = Past(df, col, order)
+    past = Past(df, col, order, slices)
     return past.attach({count_as: past.count(), frequency_as: inverse_decay(past.count())})

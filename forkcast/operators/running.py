@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forkcast.operators.columns import Names, as_list
 from forkcast.operators.joins import is_small
-from forkcast.operators.skew import with_ordered_slices
+from forkcast.operators.skew import Slices, find_slices
 from forkcast.scratch import materialize
 
 
@@ -28,10 +28,13 @@ class Past:
 
         past = Past(records, "restaurant", ["date", "id"])
         past.attach({"visits": past.count(), "last_score": past.previous(F.col("score"))})
+
+    Pasts of the same rows by different keys can share a sample: pass each its ``slices`` from ``find_slices``.
     """
 
-    def __init__(self, df: DataFrame, keys: Names, order: Names):
+    def __init__(self, df: DataFrame, keys: Names, order: Names, slices: Slices | None = None):
         self._df = df
+        self._slices = slices
         self._keys = as_list(keys)
         self._order = as_list(order)
         self._summed: dict[str, Column] = {}
@@ -71,11 +74,11 @@ class Past:
 
     def attach(self, columns: Mapping[str, Column]) -> DataFrame:
         """The input with ``columns`` added."""
-        slices = with_ordered_slices(self._df, self._keys, self._order)
-        if slices is None:
+        slices = self._slices or find_slices(self._df, [self._keys], self._order)[0]
+        if not slices.cuts:
             rows = self._within(self._df, self._keys)
         else:
-            sliced, is_large = slices
+            sliced, is_large = slices.number(self._df), slices.is_large()
             rows = self._add_earlier_slices(self._within(sliced, [*self._keys, "_slice"]), sliced.where(is_large))
             for name in self._matched:
                 rows = self._add_earlier_matches(rows, sliced.where(is_large), name)

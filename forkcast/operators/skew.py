@@ -5,6 +5,8 @@ The sample only steers how work is spread; no result depends on it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,39 +47,60 @@ def hot_keys(df: DataFrame, keys: Names, identity: Names) -> DataFrame:
     )
 
 
-def with_ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column] | None:
-    """Divides each large key into consecutive slices of ``order``; None if no key is large.
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
-    Returns the rows with a ``_slice`` number, which rises with ``order`` within a large key and is null
-    for any other, and a condition that picks the rows of the large keys. Slices hold about equally many
-    rows, however the dates are spread.
+
+@dataclass(frozen=True)
+class Slices:
+    """Where each large key is cut into consecutive slices of ``order``. Without a large key there are no ``cuts``."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    large_keys: set[int]
+    cuts: list[str]
+    """The first row of each slice but a key's first, as JSON, in ascending order."""
+
+    def is_large(self) -> Column:
+        return _key_hash(self.keys).isin(self.large_keys)
+
+    def number(self, df: DataFrame) -> DataFrame:
+        """Adds a ``_slice`` number, which rises with ``order`` within a large key and is null for any other."""
+        cols = [*self.keys, *self.order]
+        kind = ArrayType(df.select(*cols).schema)
+        # A binary search for the number of cuts at or before the row, one bit per step so that it is compiled.
+        sliced = df.withColumn("_slice", F.when(self.is_large(), 0))
+        for step in (1 << bit for bit in reversed(range(len(self.cuts).bit_length()))):
+            # One JSON literal is far cheaper to send and to plan than a literal for each field of each cut.
+            probes = F.from_json(F.lit(f"[{','.join(self.cuts[step - 1 :: 2 * step])}]"), kind)
+            passed = F.when(F.get(probes, F.col("_slice")) <= F.struct(*cols), 1).otherwise(0)
+            sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + passed)
+        return sliced
+
+
+def find_slices(df: DataFrame, groupings: Sequence[Names], order: Sequence[str]) -> list[Slices]:
+    """The slices for each of several ways to group the rows, all from one count and one sample.
+
+    Slices hold about equally many rows, however the dates are spread.
     """
-    cols = [*keys, *order]
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    sample = _slice_sample(df, keys, order)
+    groupings, way = [as_list(keys) for keys in groupings], F.col("_way")
+    places = {f"way_{n}": F.when(way == n, F.struct(*keys, *order)) for n, keys in enumerate(groupings)}
+    place = F.struct(*(column.alias(name) for name, column in places.items()))
+    sample = _slice_sample(df, list(dict.fromkeys(chain(*groupings))), order)
     # A group here is part of the sample, so it has about SAMPLES_PER_SLICE * MAX_SLICES rows at the very most.
     found = (
-        sample.groupBy(key_hash.alias("key"))
-        .agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("sampled"))
-        .select("key", F.posexplode("sampled").alias("place", "row"))
+        sample.select("*", F.posexplode(F.array(*map(_key_hash, groupings))).alias("_way", "_key"))
+        .groupBy(way, "_key")
+        .agg(F.sort_array(F.collect_list(place)).alias("sampled"))
+        .select(way, "_key", F.posexplode("sampled").alias("place", "row"))
         .where((F.col("place") + 1) % SAMPLES_PER_SLICE == 0)
         .orderBy("row")
-        .limit(MAX_CUTS)
-        .select("key", F.to_json("row").alias("cut"))
+        .limit(MAX_CUTS * len(groupings))
+        .select(way, "_key", F.coalesce(*(F.to_json(f"row.{name}") for name in places)))
         .collect()
     )
-    if not found:
-        return None
-    is_large = key_hash.isin({row.key for row in found})
-
-    # A binary search for the number of cuts at or before the row, one bit per step so that it is compiled.
-    sliced = df.withColumn("_slice", F.when(is_large, 0))
-    for step in (1 << bit for bit in reversed(range(len(found).bit_length()))):
-        # One JSON literal is far cheaper to send and to plan than a literal for each field of each cut.
-        probes = ",".join(row.cut for row in found[step - 1 :: 2 * step])
-        probe = F.get(F.from_json(F.lit(f"[{probes}]"), ArrayType(sample.schema)), F.col("_slice"))
-        sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + F.when(probe <= F.struct(*cols), 1).otherwise(0))
-    return sliced, is_large
+    by_way = ([(key, cut) for number, key, cut in found if number == n][:MAX_CUTS] for n in range(len(groupings)))
+    return [Slices(keys, order, set(dict(cuts)), [cut for _, cut in cuts]) for keys, cuts in zip(groupings, by_way)]
 
 
 def over_all_cores(df: DataFrame, identity: Names) -> DataFrame:

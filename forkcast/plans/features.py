@@ -19,6 +19,7 @@ from forkcast.operators.history import (
     prior_value_share,
 )
 from forkcast.operators.running import Past
+from forkcast.operators.skew import Slices, find_slices
 from forkcast.operators.trimming import Bounds, quantile_bounds, trim_outliers, within_bounds
 from forkcast.presets import Preset
 from forkcast.schemas import CRITICAL, NOT_CRITICAL, TIME_ORDER
@@ -44,9 +45,9 @@ def has_violation(preset: Preset) -> Column:
     return pattern_flag(F.col("action"), preset.violation_pattern)
 
 
-def restaurant_past(records: DataFrame) -> Past:
+def restaurant_past(records: DataFrame, slices: Slices | None = None) -> Past:
     """A record's past is its restaurant's earlier records, those of the same day included."""
-    return Past(records, "camis", TIME_ORDER)
+    return Past(records, "camis", TIME_ORDER, slices)
 
 
 def violation_columns(past: Past, preset: Preset) -> dict[str, Column]:
@@ -85,9 +86,9 @@ def code_share_columns(past: Past) -> dict[str, Column]:
     return {"total_by_camis": past.count(), "same_code": same_code, CODE_SHARE: share}
 
 
-def with_code_frequency(records: DataFrame) -> DataFrame:
+def with_code_frequency(records: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Adds how often the record's violation code was cited before, at any restaurant."""
-    return prior_value_frequency(records, "violation_code", TIME_ORDER, "prior_uses", CODE_FREQUENCY)
+    return prior_value_frequency(records, "violation_code", TIME_ORDER, "prior_uses", CODE_FREQUENCY, slices)
 
 
 def with_track_record(records: DataFrame, preset: Preset) -> DataFrame:
@@ -108,14 +109,15 @@ def derive_history(records: DataFrame, preset: Preset) -> Features:
     records that this drops still count towards the track record, but not as code share or previous record.
     """
     wanted = list(dict.fromkeys([*preset.columns, *OUTLIER_COLUMNS]))
-    bounds = {}
+    keys = ["camis", "violation_code"] if preset.trims_code_frequency or CODE_FREQUENCY in wanted else ["camis"]
+    slices, bounds = dict(zip(keys, find_slices(records, keys, TIME_ORDER))), {}
+    if "violation_code" in keys:
+        records = with_code_frequency(records, slices["violation_code"]).drop("prior_uses")
     if preset.trims_code_frequency:
-        records = materialize(with_code_frequency(records).drop("prior_uses"), "code-frequency")
+        records = materialize(records, "code-frequency")
         bounds = quantile_bounds(records, [CODE_FREQUENCY])
-    elif CODE_FREQUENCY in wanted:
-        records = with_code_frequency(records)
 
-    past = restaurant_past(records)
+    past = restaurant_past(records, slices["camis"])
     surviving_past = past.where(within_bounds(bounds)) if bounds else past
     columns = violation_columns(past, preset) | critical_columns(past)
     if "prev_violation_code" in wanted or "prev_critical" in wanted:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from forkcast.operators.joins import lookup
 from forkcast.operators.profiles import latest_record, recency_profiles, rolling_profiles
 from forkcast.operators.running import Past, number_rows
-from forkcast.operators.skew import hot_keys, with_ordered_slices
+from forkcast.operators.skew import find_slices, hot_keys
 from tests.support import assert_same_rows, physical_plan, rows
 
 ORDER = ["day", "id"]
@@ -43,7 +43,7 @@ def test_sliced_history_equals_the_plain_window(events, as_if_large, keys):
             "same": F.count("*").over(earlier.partitionBy(*keys, "amount")),
         }
     )
-    assert with_ordered_slices(events, keys, ORDER) is not None
+    assert find_slices(events, [keys], ORDER)[0].cuts
     assert_same_rows(with_history(Past(events, keys, ORDER)), expected)
 
 
@@ -54,10 +54,18 @@ def test_a_filtered_view_of_the_past_equals_filtering_first(events, as_if_large,
 
 
 def test_no_slice_holds_much_of_the_data_even_on_a_crowded_day(events, as_if_large):
-    sliced, _ = with_ordered_slices(events, ["key"], ORDER)
+    sliced = find_slices(events, ["key"], ORDER)[0].number(events)
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 6000 / 8
 
 
+def test_one_sample_divides_the_large_keys_of_several_groupings(events, as_if_large):
+    for slices in find_slices(events, ["key", ["amount", "key"], "amount"], ORDER):
+        sizes = slices.number(events).groupBy(*slices.keys, "_slice").count()
+        assert sizes.agg(F.max("count")).first()[0] < 6000 / 8
+        shared, alone = (with_history(Past(events, slices.keys, ORDER, given)) for given in (slices, None))
+        assert_same_rows(shared, alone)
+
+
 def test_without_a_large_key_all_history_shares_one_shuffle(events):
     plan = physical_plan(with_history(Past(events.where("length(key) <= 3"), "key", ORDER)))
     assert plan.count("Exchange") == 1 and "Join" not in plan
