@@ -6,11 +6,12 @@ import numpy as np
 
 LEAF_POINTS = 192
 QUERIES_AT_ONCE = 20_000
+_ROUNDING, _TIE_BREAKER = 1e-12, 1e-120
 
 
 def with_tie_breaker(vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Appends a coordinate, far too small to affect a distance, along which equal vectors can be divided."""
-    return np.column_stack([vectors, ids * 1e-120])
+    return np.column_stack([vectors, ids * _TIE_BREAKER])
 
 
 class KdTree:
@@ -94,19 +95,27 @@ def search(
     limits = limits.copy()
 
     def visit(members: np.ndarray, asking: np.ndarray) -> None:
-        # A matrix product rules out most queries quickly; only the rest get exact differences.
+        # A matrix product rules out most pairs quickly; only the rest get exact differences.
         here, there = points[members] - points[members[0]], queries[asking] - points[members[0]]
-        shrunk_norms = [(1 - 1e-12) * (side**2).sum(axis=1) for side in (here, there)]
-        at_least = (shrunk_norms[0] - 2 * there @ here.T).min(axis=1) + shrunk_norms[1]
-        asking = asking[at_least <= limits[asking]]
-        offsets = queries[asking, None, :-1] - points[None, members, :-1]
-        found = np.einsum("qpd,qpd->qp", offsets, offsets)
-        found[(query_ids[asking, None] == ids[members]) | (found > limits[asking, None])] = np.inf
-        all_squares = np.hstack([squares[asking], found])
-        all_ids = np.hstack([nearest[asking], np.broadcast_to(ids[members], found.shape)])
-        best = np.lexsort((all_ids, all_squares))[:, :k]
-        squares[asking] = np.take_along_axis(all_squares, best, axis=1)
-        nearest[asking] = np.take_along_axis(all_ids, best, axis=1)
+        norms = [(side**2).sum(axis=1) for side in (here, there)]
+        at_least = (1 - _ROUNDING) * norms[0] - 2 * there @ here.T
+        near = np.flatnonzero(at_least.min(axis=1) + (1 - _ROUNDING) * norms[1] <= limits[asking])
+        asking, at_least = asking[near], at_least[near] + (1 - _ROUNDING) * norms[1][near, None]
+        at_least[query_ids[asking, None] == ids[members]] = np.nan
+        reach = limits[asking]
+        if len(members) > k and np.isinf(reach).any():
+            doubt = 2 * _ROUNDING * (norms[0].max() + norms[1][near]) + _TIE_BREAKER
+            reach = np.fmin(reach, np.partition(at_least, k - 1, axis=1)[:, k - 1] + doubt)
+        query, member = np.nonzero(at_least <= reach[:, None])
+        offsets = queries[asking[query], :-1] - points[members[member], :-1]
+        found = np.einsum("pd,pd->p", offsets, offsets)
+        found[found > limits[asking[query]]] = np.inf
+
+        owners = np.concatenate([np.arange(len(asking)).repeat(k), query])
+        all_squares, all_ids = np.append(squares[asking], found), np.append(nearest[asking], ids[members[member]])
+        order = np.lexsort((all_ids, all_squares, owners))
+        best = order[np.searchsorted(owners[order], np.arange(len(asking)))[:, None] + np.arange(k)]
+        squares[asking], nearest[asking] = all_squares[best], all_ids[best]
         limits[asking] = np.minimum(limits[asking], squares[asking, -1])
 
     home = tree.box_of(queries)
