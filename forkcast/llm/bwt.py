@@ -17,6 +17,7 @@ from forkcast.llm.texts import bounds_of, changes, members
 
 END = 0
 SHARD_SYMBOLS = 40_000
+_LOW_HALF = (1 << 32) - 1
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -42,44 +43,94 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+class _Interleave:
+    """The merged order of the rows as far as it is known: a series of blocks, whose rows are equal so far.
+
+    When a block splits, one part keeps its number. The others *leave*, and each notes if it lies before that part.
+    """
+
+    def __init__(self, rows: np.ndarray, opens: np.ndarray, depth: int):
+        self.common = np.where(opens, 0, depth)
+        self._block_of, self._start, self._size = np.zeros((3, len(rows)), np.int64)
+        self._lies_before = np.zeros(len(rows), bool)
+        starts, sizes = _runs(opens)
+        self._blocks = 0
+        self._add_blocks(rows, starts, sizes, False)
+
+    def _add_blocks(self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, before: np.ndarray | bool) -> None:
+        new = slice(self._blocks, self._blocks + len(sizes))
+        self._start[new], self._size[new], self._lies_before[new] = starts, sizes, before
+        self._block_of[rows] = np.arange(new.start, new.stop).repeat(sizes)
+        self._blocks = new.stop
+
+    def refine(self, rows: np.ndarray, successors: np.ndarray, known: int) -> np.ndarray:
+        """Parts the ``rows``, whose ``successors`` have just left their blocks, and returns those that leave in turn.
+
+        Both are in merged order. The other rows of their blocks, the *rest*, stay together without being visited.
+        """
+        blocks, via = self._block_of.take(rows), self._block_of.take(successors)
+        opens_block = changes(blocks)
+        firsts, sizes = _runs(opens_block | changes(via))
+        heads, parts = _runs(opens_block.take(firsts))
+        old, before = blocks[opens_block], self._lies_before.take(via.take(firsts))
+
+        rest_start, rest_size = self._start.take(old), self._size.take(old) - np.add.reduceat(sizes, heads)
+        starts = firsts + (rest_start - firsts.take(heads)).repeat(parts) + rest_size.repeat(parts) * ~before
+        rest_start += np.add.reduceat(sizes * before, heads)
+        # Where there is no rest, the largest part takes its role.
+        emptied = np.flatnonzero(rest_size == 0)
+        largest = np.maximum.reduceat(sizes << 32 | np.arange(len(sizes)), heads).take(emptied) & _LOW_HALF
+        rest_start[emptied], rest_size[emptied] = starts.take(largest), sizes.take(largest)
+        self._start[old], self._size[old] = rest_start, rest_size
+        borders = np.concatenate((starts, rest_start))
+        self.common[borders] = np.minimum(self.common.take(borders), known)
+
+        side = starts - rest_start.repeat(parts)
+        leaving = np.flatnonzero(side)
+        rows = rows.compress((side != 0).repeat(sizes))
+        self._add_blocks(rows, starts.take(leaving), sizes.take(leaving), side.take(leaving) < 0)
+        return rows
+
+    def rows(self) -> np.ndarray:
+        """The row at each place. Rows that still share a block keep the order of their numbers."""
+        places, shared = self._start.take(self._block_of), self._size.take(self._block_of) > 1
+        alone, tied, rows = np.flatnonzero(~shared), np.flatnonzero(shared), np.full(len(places), -1)
+        rows[places.take(alone)] = alone
+        rows[rows < 0] = np.sort(places.take(tied) << 32 | tied) & _LOW_HALF
+        return rows
+
+
+def _runs(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run, given where they open."""
+    bounds = np.concatenate((opens.nonzero()[0], [len(opens)]))
+    return bounds[:-1], bounds[1:] - bounds[:-1]
+
+
 def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Orders the rows of all ``transforms`` by the first ``depth`` symbols of their suffixes.
 
     Returns the interleave, as row numbers into the transforms laid end to end, and for each place in it the length
     of the prefix shared with the place before, up to ``depth``.
 
-    Rows that are equal so far form a block. A block can only split if the block one symbol further on has just
-    split, so a step visits just those rows, and a long match costs nothing until it ends.
+    A block can only split if the block one symbol further on has just split, and following all parts of that but
+    one is enough (Hopcroft, 1971). So a long match costs nothing until it ends, and then only for who departs from it.
     """
     bases = bounds_of([len(transform) for transform in transforms])
     preceding = np.concatenate(transforms)
     later = np.concatenate([base + np.argsort(bwt, kind="stable") for base, bwt in zip(bases, transforms)])
-    places = np.arange(len(later))
-    earlier, block_of = np.empty_like(later), np.empty_like(later)
-    earlier[later] = places
-
-    rows = np.argsort(preceding[later], kind="stable")
-    leading = preceding[later[rows]]
-    opens = changes(leading) | (leading == END)
-    block_of[rows] = np.maximum.accumulate(places * opens)
-    interleave, common = rows.copy(), np.where(opens, 0, depth)
+    earlier, leading = np.empty_like(later), preceding.take(later)
+    earlier[later] = np.arange(len(later))
+
+    rows = leading.argsort(kind="stable")
+    leading = leading.take(rows)
+    interleave = _Interleave(rows, changes(leading) | (leading == END), depth)
     for known in range(1, depth):
-        symbols = preceding[rows]
-        sources = rows[np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == END) :]]
-        if not len(sources):
+        symbols = preceding.take(rows)
+        successors = rows.take(symbols.argsort(kind="stable")[np.count_nonzero(symbols == END) :])
+        if not len(successors):
             break
-        rows = earlier[sources]
-        parts, blocks = changes(block_of[sources]), block_of[rows]
-        firsts = np.flatnonzero(changes(blocks))
-        sizes = np.diff(firsts, append=len(rows))
-        parts[firsts] = False
-        moved = np.flatnonzero(np.repeat(np.logical_or.reduceat(parts, firsts), sizes))
-        targets = moved + np.repeat(blocks[firsts] - firsts, sizes)[moved]
-        rows, parts = rows[moved], parts[moved]
-        interleave[targets] = rows
-        common[targets[parts]] = known
-        block_of[rows] = np.maximum.accumulate(np.where(parts, targets, blocks[moved]))
-    return interleave, common
+        rows = interleave.refine(earlier.take(successors), successors, known)
+    return interleave.rows(), interleave.common
 
 
 def repeated_starts(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:

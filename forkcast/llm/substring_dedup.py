@@ -29,7 +29,7 @@ from forkcast.llm.texts import as_lists, as_numpy, byte_view, changes, from_byte
 from forkcast.operators.joins import lookup
 from forkcast.scratch import distill
 
-FRAGMENTS_PER_BUCKET = 500
+FRAGMENTS_PER_BUCKET = 2000
 # A document is known by its id and the hash of its text, so ids may repeat or be null.
 _OWNER = ("id", "digest")
 

@@ -52,6 +52,20 @@ def test_merging_gives_the_order_and_common_prefixes_of_all_suffixes(texts):
     assert common.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in zip(merged, merged[1:]))]
 
 
+@pytest.mark.parametrize("depth", [1, 7, 60])
+def test_merging_many_near_copies_orders_them_up_to_the_depth(depth):
+    draws = np.random.default_rng(0)
+    copies = np.tile(draws.integers(1, 4, 80, np.uint8), (40, 1))
+    copies[np.arange(30), draws.integers(80, size=30)] = draws.integers(1, 5, 30)
+    shards = [np.append(text, np.uint8(0)) for text in copies]
+    orders = [suffix_array(symbols) for symbols in shards]
+    prefixes = [text[start : start + depth].tobytes() for text, order in zip(copies, orders) for start in order]
+    interleave, common = merge_transforms([symbols[order - 1] for symbols, order in zip(shards, orders)], depth)
+    merged = [prefixes[row] for row in interleave]
+    assert sorted(interleave) == list(range(len(prefixes))) and merged == sorted(prefixes)
+    assert common.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in zip(merged, merged[1:]))]
+
+
 @settings(deadline=None)
 @given(short_texts, st.integers(1, 8))
 def test_repeated_intervals_hold_exactly_the_repeated_windows(texts, window):
