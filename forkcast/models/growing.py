@@ -62,7 +62,7 @@ class SplitRules:
         summed = [target, weight, None][: 3 if least_rows > 2 else 2]
         totals = np.array([[target[rows].sum()], [weight.sum()], [len(rows)]])[: len(summed)]
         drawn = min(self.features_per_split or len(features), len(features))
-        above = None
+        widths, above = bins.max(axis=1, initial=0).astype(np.intp) + 1, None
         for depth in range(self.max_depth + 1):
             nodes = totals.shape[1]
             feature, last_bin = np.full(nodes, _NO_FEATURE), np.full(nodes, _ALL_BINS, np.uint8)
@@ -76,35 +76,42 @@ class SplitRules:
                 above = None
             if drawn < len(features):
                 candidates = features[np.argsort(draws.random((len(tried), len(features))))[:, :drawn].T]
-                left = _left_sums(bins, summed, rows, node, candidates, len(tried))
+                left = _left_sums(bins, widths, summed, rows, node, candidates, len(tried))
             else:
                 candidates = np.broadcast_to(features[:, None], (drawn, len(tried)))
-                left = _left_sums_of_children(bins, summed, rows, node, features, len(tried), above)
-            gain, candidate, cut = self._best_splits(left)
+                left = _left_sums_of_children(bins, widths, summed, rows, node, features, len(tried), above)
+            gain, candidate, cut, going_left = self._best_splits(left)
 
             split = np.flatnonzero(gain >= max(self.min_split_gain, _ROUNDING))
             chosen, cut = candidates[candidate[split], split], cut[split]
             feature[tried[split]], last_bin[tried[split]] = chosen, cut
             gains += np.bincount(chosen, gain[split], len(gains))
-            sides = left[:, candidate[split], split, cut], left[:, 0, split, -1]
-            totals = np.stack((sides[0], sides[1] - sides[0]), axis=2).reshape(len(summed), -1)
-            above = left.take(split, axis=2) if drawn == len(features) else None
+            sides = np.stack((going_left, left[0][:, -1] - going_left), axis=2)
+            totals = sides.take(split, axis=1).reshape(len(summed), -1)
+            above = [sums.take(split, axis=2) for sums in left] if drawn == len(features) else None
             rows, node = _within(rows, node, split, len(tried))
             node = 2 * node + (bins.ravel().take((chosen * bins.shape[1]).take(node) + rows) > cut.take(node))
         parts = *(np.concatenate(part) for part in zip(*levels)), gains
         return Tree(*(part.astype(kind) for part, kind in zip(parts, TREE_TYPES)))
 
-    def _best_splits(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each node, the gain, candidate and last left bin of its best split."""
-        right = left[..., -1:] - left
-        merit = sum(np.square(side[0]) / (side[1] + (self.penalty + _ROUNDING)) for side in (left, right))
-        unsplit = merit[0, :, -1].copy()
-        if len(left) > 2:
-            merit *= np.minimum(left[2], right[2]) >= self.min_leaf_rows
-        cuts = merit.argmax(axis=2)
-        best = np.take_along_axis(merit, cuts[..., None], axis=2)[..., 0]
-        candidate, nodes = best.argmax(axis=0), np.arange(best.shape[1])
-        return (best[candidate, nodes] - unsplit) / 2, candidate, cuts[candidate, nodes]
+    def _merit(self, sums: np.ndarray) -> np.ndarray:
+        return np.square(sums[0]) / (sums[1] + (self.penalty + _ROUNDING))
+
+    def _best_splits(self, left: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """For each node, the gain, candidate, last left bin and left sums of its best split."""
+        whole = left[0][:, -1]
+        best, going_left = np.zeros(whole.shape[1]), np.zeros_like(whole)
+        candidate, cut = np.zeros((2, len(best)), np.intp)
+        for place, sums in enumerate(left):
+            right = sums[:, -1:] - sums
+            merit = self._merit(sums) + self._merit(right)
+            if len(sums) > 2:
+                merit *= np.minimum(sums[2], right[2]) >= self.min_leaf_rows
+            better = np.flatnonzero(merit.max(axis=0) > best)
+            cuts = merit.take(better, axis=1).argmax(axis=0)
+            best[better], going_left[:, better] = merit[cuts, better], sums[:, cuts, better]
+            candidate[better], cut[better] = place, cuts
+        return (best - self._merit(whole)) / 2, candidate, cut, going_left
 
 
 def _within(rows: np.ndarray, node: np.ndarray, kept: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,39 +126,46 @@ def _within(rows: np.ndarray, node: np.ndarray, kept: np.ndarray, nodes: int) ->
 
 
 def _left_sums(
-    bins: np.ndarray, summed: list, rows: np.ndarray, node: np.ndarray, candidates: np.ndarray, nodes: int
-) -> np.ndarray:
-    """Each of ``summed``, or the row count for None, by candidate and node, up to and including each bin.
+    bins: np.ndarray,
+    widths: np.ndarray,
+    summed: list,
+    rows: np.ndarray,
+    node: np.ndarray,
+    candidates: np.ndarray,
+    nodes: int,
+) -> list[np.ndarray]:
+    """For each candidate: each of ``summed``, or the row count for None, up to and including each bin, by node.
 
-    A candidate is one feature for all nodes, or a feature for each.
+    A candidate is one feature for all nodes, or a feature for each. ``widths`` has each feature's number of bins.
     """
-    width = int(bins.max(initial=0)) + 1
-    values = [None if column is None else column.take(rows) for column in summed]
-    sums, first_cell = np.empty((len(summed), len(candidates), nodes, width)), node * width
-    for place, feature in enumerate(candidates):
+    values, found = [None if column is None else column.take(rows) for column in summed], []
+    for feature in candidates:
         if feature.ndim:
-            cell = first_cell + bins.ravel().take((feature * bins.shape[1]).take(node) + rows)
+            cell = bins.ravel().take((feature * bins.shape[1]).take(node) + rows) * np.intp(nodes)
         else:
-            cell = first_cell + bins[feature].take(rows)
-        for kind, column in enumerate(values):
-            np.cumsum(np.bincount(cell, column, nodes * width).reshape(nodes, width), axis=1, out=sums[kind, place])
-    return sums
+            cell = bins[feature].take(rows) * np.intp(nodes)
+        cell += node
+        sums = np.empty((len(summed), widths[feature].max(), nodes))
+        for column, out in zip(values, sums):
+            np.bincount(cell, column, out.size).reshape(out.shape).cumsum(axis=0, out=out)
+        found.append(sums)
+    return found
 
 
 def _left_sums_of_children(
     bins: np.ndarray,
+    widths: np.ndarray,
     summed: list,
     rows: np.ndarray,
     node: np.ndarray,
     features: np.ndarray,
     nodes: int,
-    parents: np.ndarray | None,
-) -> np.ndarray:
+    parents: list[np.ndarray] | None,
+) -> list[np.ndarray]:
     """Given the sums of the ``parents``, only the smaller child of each is counted. The other is the difference."""
     if parents is None:
-        return _left_sums(bins, summed, rows, node, features, nodes)
+        return _left_sums(bins, widths, summed, rows, node, features, nodes)
     smaller = np.arange(0, nodes, 2) + np.bincount(node, minlength=nodes).reshape(-1, 2).argmin(axis=1)
-    counted = _left_sums(bins, summed, *_within(rows, node, smaller, nodes), features, len(smaller))
-    sums = np.empty((*parents.shape[:2], nodes, parents.shape[3]))
-    sums[:, :, smaller], sums[:, :, smaller ^ 1] = counted, parents - counted
-    return sums
+    counted = _left_sums(bins, widths, summed, *_within(rows, node, smaller, nodes), features, len(smaller))
+    in_order = np.argsort(np.concatenate((smaller, smaller ^ 1)))
+    return [np.dstack((own, both - own)).take(in_order, axis=2) for own, both in zip(counted, parents)]
