@@ -17,8 +17,9 @@ from forkcast.models.ensembles import as_matrix
 from forkcast.models.scoring import VECTOR, Model, assemble_features
 from forkcast.scratch import materialize
 
-# Tree learners exchange statistics per partition and node, so small partitions cost more than they gain.
-ROWS_PER_PARTITION = 250_000
+# Tree learners exchange statistics per partition and node, so beyond a few, small partitions cost more than they gain.
+FEW_PARTITIONS = 8
+ROWS_PER_SMALL_PARTITION, ROWS_PER_PARTITION = 25_000, 250_000
 # The default bound on the examples that a tree ensemble is fitted to.
 MAX_FIT_ROWS = 500_000
 
@@ -37,7 +38,7 @@ class Examples:
         size = train.count()
         if not size:
             raise ValueError("There are no rows to train on.")
-        partitions = max(2, math.ceil(size / ROWS_PER_PARTITION))
+        partitions = max(2, min(size // ROWS_PER_SMALL_PARTITION, FEW_PARTITIONS), math.ceil(size / ROWS_PER_PARTITION))
         identified = train.withColumn("example_id", F.xxhash64(*train.columns))
         arranged = identified.repartition(partitions, "example_id").sortWithinPartitions("example_id")
         rows = assemble_features(arranged, features).select("example_id", "label", VECTOR)
