@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from forkcast.jobs.cleaning import ordered_export
 from forkcast.jobs.features import build_features_deployed
-from forkcast.operators.cleaning import fill_median, fill_mode, final_fill, normalize_missing
+from forkcast.operators.cleaning import fill_median, fill_mode, final_fill, impute_by_band, normalize_missing
 from forkcast.operators.profiling import field_profile
 from forkcast.operators.trimming import filter_range
 from forkcast.plans.cleaning import clean_records
@@ -21,6 +21,14 @@ def test_the_median_is_interpolated_and_replaces_nan_too(spark):
     assert rows(fill_median(df)) == [(1,), (2,), (2.5,), (2.5,), (3,), (10,)]
 
 
+def test_the_rest_take_the_median_of_the_column_once_the_bands_are_filled(spark):
+    given = [(1.0, "low"), (20.0, None), (30.0, None), *[(None, "low")] * 3, (None, "unknown"), (None, "unseen")]
+    df, bands = spark.createDataFrame(given, "x double, band string"), {"low": (0, 10), "unseen": (50, 60)}
+    filled = impute_by_band(df, "x", "band", bands, origin="origin", fill_rest=True)
+    assert rows(filled.where("origin = 'rest'")) == [(1, "unknown", "rest"), (1, "unseen", "rest")]
+    assert rows(filled.drop("origin")) == rows(fill_median(impute_by_band(df, "x", "band", bands)))
+
+
 def test_the_smallest_value_wins_a_tied_mode_and_an_empty_column_has_none(spark):
     df = spark.createDataFrame([("b", None), ("a", None), (None, None)], "x string, y string")
     assert rows(fill_mode(df)) == [("a", None), ("a", None), ("b", None)]
