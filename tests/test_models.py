@@ -1,5 +1,6 @@
 """The learners, with few trees, on a problem whose answer is known."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -137,3 +138,23 @@ def test_importances_add_up_to_one_and_find_the_signal(examples):
 def test_there_must_be_rows_to_train_on(spark):
     with pytest.raises(ValueError, match="no rows"):
         Examples.of(problem(spark, 0).limit(0), FEATURES)
+
+
+def meeting_boosting(fits):
+    """A small ``Boosting`` that goes on only once this many of its fits have begun."""
+    all_begun = threading.Barrier(fits, timeout=60)
+
+    class Meeting(Boosting):
+        def fit(self, examples):
+            all_begun.wait()
+            return super().fit(examples)
+
+    return Meeting(rounds=2, rules=SplitRules(max_depth=2))
+
+
+def test_stacking_boosts_all_folds_at_once_and_samples_each_fold_once(examples, monkeypatch):
+    sampled, sample = [], Examples.sample
+    monkeypatch.setattr(Examples, "sample", lambda self, max_rows: sampled.append(self) or sample(self, max_rows))
+    monkeypatch.setattr(Examples, "fits_at_once", 2)
+    Stacking((LEARNERS["random_forest"], meeting_boosting(3)), folds=2).fit(examples.with_rows(examples.rows))
+    assert len(sampled) == 3
