@@ -17,6 +17,7 @@ from forkcast.sources.pages import HTTP_OK, page_keys, page_records, page_size
 
 PAGE = ["pull_id", "page_offset"]
 _RESPONSE = ["response_id", *PAGE, "page_limit", "status_code"]
+_RESPONSE_KEY = ["pull_id", "response_id"]
 
 
 def _delivered_body() -> Column:
@@ -96,9 +97,9 @@ def number_records(decoded: DataFrame, pages: DataFrame) -> DataFrame:
     first numbers measure small, no record is shuffled.
     """
     past = Past(pages, [], PAGE)
-    starts = past.attach({"first_row_id": past.sum(F.col("num_records"))}).select("response_id", "first_row_id")
+    starts = past.attach({"first_row_id": past.sum(F.col("num_records"))}).select(*_RESPONSE_KEY, "first_row_id")
     row_id, listed = F.col("first_row_id") + F.col("position"), decoded.where(F.col("position").isNotNull())
-    records = lookup(listed, materialize(starts, "page-starts"), "response_id", "position", "inner")
+    records = lookup(listed, materialize(starts, "page-starts"), _RESPONSE_KEY, "position", "inner")
     return records.select(row_id.alias("row_id"), *PAGE, "position", *RECORD_FIELDS)
 
 
@@ -116,7 +117,7 @@ def key_census(responses: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("objects")).otherwise(0))
 
     return (
-        parsed.join(usable.select("response_id"), "response_id", "left_semi")
+        parsed.join(usable.select(*_RESPONSE_KEY), _RESPONSE_KEY, "left_semi")
         .select(F.inline("keys"))
         .groupBy("json_key")
         .agg(

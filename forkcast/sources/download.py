@@ -20,6 +20,8 @@ from forkcast.session import send_code_with_tasks
 from forkcast.sources.pages import HTTP_OK, page_objects
 
 RESPONSE_IDS_PER_PULL = 10**10
+# Response ids start over after this many pulls, so that they fit a bigint whatever the pull's id.
+PULLS_PER_CYCLE = 2**63 // RESPONSE_IDS_PER_PULL
 RESPONSE_SCHEMA = f"{TABLE_SCHEMAS['feed_pages']}, num_records int, gave_up boolean"
 
 PageFetcher = Callable[[int, int], tuple[int | None, str | None]]
@@ -70,7 +72,7 @@ class PagedFeed:
             status, body = self.fetch(page * self.page_size, self.page_size)
             objects = page_objects(body) if status == HTTP_OK else None
             yield {
-                "response_id": pull_id * RESPONSE_IDS_PER_PULL + page * self.tries + attempt,
+                "response_id": pull_id % PULLS_PER_CYCLE * RESPONSE_IDS_PER_PULL + page * self.tries + attempt,
                 "pull_id": pull_id,
                 "page_offset": page * self.page_size,
                 "page_limit": self.page_size,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forkcast.jobs.feed import download_feed, ingest
 from forkcast.plans.feed import key_census
 from forkcast.schemas import TABLE_SCHEMAS
-from forkcast.sources.download import DownloadError, PagedFeed, UrlFetcher
+from forkcast.sources.download import PULLS_PER_CYCLE, DownloadError, PagedFeed, UrlFetcher, read_paged_json
 from forkcast.sources.pages import page_objects, page_records
 from forkcast.sources.published import Outputs
 from tests.samples import START
@@ -109,3 +109,13 @@ def test_a_download_that_loses_a_page_publishes_nothing(spark, tmp_path):
     with pytest.raises(DownloadError, match="offset 2"):
         download_feed(spark, PagedFeed(fetch, page_size=2, connections=3, backoff_seconds=0), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_pulls_with_large_ids_are_downloaded_and_kept_apart(spark, tmp_path):
+    def pull(pull_id, camis):
+        fetch = feed_of_files(tmp_path / f"feed-{camis}", {0: page(camis), 1: "[]"})
+        return read_paged_json(spark, PagedFeed(fetch, page_size=2, connections=2, backoff_seconds=0), pull_id)
+
+    first, second = 10**12, 10**12 + PULLS_PER_CYCLE
+    records = ingest(pull(first, 7).union(pull(second, 8)), Outputs(spark, str(tmp_path / "out")))
+    assert rows(records.select("row_id", "pull_id", "camis")) == [(0, first, "7"), (1, second, "8")]
