@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forkcast.plans import feed
 from forkcast.scratch import materialize, scratch_scope
 from forkcast.sources.download import PagedFeed, read_paged_json
+from forkcast.sources.pages import few_bodies_at_once
 from forkcast.sources.published import Outputs
 from forkcast.sources.tables import read_responses, write_table
 
@@ -12,7 +13,8 @@ from forkcast.sources.tables import read_responses, write_table
 def ingest(responses: DataFrame, outputs: Outputs) -> DataFrame:
     """Publishes the ``raw_records`` of complete pulls, with the ``pull_audit`` and the ``bad_responses``."""
     with scratch_scope(responses.sparkSession):
-        decoded = materialize(feed.decode_responses(responses), "decoded")
+        with few_bodies_at_once(responses.sparkSession):
+            decoded = materialize(feed.decode_responses(responses), "decoded")
         summaries = materialize(feed.summaries_of(decoded), "responses")
         outputs.publish("bad_responses", feed.bad_responses(summaries))
         taken = materialize(feed.taken_pages(summaries), "taken-pages")
@@ -38,7 +40,8 @@ def ingest_feed_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feed_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks every pull for failed, malformed and missing pages."""
-    summaries = materialize(feed.summarize_responses(read_responses(spark, data_dir)), "responses")
+    with few_bodies_at_once(spark):
+        summaries = materialize(feed.summarize_responses(read_responses(spark, data_dir)), "responses")
     return feed.audit_pulls(summaries, feed.taken_pages(summaries))
 
 

@@ -13,7 +13,7 @@ from forkcast.operators.profiles import latest_record
 from forkcast.operators.running import Past
 from forkcast.schemas import RECORD_FIELDS
 from forkcast.scratch import materialize
-from forkcast.sources.pages import HTTP_OK, page_keys, page_records, page_size
+from forkcast.sources.pages import HTTP_OK, few_bodies_at_once, page_keys, page_records, page_size
 
 PAGE = ["pull_id", "page_offset"]
 _RESPONSE = ["response_id", *PAGE, "page_limit", "status_code"]
@@ -109,7 +109,8 @@ def key_census(responses: DataFrame) -> DataFrame:
     One parse both judges a page and counts its keys, so no page can be usable and yet uncounted.
     """
     pages = responses.select(*_RESPONSE, page_keys(_delivered_body()).alias("page"))
-    parsed = materialize(pages.select(*_RESPONSE, "page.*"), "page-keys")
+    with few_bodies_at_once(responses.sparkSession):
+        parsed = materialize(pages.select(*_RESPONSE, "page.*"), "page-keys")
     taken = materialize(taken_pages(parsed.drop("keys")), "taken-pages")
     usable = usable_pages(taken, materialize(audit_pulls(parsed, taken), "audit"))
 

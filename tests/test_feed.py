@@ -119,3 +119,18 @@ def test_pulls_with_large_ids_are_downloaded_and_kept_apart(spark, tmp_path):
     first, second = 10**12, 10**12 + PULLS_PER_CYCLE
     records = ingest(pull(first, 7).union(pull(second, 8)), Outputs(spark, str(tmp_path / "out")))
     assert rows(records.select("row_id", "pull_id", "camis")) == [(0, first, "7"), (1, second, "8")]
+
+
+def test_the_parser_gets_a_few_megabytes_of_bodies_at_a_time(spark, tmp_path, monkeypatch):
+    @F.arrow_udf("string")
+    def bounded(bodies):
+        if bodies.nbytes > 8_000_000:
+            raise MemoryError(f"A batch of {bodies.nbytes} bytes")
+        return bodies
+
+    monkeypatch.setattr("forkcast.plans.feed.page_records", lambda body, fields: page_records(bounded(body), fields))
+    log = responses(spark, *[(1, 2 * n, 200, page(n)) for n in range(20)], (1, 40, 200, "[]"))
+    log.withColumn("body", F.rpad("body", 1_000_000, " ")).coalesce(1).write.parquet(f"{tmp_path}/log")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert ingest(spark.read.parquet(f"{tmp_path}/log"), Outputs(spark, f"{tmp_path}/out")).count() == 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
