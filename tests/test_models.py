@@ -16,6 +16,7 @@ from forkcast.models.scoring import predict
 from forkcast.models.stacking import Stacking
 from forkcast.models.storage import load_model, save_model
 from forkcast.models.trees import DecisionTree, split_importances
+from forkcast.plans.experiment import Experiment
 from forkcast.sources.locations import Location
 from tests.samples import SMALL_LEARNERS
 from tests.support import assert_same_rows, mean_recall
@@ -158,3 +159,9 @@ def test_stacking_boosts_all_folds_at_once_and_samples_each_fold_once(examples,
     monkeypatch.setattr(Examples, "fits_at_once", 2)
     Stacking((LEARNERS["random_forest"], meeting_boosting(3)), folds=2).fit(examples.with_rows(examples.rows))
     assert len(sampled) == 3
+
+
+def test_a_comparison_boosts_all_its_models_at_once(spark, examples, monkeypatch):
+    monkeypatch.setattr(Examples, "fits_at_once", 1)
+    experiment = Experiment(problem(spark, 0).withColumn("gap", F.lit(0.0)), problem(spark, 1), examples)
+    assert experiment.compare(dict.fromkeys("ab", meeting_boosting(2))).count() == 4
