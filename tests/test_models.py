@@ -165,3 +165,24 @@ def test_a_comparison_boosts_all_its_models_at_once(spark, examples, monkeypatch
     monkeypatch.setattr(Examples, "fits_at_once", 1)
     experiment = Experiment(problem(spark, 0).withColumn("gap", F.lit(0.0)), problem(spark, 1), examples)
     assert experiment.compare(dict.fromkeys("ab", meeting_boosting(2))).count() == 4
+
+
+@pytest.fixture
+def large_sets(monkeypatch):
+    """Makes small training sets take the paths that large ones do."""
+    monkeypatch.setattr("forkcast.models.examples.MAX_COPIED_ROWS", 100)
+
+
+def test_a_large_set_is_read_in_place_and_gives_the_same_sample(spark, examples, large_sets, tmp_path):
+    problem(spark, 0).write.parquet(f"{tmp_path}/train")
+    stored = spark.read.parquet(f"{tmp_path}/train")
+    large = Examples.of(stored, FEATURES)
+    assert sorted(large.rows.inputFiles()) == sorted(stored.inputFiles())
+    assert all(map(np.array_equal, large.sample(100), examples.sample(100)))
+    assert mean_recall(predict(LEARNERS["distributed_boosting"].fit(large), problem(spark, 1))) > 0.78
+
+
+@pytest.mark.parametrize("gap", [None, float("nan")])
+def test_a_missing_input_of_a_large_set_is_an_error(spark, large_sets, gap):
+    with pytest.raises(Exception, match="weak is null or NaN"):
+        Examples.of(problem(spark, 0).withColumn("weak", F.lit(gap).cast("double")), FEATURES).sample(10)
