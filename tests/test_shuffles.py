@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from forkcast.operators.encoding import fit_encoders
+from forkcast.operators.joins import flag_members
 from forkcast.plans.serving import look_up_fully
 from forkcast.presets import COLUMN_TYPES, DEPLOYED
 from tests.support import rows
@@ -26,3 +29,14 @@ def test_the_description_of_a_name_is_shuffled_once(spark, as_if_large, capsys):
         (2, 0, "ALPHA", 1, None),
         (3, 0, None, None, None),
     ]
+
+
+@pytest.mark.parametrize(("budget", "shuffled"), [(3000, False), (0, True)])
+def test_members_are_flagged_without_a_shuffle_while_their_bitmaps_are_small(spark, settings, capsys, budget, shuffled):
+    settings({"spark.forkcast.broadcastBytes": budget, "spark.sql.autoBroadcastJoinThreshold": -1})
+    numbers = [None, -(2**63), *range(-1100, 2100), 2099, 2**63 - 2, 2**63 - 1]
+    members = [-(2**63), *range(-1025, 3000, 3), 1, 1, 2**63 - 1]
+    facts, listed = (spark.createDataFrame([(n,) for n in side], "n bigint") for side in (numbers, [*members, None]))
+    flagged = flag_members(facts, listed, "n", "member")
+    assert bool(shuffle_inputs(flagged, capsys)) == shuffled
+    assert rows(flagged) == [(n, n in members) for n in numbers]
