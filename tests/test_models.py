@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forkcast.models import catalog
+from forkcast.models import catalog, linear
 from forkcast.models.boosting import Boosting, DistributedBoosting
 from forkcast.models.examples import Examples
 from forkcast.models.growing import SplitRules
+from forkcast.models.linear import Logistic, coefficients
 from forkcast.models.scoring import predict
 from forkcast.models.stacking import Stacking
 from forkcast.models.storage import load_model, save_model
@@ -186,3 +187,20 @@ def test_a_large_set_is_read_in_place_and_gives_the_same_sample(spark, examples,
 def test_a_missing_input_of_a_large_set_is_an_error(spark, large_sets, gap):
     with pytest.raises(Exception, match="weak is null or NaN"):
         Examples.of(problem(spark, 0).withColumn("weak", F.lit(gap).cast("double")), FEATURES).sample(10)
+
+
+@pytest.mark.parametrize("balanced", [True, False])
+def test_a_large_logistic_fit_finds_the_same_minimum_in_a_few_passes(spark, large_sets, monkeypatch, balanced):
+    passes, one_pass = [], linear._sums_over_rows
+    monkeypatch.setattr(linear, "_sums_over_rows", lambda *args: passes.append(args) or one_pass(*args))
+    monkeypatch.setattr(linear, "START_ROWS", 200)
+    large = Examples.of(problem(spark, 0).where("label = 0 OR row_id % 3 = 0"), FEATURES)
+    learner = Logistic(balanced=balanced, tolerance=1e-14)
+    found = coefficients(learner.fit(large))
+    assert 1 <= len(passes) <= 7 and found["constant"] == 0
+    assert found == pytest.approx(coefficients(learner.fit(replace(large, is_large=False))), rel=1e-4)
+
+
+def test_a_large_logistic_fit_to_one_label_always_predicts_it(spark, large_sets):
+    model = Logistic().fit(Examples.of(problem(spark, 0).where("label = 1"), FEATURES))
+    assert predict(model, problem(spark, 1)).where("probability = 1").count() == 1500
