@@ -204,3 +204,15 @@ def test_a_large_logistic_fit_finds_the_same_minimum_in_a_few_passes(spark, larg
 def test_a_large_logistic_fit_to_one_label_always_predicts_it(spark, large_sets):
     model = Logistic().fit(Examples.of(problem(spark, 0).where("label = 1"), FEATURES))
     assert predict(model, problem(spark, 1)).where("probability = 1").count() == 1500
+
+
+@pytest.mark.parametrize(
+    "learner", [catalog.DECISION_TREE, DecisionTree("gini", 10, 50, 4), DecisionTree(min_leaf_rows=800)]
+)
+def test_a_tree_grown_by_branches_equals_one_grown_whole(spark, examples, large_sets, monkeypatch, tmp_path, learner):
+    monkeypatch.setattr("forkcast.models.large_trees.BRANCH_ROWS", 400)
+    whole, by_branches = learner.fit(examples), learner.fit(Examples.of(problem(spark, 0), FEATURES))
+    assert len(by_branches.fitted.trees) == 1
+    assert split_importances(by_branches) == pytest.approx(split_importances(whole))
+    save_model(by_branches, Location(spark, tmp_path))
+    assert_same_rows(*(predict(model, problem(spark, 1)) for model in (load_model(Location(spark, tmp_path)), whole)))
