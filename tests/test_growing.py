@@ -78,3 +78,13 @@ def test_few_values_get_a_bin_each_and_a_constant_is_never_split():
     assert bins.tolist() == [[0, 1, 1, 2], [0, 0, 0, 0]]
     stump = SplitRules(3).grow(bins, np.arange(4.0), np.ones(4), np.array([1]), DRAWS)
     assert stump.predict(bins).tolist() == [1.5] * 4
+
+
+@pytest.mark.parametrize("depth", [0, 1, 12])
+def test_one_layout_of_a_tree_serves_batches_of_any_size(depth):
+    tree = SplitRules(depth).grow(BINS, 1.0 * LABELS, np.ones(600), np.arange(5), np.random.default_rng(0))
+    expected, routes = np.zeros(600, int), tree.routes()
+    for node, rows in enumerate(rows_by_node(tree, np.arange(600))):
+        expected[rows] = node
+    for size in (0, 7, 600):
+        assert routes.leaves(BINS[:, :size].T.ravel(), 5 * np.arange(size)).tolist() == expected[:size].tolist()
