@@ -6,8 +6,10 @@ import pytest
 
 from forkcast.operators.encoding import fit_encoders
 from forkcast.operators.joins import flag_members
+from forkcast.plans.changes import next_snapshot
 from forkcast.plans.serving import look_up_fully
 from forkcast.presets import COLUMN_TYPES, DEPLOYED
+from forkcast.schemas import RECORD_FIELDS
 from tests.support import rows
 
 
@@ -40,3 +42,16 @@ def test_members_are_flagged_without_a_shuffle_while_their_bitmaps_are_small(spa
     flagged = flag_members(facts, listed, "n", "member")
     assert bool(shuffle_inputs(flagged, capsys)) == shuffled
     assert rows(flagged) == [(n, n in members) for n in numbers]
+
+
+def test_applying_updates_shuffles_the_updates_but_not_the_snapshot(spark, settings, capsys):
+    settings({"spark.forkcast.broadcastBytes": 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+    def records(ids, version, *others):
+        return ids.selectExpr("id AS row_id", *(f"'{version}' || id AS {field}" for field in RECORD_FIELDS), *others)
+
+    change = ("id AS update_id", "timestamp_seconds(id) AS changed_at", "id % 4 = 0 AS withdrawn")
+    updated = next_snapshot(records(spark.range(2000), "old"), records(spark.range(0, 2100, 2), "new", *change))
+    assert all("withdrawn#" in columns for columns in shuffle_inputs(updated, capsys))
+    expected = [(n, f"old{n}") for n in range(1, 2000, 2)] + [(n, f"new{n}") for n in range(2, 2100, 4)]
+    assert rows(updated.select("row_id", "camis")) == sorted(expected)
