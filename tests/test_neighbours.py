@@ -115,3 +115,11 @@ def test_too_few_originals_are_an_error_only_if_rows_are_needed(spark):
 @pytest.mark.parametrize(("zeros", "ones", "rarer"), [(2, 3, 0), (3, 2, 1), (2, 2, 0)])
 def test_the_minority_is_the_rarer_label(spark, zeros, ones, rarer):
     assert {row.label for row in minority_rows(labelled(spark, zeros, ones)[1]).collect()} == {rarer}
+
+
+def test_no_point_of_another_box_is_nearer_than_a_points_clearance():
+    points = np.random.default_rng(0).random((800, 3)) * [1000, 1, 1]
+    box, clearance = KdTree(points, 100).locate(points)
+    squares = ((points[:, None] - points) ** 2).sum(axis=2)
+    assert (clearance <= np.where(box[:, None] != box, squares, np.inf).min(axis=1)).all()
+    assert (clearance > true_distances(points).max() ** 2).mean() > 0.7
