@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from forkcast.operators.joins import lookup
 from forkcast.operators.running import Past
 from tests.support import rows
 from tests.test_shuffles import shuffle_inputs
@@ -34,3 +35,10 @@ def test_what_a_history_sums_is_worked_out_after_the_shuffle(facts, capsys):
     past = Past(facts, "key", "id")
     (shuffled,) = shuffle_inputs(past.attach({"total": past.sum(F.col("id") * 2)}), capsys)
     assert shuffled.count("#") == len(facts.columns)
+
+
+def test_a_large_lookup_takes_more_tasks_as_the_facts_grow(spark, facts, as_if_large, capsys):
+    found = lookup(facts, spark.createDataFrame([(n, -n) for n in range(999)], "key long, value long"), "key", "id")
+    assert sum("_salt#" in columns for columns in shuffle_inputs(found, capsys)) == 2
+    assert largest_task(found) <= 200
+    assert rows(found.select("id", "value")) == [(n, -(n % 1000) if n % 1000 < 999 else None) for n in range(2000)]
