@@ -2,7 +2,7 @@
 
 import pytest
 
-from forkcast.operators import history
+from forkcast.operators import columns, history
 from forkcast.plans import features
 from forkcast.plans.cleaning import clean_records
 from forkcast.presets import EXPLORATORY
@@ -40,3 +40,16 @@ def test_frequencies_from_counts_are_those_of_the_rows(spark, monkeypatch, size)
     df = spark.range(size).selectExpr("id", "nullif(id % 3, 0) AS code")
     of_rows = history.prior_value_frequency(df, "code", "id", "uses", "frequency").select("frequency")
     assert rows(history.prior_frequency_values(df, "code", "frequency")) == rows(of_rows)
+
+
+def test_descriptive_fields_are_shuffled_as_one_text(stored, capsys):
+    shuffled = " ".join(shuffle_inputs(stored["history"], capsys))
+    assert [name for name in ("zipcode#", "boro#", "cuisine_description#", "dba#") if name in shuffled] == []
+
+
+def test_packed_texts_come_back_whatever_they_hold(spark):
+    # Awkward texts, made up for the test.
+    texts = [None, "", " ", "caf\u00e9", "\x1f", "a\x1fb"]
+    df = spark.createDataFrame([(a, b, "c") for a in texts for b in texts], "a string, b string, c string")
+    packed, unpacked = columns.pack_texts(df, ["a", "c", "b"])
+    assert rows(packed.repartition(2).withColumns(unpacked).select(*df.columns)) == rows(df)
